@@ -1,0 +1,28 @@
+"""Join helpers.
+
+Large tables are joined by the planner: sort-merge or shuffled hash joins,
+switched to broadcast at run time by adaptive execution when a side turns
+out small, and split by its skew-join rule when one key holds many rows.
+Only the dimension tables whose size is bounded by the data model (cities,
+property types) are broadcast on purpose, and only after their size has
+been checked.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension broadcast on purpose.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Above the bound the
+    DataFrame is returned unchanged and the planner picks a shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
