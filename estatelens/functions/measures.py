@@ -80,3 +80,9 @@ def rounded_ratio(total: "str | Column", count: "str | Column", places: int = 2)
 def total_count(count: "str | Column") -> Column:
     """Sum of partial counts; 0 (not NULL) for a group without rows."""
     return F.coalesce(F.sum(_col(count)), F.lit(0)).cast("bigint")
+
+
+def row_ratio(total: "str | Column", count: "str | Column", places: int = 2) -> Column:
+    """Row-level rounded ``total / count`` of a pre-aggregated row (NULL if 0)."""
+    exact = F.try_divide(_col(total).cast("decimal(22,2)"), _col(count).cast("decimal(20,0)"))
+    return F.round(exact, places).cast("double")
