@@ -50,3 +50,11 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
     return folder
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the shared folder."""
+    import os
+    import uuid
+
+    return os.path.join(shared_folder(spark), "estatelens", f"{job}-{uuid.uuid4().hex[:12]}")
