@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.plans import customer_queries, olap, star_schema
 from estatelens.plans.catalog import OLAP_REPORTS, STAR_SCHEMA
 from estatelens.session import run_folder
 from estatelens.sources.tables import as_tables
@@ -44,3 +45,26 @@ def refresh_olap_reports(spark: SparkSession, source, out_dir: str | None = None
     """Rebuild every OLAP summary (rollups, cubes, grouping sets)."""
     out_dir = out_dir or run_folder(spark, "olap_reports")
     return write_reports(spark, source, OLAP_REPORTS, out_dir)
+
+
+def _row_counts_sql(statements: Mapping[str, str]) -> str:
+    parts = [
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_written"
+        for name, sql in statements.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+#: Rows written per star-schema table: the row count of each table's report.
+REFRESH_STAR_SCHEMA_SQL = _row_counts_sql(
+    {name: getattr(star_schema, f"{name.upper()}_SQL") for name in STAR_SCHEMA}
+)
+
+#: Rows written per OLAP summary: the row count of each summary.
+REFRESH_OLAP_REPORTS_SQL = _row_counts_sql(
+    {
+        name: getattr(olap, f"{name.upper()}_SQL", None)
+        or getattr(customer_queries, f"{name.upper()}_SQL")
+        for name in OLAP_REPORTS
+    }
+)

@@ -17,8 +17,15 @@ from pyspark.sql import types as T
 from estatelens.sources.schemas import TABLE_SCHEMAS
 
 #: CSV dialect of the exports: header line, RFC 4180 quoting (a quote inside
-#: a quoted field is doubled), fields may span lines.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+#: a quoted field is doubled), fields may span lines, white space is data.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 #: Field names that differ between a stored document and its table column.
 DOCUMENT_RENAMES = {"property_reviews": {"comment_text": "comment"}}

@@ -91,3 +91,12 @@ def _paths(source: "str | Mapping[str, str]", names) -> dict[str, str]:
     if isinstance(source, str):
         return {name: os.path.join(source, name) for name in names}
     return {name: source[name] for name in names}
+
+
+#: Rows landed per listing-store table: every source row.
+LAND_LISTING_STORE_SQL = """
+SELECT 'cities' AS table_name, count(*) AS rows_written FROM cities
+UNION ALL SELECT 'owners', count(*) FROM owners
+UNION ALL SELECT 'property_types', count(*) FROM property_types
+UNION ALL SELECT 'real_estate', count(*) FROM real_estate
+"""
