@@ -10,6 +10,7 @@ rows never merge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estatelens.sources.tables import Tables
 
@@ -28,3 +29,25 @@ def requests(t: Tables, *cols: str) -> DataFrame:
 def feedback(t: Tables, *cols: str) -> DataFrame:
     """Distinct feedback rows with ``id`` and ``cols``."""
     return distinct_rows(t.request_feedback, "id", *cols)
+
+
+def requests_with_feedback(
+    t: Tables,
+    request_cols: tuple[str, ...] | list[str],
+    feedback_cols: tuple[str, ...] | list[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Requests joined to their feedback on ``request_id``, repeats removed.
+
+    The copies are dropped *after* the join: the join already hash-partitions
+    both sides by ``request_id``, which is one of the distinct keys, so the
+    dedupe needs no shuffle of its own (two shuffles instead of four).
+    ``request_id`` is spread evenly (a request has few feedback rows), so
+    this costs no skew.  Columns: request_id, ``request_cols``,
+    ``feedback_id``, ``feedback_cols``.
+    """
+    reqs = t.property_requests.select("request_id", *[c for c in request_cols if c != "request_id"])
+    fb = t.request_feedback.select(
+        "request_id", F.col("id").alias("feedback_id"), *[c for c in feedback_cols if c != "request_id"]
+    )
+    return reqs.join(fb, "request_id", how).distinct()

@@ -11,6 +11,7 @@ then sees one row per customer, however skewed the requests are.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from estatelens.functions.measures import (
     total_count,
 )
 from estatelens.functions.predicates import within_days
-from estatelens.operators.dedupe import feedback, requests
+from estatelens.operators.dedupe import requests, requests_with_feedback
 from estatelens.operators.subtotals import cube, rollup, subtotals
 from estatelens.plans.sqltext import FEEDBACK, REQUESTS, gid, rmean
 from estatelens.sources.tables import Tables, as_tables
@@ -34,9 +35,7 @@ def _ratings_per_customer(t: Tables, *keys: str) -> DataFrame:
 
     Columns: customer_id, keys, n (joined rows), rating_sum, rating_n.
     """
-    joined = feedback(t, "request_id", "rating").join(
-        requests(t, "customer_id"), on="request_id", how="inner"
-    )
+    joined = requests_with_feedback(t, ["customer_id"], ["rating"])
     return joined.groupBy("customer_id", *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("rating").alias("rating_sum"),
@@ -105,8 +104,6 @@ def high_rated_cities(spark: SparkSession, source, min_rating: float = 4) -> Dat
     joined = per_customer.join(
         t.customers.select(F.col("id").alias("customer_id"), "city"), "customer_id"
     )
-    from decimal import Decimal
-
     by_city = joined.groupBy("city").agg(
         F.sum("rating_sum").alias("s"),
         F.sum("rating_n").alias("n"),
@@ -160,8 +157,10 @@ GROUP BY CUBE (c.city, f.rating)
 # --- feedback listings ------------------------------------------------------
 
 def _low_feedback_rows(t: Tables, max_rating: int, *cols: str) -> DataFrame:
-    low = feedback(t, "request_id", "rating", "comments").filter(F.col("rating") <= max_rating)
-    joined = low.join(requests(t, "customer_id"), "request_id").join(
+    low = requests_with_feedback(t, ["customer_id"], ["rating", "comments"]).filter(
+        F.col("rating") <= max_rating
+    )
+    joined = low.join(
         t.customers.select(F.col("id").alias("customer_id"), "full_name", "email"), "customer_id"
     )
     return joined.select(*cols)
@@ -185,9 +184,9 @@ WHERE f.rating <= 2
 def requests_without_feedback(spark: SparkSession, source) -> DataFrame:
     """Requests that no feedback row refers to, with the customer's name."""
     t = as_tables(spark, source)
-    unanswered = requests(t, "customer_id", "property_type").join(
+    unanswered = t.property_requests.select("request_id", "customer_id", "property_type").join(
         t.request_feedback.select("request_id"), "request_id", "left_anti"
-    )
+    ).distinct()
     return unanswered.join(
         t.customers.select(F.col("id").alias("customer_id"), "full_name"), "customer_id"
     ).select("request_id", "full_name", "property_type")
@@ -323,12 +322,8 @@ WHERE r.request_date >= current_date - INTERVAL 15 DAY
 # --- subtotals ----------------------------------------------------------------
 
 def _requests_with_feedback(t: Tables, *cols: str) -> DataFrame:
-    """Distinct requests left-joined to distinct feedback (id, rating)."""
-    return requests(t, *cols).join(
-        feedback(t, "request_id", "rating").withColumnRenamed("id", "feedback_id"),
-        "request_id",
-        "left",
-    )
+    """Distinct requests left-joined to distinct feedback (feedback_id, rating)."""
+    return requests_with_feedback(t, cols, ["rating"], how="left")
 
 
 def feedback_grouping_sets(spark: SparkSession, source) -> DataFrame:
@@ -407,8 +402,6 @@ HAVING count(*) > 3
 
 def high_budget_status_cube(spark: SparkSession, source, min_budget: float = 60000) -> DataFrame:
     """CUBE(preferred city, status) over requests with budget above ``min_budget``."""
-    from decimal import Decimal
-
     t = as_tables(spark, source)
     reqs = requests(t, "preferred_city", "request_status", "max_budget").filter(
         F.col("max_budget") > F.lit(Decimal(str(min_budget)))

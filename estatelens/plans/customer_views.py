@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.measures import rounded_mean, rounded_ratio, total_count
 from estatelens.functions.predicates import within_days
-from estatelens.operators.dedupe import feedback, requests
+from estatelens.operators.dedupe import requests, requests_with_feedback
 from estatelens.sources.tables import Tables, as_tables
 from estatelens.plans.sqltext import FEEDBACK, REQUESTS, rmean
 
@@ -27,11 +27,15 @@ def _customers(t: Tables, *cols: str) -> DataFrame:
 def request_feedback_summary(spark: SparkSession, source) -> DataFrame:
     """Each customer's requests with their feedback, if any."""
     t = as_tables(spark, source)
-    reqs = requests(t, "customer_id", "property_type", "max_budget", "request_date")
-    fb = feedback(t, "request_id", "feedback_date", "rating", "comments").drop("id")
-    joined = reqs.join(
+    with_fb = requests_with_feedback(
+        t,
+        ["customer_id", "property_type", "max_budget", "request_date"],
+        ["feedback_date", "rating", "comments"],
+        how="left",
+    )
+    joined = with_fb.join(
         _customers(t, "full_name", F.col("city").alias("customer_city")), "customer_id"
-    ).join(fb, "request_id", "left")
+    )
     return joined.select(
         "full_name", "customer_city", "request_id", "property_type", "max_budget",
         "request_date", "feedback_date", "rating", "comments",
@@ -52,8 +56,7 @@ def city_stats(spark: SparkSession, source) -> DataFrame:
     A request with two feedback rows counts, and weighs its budget, twice.
     """
     t = as_tables(spark, source)
-    fb = feedback(t, "request_id", "rating").withColumnRenamed("id", "feedback_id")
-    joined = requests(t, "preferred_city", "max_budget").join(fb, "request_id", "left")
+    joined = requests_with_feedback(t, ["preferred_city", "max_budget"], ["rating"], how="left")
     return joined.groupBy("preferred_city").agg(
         F.count(F.lit(1)).alias("total_requests"),
         rounded_mean("max_budget").alias("avg_budget"),
@@ -73,10 +76,10 @@ GROUP BY r.preferred_city
 def negative_feedback_clients(spark: SparkSession, source, max_rating: int = 2) -> DataFrame:
     """Customers with feedback rated ``max_rating`` or less, with email and comment."""
     t = as_tables(spark, source)
-    low = feedback(t, "request_id", "rating", "comments").filter(F.col("rating") <= max_rating)
-    joined = low.join(requests(t, "customer_id"), "request_id").join(
-        _customers(t, "full_name", "email"), "customer_id"
+    low = requests_with_feedback(t, ["customer_id"], ["rating", "comments"]).filter(
+        F.col("rating") <= max_rating
     )
+    joined = low.join(_customers(t, "full_name", "email"), "customer_id")
     return joined.select("full_name", "email", "rating", "comments")
 
 
@@ -121,9 +124,11 @@ SELECT * FROM customers WHERE registration_date >= current_date - INTERVAL 30 DA
 def closed_requests_no_feedback(spark: SparkSession, source, status: str = "Closed") -> DataFrame:
     """Requests with status exactly ``status`` that no feedback refers to."""
     t = as_tables(spark, source)
-    closed = requests(t, "customer_id", "property_type", "request_status").filter(
-        F.col("request_status") == status
-    ).join(t.request_feedback.select("request_id"), "request_id", "left_anti")
+    closed = t.property_requests.select(
+        "request_id", "customer_id", "property_type", "request_status"
+    ).filter(F.col("request_status") == status).join(
+        t.request_feedback.select("request_id"), "request_id", "left_anti"
+    ).distinct()
     return closed.join(_customers(t, "full_name"), "customer_id").select(
         "request_id", "property_type", "full_name", "request_status"
     )
@@ -157,11 +162,10 @@ def high_budget_positive_feedback(
 ) -> DataFrame:
     """Requests above ``min_budget`` with feedback rated ``min_rating`` or more."""
     t = as_tables(spark, source)
-    rich = requests(t, "customer_id", "max_budget").filter(
-        F.col("max_budget") > F.lit(Decimal(str(min_budget)))
+    pairs = requests_with_feedback(t, ["customer_id", "max_budget"], ["rating"]).filter(
+        (F.col("max_budget") > F.lit(Decimal(str(min_budget)))) & (F.col("rating") >= min_rating)
     )
-    good = feedback(t, "request_id", "rating").filter(F.col("rating") >= min_rating)
-    joined = good.join(rich, "request_id").join(_customers(t, "full_name"), "customer_id")
+    joined = pairs.join(_customers(t, "full_name"), "customer_id")
     return joined.select("request_id", "full_name", "max_budget", "rating")
 
 
@@ -178,13 +182,13 @@ def recent_feedback(
 ) -> DataFrame:
     """Feedback dated ``as_of - days`` or later, with customer and property type."""
     t = as_tables(spark, source)
-    recent = feedback(t, "request_id", "rating", "feedback_date").filter(
-        within_days("feedback_date", days, as_of)
-    )
-    joined = recent.join(requests(t, "customer_id", "property_type"), "request_id").join(
-        _customers(t, "full_name"), "customer_id"
+    recent = requests_with_feedback(
+        t, ["customer_id", "property_type"], ["rating", "feedback_date"]
+    ).filter(within_days("feedback_date", days, as_of))
+    joined = recent.join(_customers(t, "full_name"), "customer_id")
+    return joined.select(
+        F.col("feedback_id").alias("id"), "full_name", "property_type", "rating", "feedback_date"
     )
-    return joined.select("id", "full_name", "property_type", "rating", "feedback_date")
 
 
 RECENT_FEEDBACK_SQL = f"""
@@ -245,8 +249,7 @@ FROM customers c JOIN {REQUESTS} r ON c.id = r.customer_id
 def consolidated_requests_feedback(spark: SparkSession, source) -> DataFrame:
     """Requests that have feedback, one row per feedback row."""
     t = as_tables(spark, source)
-    fb = feedback(t, "request_id", "rating", "comments")
-    joined = requests(t, "property_type", "request_date").join(fb, "request_id")
+    joined = requests_with_feedback(t, ["property_type", "request_date"], ["rating", "comments"])
     return joined.select("request_id", "property_type", "request_date", "rating", "comments")
 
 
@@ -274,24 +277,14 @@ FROM customers c JOIN {REQUESTS} r ON c.id = r.customer_id
 def fact_requests_feedback(spark: SparkSession, source) -> DataFrame:
     """Per request: number of feedback rows and their rounded mean rating.
 
-    Feedback is summed per request first, so the left join is one to one.
+    The join, the removal of repeats and the per-request aggregate all
+    share the partitioning by ``request_id``: two shuffles in total.
     """
     t = as_tables(spark, source)
-    per_request = feedback(t, "request_id", "rating").groupBy("request_id").agg(
-        F.count("id").alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rating_n"),
-    )
-    joined = requests(t, "property_type", "request_date").join(per_request, "request_id", "left")
-    exact = F.try_divide(
-        F.col("rating_sum").cast("decimal(22,2)"), F.col("rating_n").cast("decimal(20,0)")
-    )
-    return joined.select(
-        "request_id",
-        "property_type",
-        "request_date",
-        F.coalesce(F.col("n"), F.lit(0)).alias("feedback_count"),
-        F.round(exact, 2).cast("double").alias("avg_rating"),
+    joined = requests_with_feedback(t, ["property_type", "request_date"], ["rating"], how="left")
+    return joined.groupBy("request_id", "property_type", "request_date").agg(
+        F.count("feedback_id").alias("feedback_count"),
+        rounded_mean("rating").alias("avg_rating"),
     )
 
 
@@ -376,7 +369,7 @@ FROM {REQUESTS} GROUP BY preferred_city
 def rating_per_property_type(spark: SparkSession, source) -> DataFrame:
     """Feedback rows and rounded mean rating per property type."""
     t = as_tables(spark, source)
-    joined = feedback(t, "request_id", "rating").join(requests(t, "property_type"), "request_id")
+    joined = requests_with_feedback(t, ["property_type"], ["rating"])
     return joined.groupBy("property_type").agg(
         F.count(F.lit(1)).alias("feedback_count"),
         rounded_mean("rating").alias("avg_rating"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.measures import count_rows, rounded_mean, rounded_ratio, row_ratio, total_count
 from estatelens.functions.predicates import month_label
-from estatelens.operators.dedupe import feedback, requests
+from estatelens.operators.dedupe import requests_with_feedback
 from estatelens.operators.joins import broadcast_bounded
 from estatelens.operators.subtotals import cube, rollup
 from estatelens.plans.federation import valid_budget_per_customer
@@ -188,7 +188,7 @@ GROUP BY ROLLUP (l.action, c.city)
 def olap_feedback_by_city(spark: SparkSession, source) -> DataFrame:
     """ROLLUP(preferred city): rounded mean rating and feedback rows."""
     t = as_tables(spark, source)
-    joined = feedback(t, "request_id", "rating").join(requests(t, "preferred_city"), "request_id")
+    joined = requests_with_feedback(t, ["preferred_city"], ["rating"])
     return rollup(
         joined,
         ["preferred_city"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators.dedupe import feedback, requests
+from estatelens.operators.dedupe import requests_with_feedback
 from estatelens.operators.joins import broadcast_bounded
 from estatelens.plans.federation import _listing_changes
 from estatelens.plans.sqltext import FEEDBACK, REQUESTS
@@ -30,9 +30,10 @@ FROM real_estate e JOIN property_history h ON h.oracle_id = e.id
 def property_requests_fact(spark: SparkSession, source) -> DataFrame:
     """One row per request and feedback row; requests without feedback kept."""
     t = as_tables(spark, source)
-    reqs = requests(t, "customer_id", "max_budget", "min_surface")
-    fb = feedback(t, "request_id", "rating").drop("id")
-    return reqs.join(fb, "request_id", "left").select(
+    joined = requests_with_feedback(
+        t, ["customer_id", "max_budget", "min_surface"], ["rating"], how="left"
+    )
+    return joined.select(
         "request_id", "customer_id", "max_budget", "min_surface", "rating"
     )
 
@@ -86,10 +87,11 @@ FROM customers
 def dim_feedback_rating(spark: SparkSession, source) -> DataFrame:
     """Feedback rows with the requesting customer and the preferred city."""
     t = as_tables(spark, source)
-    fb = feedback(t, "request_id", "feedback_date", "rating", "comments")
-    joined = fb.join(requests(t, "customer_id", "preferred_city"), "request_id")
+    joined = requests_with_feedback(
+        t, ["customer_id", "preferred_city"], ["feedback_date", "rating", "comments"]
+    )
     return joined.select(
-        F.col("id").alias("feedback_id"), "request_id", "feedback_date", "rating", "comments",
+        "feedback_id", "request_id", "feedback_date", "rating", "comments",
         "customer_id", "preferred_city",
     )
 
