@@ -248,31 +248,47 @@ ORDER BY preferred_city ASC NULLS LAST, total_requests DESC
 """
 
 
-def budget_rank_by_city(spark: SparkSession, source) -> DataFrame:
+def budget_rank_by_city(spark: SparkSession, source, band_width: int = 10000) -> DataFrame:
     """RANK() of each request by budget within its preferred city, highest first.
 
-    NULL budgets rank first (as in SQL's default for descending order).
-    Instead of a window over every request of a city, which puts a hot city
-    into one task, the requests are first counted per (city, budget); the
-    window then runs over distinct budgets only, giving each budget
-    ``1 + requests ranked above it``, and the rank is joined back on both
-    columns, NULL-safe.
+    NULL budgets rank first, ties share a rank and leave gaps.  The rank is
+    ``1 + requests of the city ranked above``, computed without gathering a
+    city in one task, however many requests it has:
+
+    1. requests are counted per (city, budget), which collapses ties;
+    2. budgets fall into bands of ``band_width``; a window over each city's
+       band totals gives the requests in higher bands, a window over each
+       (city, band) the requests above a budget inside its band.  Both window
+       partitions are bounded (bands per city, distinct cents per band);
+    3. the rank is joined back to the requests on (city, budget), NULL-safe.
     """
     t = as_tables(spark, source)
     reqs = requests(t, "preferred_city", "max_budget")
+    band = F.floor(F.col("max_budget") / band_width).cast("bigint")
     per_budget = reqs.groupBy("preferred_city", "max_budget").agg(F.count(F.lit(1)).alias("n"))
-    above = Window.partitionBy("preferred_city").orderBy(
+    per_budget = per_budget.withColumn("band", band)
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    in_band = Window.partitionBy("preferred_city", "band").orderBy(
         F.col("max_budget").desc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = per_budget.select(
+    ).rowsBetween(*upto)
+    per_budget = per_budget.withColumn("above_in_band", F.sum("n").over(in_band) - F.col("n"))
+    per_band = per_budget.groupBy("preferred_city", "band").agg(F.sum("n").alias("band_n"))
+    in_city = Window.partitionBy("preferred_city").orderBy(F.col("band").desc_nulls_first()).rowsBetween(*upto)
+    per_band = per_band.select(
         F.col("preferred_city").alias("_city"),
-        F.col("max_budget").alias("_budget"),
-        (F.sum("n").over(above) - F.col("n") + 1).cast("int").alias("budget_rank"),
+        F.col("band").alias("_band"),
+        (F.sum("band_n").over(in_city) - F.col("band_n")).alias("above_band"),
+    )
+    same_band = per_budget.preferred_city.eqNullSafe(per_band._city) & per_budget.band.eqNullSafe(
+        per_band._band
     )
-    cond = reqs.preferred_city.eqNullSafe(ranks._city) & reqs.max_budget.eqNullSafe(ranks._budget)
-    return reqs.join(ranks, cond, "inner").select(
-        "request_id", "preferred_city", "max_budget", "budget_rank"
+    ranks = per_budget.join(per_band, same_band).select(
+        F.col("preferred_city").alias("_city"),
+        F.col("max_budget").alias("_budget"),
+        (F.col("above_band") + F.col("above_in_band") + 1).cast("int").alias("budget_rank"),
     )
+    same = reqs.preferred_city.eqNullSafe(ranks._city) & reqs.max_budget.eqNullSafe(ranks._budget)
+    return reqs.join(ranks, same).select("request_id", "preferred_city", "max_budget", "budget_rank")
 
 
 BUDGET_RANK_BY_CITY_SQL = f"""

@@ -9,7 +9,6 @@ a per-partition top-k and a merge of k rows per partition.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession

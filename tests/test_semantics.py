@@ -195,3 +195,10 @@ def test_growth_between_first_and_last_snapshot(spark):
     ]
     t = tables(spark, market_insights=snaps)
     assert rows(docs.markets_by_growth(spark, t)) == [("A", 0.5), ("B", 0.0)]
+
+
+def test_rank_across_budget_bands(spark):
+    budgets = [None, None, 250000, 250000, 240000, 99999.99, 10000, 9999.99, 0, -1, -1]
+    t = tables(spark, property_requests=[request(i, budget=b) for i, b in enumerate(budgets, 1)])
+    got = [r[1] for r in sorted((r[0], r[3]) for r in rows(cq.budget_rank_by_city(spark, t, band_width=10000)))]
+    assert got == [1, 1, 3, 3, 5, 6, 7, 8, 9, 10, 10]
