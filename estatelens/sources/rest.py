@@ -32,6 +32,30 @@ from estatelens.sources.files import raw_document_schema, typed_documents
 PAGE_SCHEMA = "collection string, page int, body string"
 
 
+def format_pages(pages: Iterable[int]) -> str:
+    """Page numbers as compact ranges: ``1-40,42,50-99``."""
+    out, run = [], None
+    for p in sorted(set(pages)):
+        if run and p == run[1] + 1:
+            run[1] = p
+        else:
+            if run:
+                out.append(run)
+            run = [p, p]
+    if run:
+        out.append(run)
+    return ",".join(f"{a}-{b}" if a != b else str(a) for a, b in out)
+
+
+def parse_pages(text: str) -> list[int]:
+    """Inverse of :func:`format_pages`."""
+    pages = []
+    for part in filter(None, text.split(",")):
+        lo, _, hi = part.partition("-")
+        pages.extend(range(int(lo), int(hi or lo) + 1))
+    return pages
+
+
 class PageRange(InputPartition):
     def __init__(self, pages: list[int]) -> None:
         self.pages = pages
@@ -51,7 +75,7 @@ class RestPagesReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self.url = options["url"]
         self.collection = options["collection"]
-        self.pages = [int(p) for p in options.get("pages", "").split(",") if p]
+        self.pages = parse_pages(options.get("pages", ""))
         self.per_task = int(options.get("pages_per_task", "4"))
         self.user = options.get("user")
         self.password = options.get("password")
@@ -99,7 +123,7 @@ def read_rest_pages(
     reader = spark.read.format(RestPagesSource.name()).options(
         url=url,
         collection=collection,
-        pages=",".join(str(p) for p in pages),
+        pages=format_pages(pages),
         pages_per_task=str(pages_per_task),
     )
     if user is not None:
@@ -120,12 +144,17 @@ def shred_pages(pages: DataFrame, name: str) -> DataFrame:
 
 
 def landed_pages(spark: SparkSession, path: str) -> set[int]:
-    """Page numbers already landed below ``path`` (a small set of ints)."""
+    """Page numbers already landed below ``path``, from the file listing alone."""
     try:
-        done = spark.read.parquet(path).select("page").distinct()
-        return {row["page"] for row in done.collect()}
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return set()
+    done = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("page="):
+                done.add(int(part[len("page="):]))
+    return done
 
 
 def land_rest_collections(

@@ -143,3 +143,9 @@ def test_star_schema_refresh_is_repeatable(spark, folder, scratch_dir):
     assert spark.read.parquet(os.path.join(out, "dim_customers_enriched")).count() == first[
         "dim_customers_enriched"
     ]
+
+
+def test_page_ranges_round_trip():
+    pages = [1, 2, 3, 5, 9, 10]
+    assert rest.format_pages(pages) == "1-3,5,9-10"
+    assert rest.parse_pages(rest.format_pages(pages)) == pages
