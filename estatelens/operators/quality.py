@@ -1,14 +1,17 @@
 """Constraint checks that report violations as rows instead of failing.
 
-Each check returns rows ``(table_name, rule, key_value, violations)``: the
-offending row's own key and the number of rows concerned.  Checks are plain
-aggregates and anti joins, so every rule runs over the whole table in one
-distributed pass and all rules are reported together.
+A table is checked in one pass: a reference check becomes a left join
+against the distinct parent keys, every other rule a flag on the row, and a
+single aggregate per key counts the rows and the flagged rows.  The counts
+are then unpivoted into violation rows ``(table_name, rule, key_value,
+violations)``: the offending row's own key and the number of rows concerned.
+Nothing stops at the first failure; every rule is reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +19,71 @@ from pyspark.sql import functions as F
 VIOLATION_COLUMNS = ["table_name", "rule", "key_value", "violations"]
 
 
-def _report(df: DataFrame, table: str, rule: str, key: str) -> DataFrame:
-    """Count the rows of ``df`` per key value, as violation rows."""
-    return df.groupBy(F.col(key).cast("bigint").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("violations")
-    ).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_value", "violations"
-    )
+@dataclass
+class Reference:
+    """``fk`` must match ``parent_key`` of ``parent`` when it is not NULL."""
 
+    rule: str
+    fk: str
+    parent: DataFrame
+    parent_key: str
 
-def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values carried by more than one row, exact repeats included."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("violations")
-    )
-    return counts.filter(F.col("violations") > 1).select(
-        F.lit(table).alias("table_name"),
-        F.lit("duplicate_key").alias("rule"),
-        F.col("key_value").cast("bigint"),
-        "violations",
-    )
 
+@dataclass
+class TableRules:
+    """The rules of one table, keyed by its primary key ``key``."""
 
-def orphans(
-    df: DataFrame, table: str, key: str, fk: str, parent: DataFrame, parent_key: str, rule: str
-) -> DataFrame:
-    """Rows whose non-NULL ``fk`` matches no ``parent_key`` of ``parent``."""
-    parents = parent.select(F.col(parent_key).alias(fk)).filter(F.col(fk).isNotNull())
-    missing = df.filter(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
-    return _report(missing, table, rule, key)
+    table: str
+    key: str
+    references: list[Reference] = field(default_factory=list)
+    ranges: Mapping[str, tuple[str, object, object]] = field(default_factory=dict)
+    text_limits: Mapping[str, int] = field(default_factory=dict)
 
 
-def out_of_range(df: DataFrame, table: str, key: str, c: str, lo, hi, rule: str) -> DataFrame:
-    """Rows whose non-NULL ``c`` lies outside ``[lo, hi]``."""
-    bad = df.filter(F.col(c).isNotNull() & ~F.col(c).between(lo, hi))
-    return _report(bad, table, rule, key)
+def too_long_flag(limits: Mapping[str, int]) -> Column:
+    """True when any text column is longer, in characters, than its limit."""
+    cond = F.lit(False)
+    for c, limit in limits.items():
+        cond = cond | F.coalesce(F.char_length(F.col(c)) > limit, F.lit(False))
+    return cond
 
 
-def too_long(df: DataFrame, table: str, key: str, limits: Mapping[str, int]) -> DataFrame:
-    """Rows with at least one text column longer, in characters, than its limit."""
-    cond: Column | None = None
-    for c, limit in limits.items():
-        part = F.coalesce(F.char_length(F.col(c)) > limit, F.lit(False))
-        cond = part if cond is None else cond | part
-    return _report(df.filter(cond), table, "too_long", key)
+def violations(df: DataFrame, rules: TableRules) -> DataFrame:
+    """Every violation of ``rules`` in ``df``, as violation rows."""
+    flags: dict[str, Column] = {}
+    checked = df
+    for i, ref in enumerate(rules.references):
+        found = f"_found_{i}"
+        parents = ref.parent.select(F.col(ref.parent_key).alias(ref.fk)).filter(
+            F.col(ref.fk).isNotNull()
+        ).distinct().withColumn(found, F.lit(True))
+        checked = checked.join(parents, ref.fk, "left")
+        flags[ref.rule] = F.col(ref.fk).isNotNull() & F.col(found).isNull()
+    for rule, (c, lo, hi) in rules.ranges.items():
+        flags[rule] = F.col(c).isNotNull() & ~F.col(c).between(lo, hi)
+    if rules.text_limits:
+        flags["too_long"] = too_long_flag(rules.text_limits)
+
+    per_key = checked.filter(F.col(rules.key).isNotNull()).groupBy(
+        F.col(rules.key).cast("bigint").alias("key_value")
+    ).agg(
+        F.count(F.lit(1)).alias("duplicate_key"),
+        *[F.count(F.when(flag, 1)).alias(rule) for rule, flag in flags.items()],
+    )
+    counted = ["duplicate_key", *flags]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(rule).alias("rule"),
+                F.when(F.col(rule) > (1 if rule == "duplicate_key" else 0), F.col(rule)).alias("n"),
+            )
+            for rule in counted
+        ]
+    )
+    rows = per_key.select("key_value", F.inline(entries)).filter(F.col("n").isNotNull())
+    return rows.select(
+        F.lit(rules.table).alias("table_name"),
+        "rule",
+        "key_value",
+        F.col("n").cast("bigint").alias("violations"),
+    )

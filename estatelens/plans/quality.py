@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.bridge import fill_key, key_map
-from estatelens.operators.quality import duplicate_keys, orphans, out_of_range, too_long
+from estatelens.operators.quality import Reference, TableRules, violations
 from estatelens.session import run_folder
 from estatelens.sources.tables import Tables, as_tables
 
@@ -26,19 +26,35 @@ RATING_RANGE = (1, 5)
 
 
 def customer_store_violations(t: Tables) -> DataFrame:
-    """Every violation of the customer store's keys, references, range and lengths."""
+    """Every violation of the customer store's keys, references, range and lengths.
+
+    One pass per table: customers (duplicate ids, text lengths), requests
+    (duplicate ids, unknown customer, text lengths), feedback (duplicate
+    ids, unknown request, rating outside 1-5).
+    """
     c, r, f = t.customers, t.property_requests, t.request_feedback
-    parts = [
-        duplicate_keys(c, "customers", "id"),
-        duplicate_keys(r, "property_requests", "request_id"),
-        duplicate_keys(f, "request_feedback", "id"),
-        orphans(r, "property_requests", "request_id", "customer_id", c, "id", "orphan_customer"),
-        orphans(f, "request_feedback", "id", "request_id", r, "request_id", "orphan_request"),
-        out_of_range(f, "request_feedback", "id", "rating", *RATING_RANGE, "rating_range"),
-        too_long(c, "customers", "id", CUSTOMER_TEXT_LIMITS),
-        too_long(r, "property_requests", "request_id", REQUEST_TEXT_LIMITS),
+    tables = [
+        (c, TableRules("customers", "id", text_limits=CUSTOMER_TEXT_LIMITS)),
+        (
+            r,
+            TableRules(
+                "property_requests",
+                "request_id",
+                references=[Reference("orphan_customer", "customer_id", c, "id")],
+                text_limits=REQUEST_TEXT_LIMITS,
+            ),
+        ),
+        (
+            f,
+            TableRules(
+                "request_feedback",
+                "id",
+                references=[Reference("orphan_request", "request_id", r, "request_id")],
+                ranges={"rating_range": ("rating", *RATING_RANGE)},
+            ),
+        ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [violations(df, rules) for df, rules in tables])
 
 
 def validate_customer_store(spark: SparkSession, source, out_path: str | None = None) -> DataFrame:

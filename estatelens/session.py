@@ -20,6 +20,32 @@ DEFAULTS = {
 }
 
 
+def cluster_settings(total_cores: int, input_tb: float = 100.0) -> dict[str, str]:
+    """Settings sized for a large cluster; pass them as ``extra`` or in spark-defaults.
+
+    Scan splits and shuffle targets of 256 MiB keep a task's input well
+    inside executor memory.  The initial shuffle partition count is sized
+    for the largest input (``input_tb``) and adaptive execution coalesces
+    it down for small stages, so one setting serves every report.  Skewed
+    partitions above 4x the median and 512 MiB are split at join time.
+    Broadcasts stay behind Catalyst's size estimate (64 MiB) and the run
+    time measurement of adaptive execution.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(total_cores * 3, int(input_tb * 1024**4 / target / 4))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "estatelens",

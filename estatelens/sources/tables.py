@@ -44,6 +44,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
@@ -55,7 +56,10 @@ class Tables:
             return self._frames[name]
         if self.folder is None:
             raise KeyError(f"table {name!r} is not available")
-        return read_table(self.spark, name, table_path(self.folder, name))
+        if name not in self._scans:
+            # One scan definition per table: the file listing happens once.
+            self._scans[name] = read_table(self.spark, name, table_path(self.folder, name))
+        return self._scans[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which the given tables are replaced."""

@@ -36,7 +36,19 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _start(counts: DataFrame, publish, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+#: Partitions of the aggregation state.  The state holds one row per day or
+#: per (action, city), so a few partitions suffice whatever the event
+#: volume; the number is fixed in the checkpoint when a query first starts.
+STATE_PARTITIONS = 16
+
+
+def _start(
+    counts: DataFrame,
+    publish,
+    checkpoint: str,
+    processing_time: str | None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
@@ -46,7 +58,13 @@ def _start(counts: DataFrame, publish, checkpoint: str, processing_time: str | N
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = counts.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_activity_by_day(
