@@ -133,7 +133,23 @@ REPORT_GROUPS = {
 }
 REPORTS = {name: fn for group in REPORT_GROUPS.values() for name, fn in group.items()}
 
-#: Names under which two subtotal reports were also known.
+#: The source tables under the names of the federation layer's source views.
+#: The customers view has always called its city column ``customers``.
+SOURCE_VIEWS = {
+    "cities_view": ("cities", {}),
+    "owners_view": ("owners", {}),
+    "property_types_view": ("property_types", {}),
+    "real_estate_view": ("real_estate", {}),
+    "customers_view": ("customers", {"city": "customers"}),
+    "property_requests_view": ("property_requests", {}),
+    "request_feedback_view": ("request_feedback", {}),
+    "property_history_view_mongodb": ("property_history", {}),
+    "market_insights_view_mongodb": ("market_insights", {}),
+    "property_reviews_view_mongodb": ("property_reviews", {}),
+    "site_activity_logs_view_mongodb": ("site_activity_logs", {}),
+}
+
+#: Names under which three subtotal reports were also known.
 ALIASES = {
     "view_rollup_city_property_type": "city_type_rollup",
     "view_status_rating_per_city": "city_status_feedback_cube",
@@ -144,8 +160,8 @@ ALIASES = {
 def publish_report_catalog(spark: SparkSession, source) -> DataFrame:
     """Register the source tables and every report as temporary views.
 
-    Returns the catalogue: view_name, kind (source table, report group or
-    alias) and the number of columns of the view.  Views are lazy: nothing
+    Returns the catalogue: view_name, kind (source table, source view,
+    report group or alias) and the number of columns of the view.  Views are lazy: nothing
     is computed until a query reads them.
     """
     t = as_tables(spark, source)
@@ -154,6 +170,12 @@ def publish_report_catalog(spark: SparkSession, source) -> DataFrame:
         df = t.table(name)
         df.createOrReplaceTempView(name)
         rows.append((name, "source_table", len(df.columns)))
+    for view, (name, renames) in SOURCE_VIEWS.items():
+        df = t.table(name)
+        for old, new in renames.items():
+            df = df.withColumnRenamed(old, new)
+        df.createOrReplaceTempView(view)
+        rows.append((view, "source_view", len(df.columns)))
     for kind, group in REPORT_GROUPS.items():
         for name, fn in group.items():
             df = fn(spark, t)

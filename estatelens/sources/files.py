@@ -120,3 +120,29 @@ def as_documents(df: DataFrame, key: str | None = None) -> DataFrame:
 def write_documents(df: DataFrame, path: str, key: str | None = None) -> None:
     """Write rows as JSON Lines documents (see :func:`as_documents`)."""
     as_documents(df, key).write.mode("overwrite").json(path)
+
+
+def json_rows(
+    df: DataFrame,
+    column: str,
+    fields: "dict[str, tuple[str, T.DataType | str | None]]",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per element of the JSON array held as text in ``column``.
+
+    ``fields`` maps each output column to ``(json_path, type)``; the path is
+    read with ``get_json_object`` (bracket form such as ``$['_id']['$oid']``
+    reaches names with ``$``), empty text becomes NULL, and a type other than
+    ``None`` is applied with ``try_cast``, so a missing or mistyped value is
+    NULL.  An empty array or text that is not an array yields no rows.
+    Columns named in ``keep`` are carried along.
+    """
+    docs = df.select(*keep, F.explode(F.from_json(F.col(column), "array<string>")).alias("_doc"))
+    cols = []
+    for name, (path, dtype) in fields.items():
+        value = F.get_json_object(F.col("_doc"), path)
+        value = F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+        if dtype is not None:
+            value = value.try_cast(dtype)
+        cols.append(value.alias(name))
+    return docs.select(*keep, *cols)

@@ -7,12 +7,12 @@ import json
 import os
 
 from estatelens.plans import quality
-from estatelens.plans.catalog import REPORTS, publish_report_catalog
+from estatelens.plans.catalog import REPORTS, SOURCE_VIEWS, publish_report_catalog
 from estatelens.plans.export import export_document_aggregations
 from estatelens.plans.refresh import refresh_star_schema
 from estatelens.sources import files, landing, rest
 from estatelens.sources.schemas import TABLE_SCHEMAS
-from tests.rows import customer, feedback, request, tables
+from tests.rows import D, customer, feedback, request, tables
 
 
 def test_validation_reports_every_rule(spark, scratch_dir):
@@ -127,7 +127,8 @@ def test_export_writes_ids_as_documents(spark, folder, scratch_dir):
 def test_catalog_publishes_every_report(spark, folder):
     catalog = publish_report_catalog(spark, folder)
     names = {r["view_name"] for r in catalog.collect()}
-    assert set(REPORTS) <= names and set(TABLE_SCHEMAS) <= names
+    assert set(REPORTS) <= names and set(TABLE_SCHEMAS) <= names and set(SOURCE_VIEWS) <= names
+    assert "customers" in spark.table("customers_view").columns
     total = spark.sql("SELECT total_requests FROM olap_request_summary WHERE grouping_id = 3").collect()
     assert len(total) == 1
 
@@ -149,3 +150,18 @@ def test_page_ranges_round_trip():
     pages = [1, 2, 3, 5, 9, 10]
     assert rest.format_pages(pages) == "1-3,5,9-10"
     assert rest.parse_pages(rest.format_pages(pages)) == pages
+
+
+def test_json_rows_by_path(spark):
+    # A made-up page body: one full document, one with a mistyped price, then junk.
+    pages = spark.createDataFrame(
+        [(1, '[{"_id": {"$oid": "ab"}, "price": 12.50, "city": "Oslo"}, {"price": "n/a", "city": ""}]'),
+         (2, "[]"), (3, "not json")],
+        "page int, body string",
+    )
+    got = files.json_rows(
+        pages, "body",
+        {"mongo_id": ("$['_id']['$oid']", None), "price": ("$.price", "decimal(12,2)"), "city": ("$.city", None)},
+        keep=["page"],
+    ).collect()
+    assert [tuple(r) for r in got] == [(1, "ab", D("12.50"), "Oslo"), (1, None, None, None)]
