@@ -14,6 +14,7 @@ from estatelens.plans import customer_queries as cq
 from estatelens.plans import customer_views as cv
 from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
+from estatelens.plans import market_trends as trends
 from estatelens.plans import olap
 from estatelens.plans import star_schema as star
 from estatelens.sources.schemas import TABLE_SCHEMAS
@@ -122,6 +123,13 @@ DOCUMENT_AGGREGATIONS = {
     "recent_logins": docs.recent_logins,
 }
 
+#: Trend reports over demand, price changes and review sentiment.
+TREND_REPORTS = {
+    "monthly_request_trend": trends.monthly_request_trend,
+    "price_change_velocity": trends.price_change_velocity,
+    "review_sentiment_by_city": trends.review_sentiment_by_city,
+}
+
 #: Every report, by name, with the group it is published under.
 REPORT_GROUPS = {
     "consolidation": CONSOLIDATIONS,
@@ -130,6 +138,7 @@ REPORT_GROUPS = {
     "olap": OLAP_REPORTS,
     "report": OTHER_REPORTS,
     "document_aggregation": DOCUMENT_AGGREGATIONS,
+    "trend": TREND_REPORTS,
 }
 REPORTS = {name: fn for group in REPORT_GROUPS.values() for name, fn in group.items()}
 
