@@ -15,6 +15,7 @@ from estatelens.plans import customer_views as cv
 from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
 from estatelens.plans import market_trends as trends
+from estatelens.plans import sessions
 from estatelens.plans import olap
 from estatelens.plans import star_schema as star
 from estatelens.sources.schemas import TABLE_SCHEMAS
@@ -123,11 +124,12 @@ DOCUMENT_AGGREGATIONS = {
     "recent_logins": docs.recent_logins,
 }
 
-#: Trend reports over demand, price changes and review sentiment.
+#: Trend reports over demand, price changes, review sentiment and visits.
 TREND_REPORTS = {
     "monthly_request_trend": trends.monthly_request_trend,
     "price_change_velocity": trends.price_change_velocity,
     "review_sentiment_by_city": trends.review_sentiment_by_city,
+    "session_activity": sessions.session_activity,
 }
 
 #: Every report, by name, with the group it is published under.

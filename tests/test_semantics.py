@@ -202,3 +202,26 @@ def test_rank_across_budget_bands(spark):
     t = tables(spark, property_requests=[request(i, budget=b) for i, b in enumerate(budgets, 1)])
     got = [r[1] for r in sorted((r[0], r[3]) for r in rows(cq.budget_rank_by_city(spark, t, band_width=10000)))]
     assert got == [1, 1, 3, 3, 5, 6, 7, 8, 9, 10, 10]
+
+
+def test_sessions_span_hours_and_split_on_long_gaps(spark):
+    from estatelens.plans.sessions import session_activity
+    from tests.rows import ts
+
+    def ev(user, when):
+        return ("m", user, None, "view_property", ts(when), "1.1.1.1")
+
+    # u1: one session 23:40 -> 01:30 next day in 20-minute steps, crossing midnight and hours.
+    steps = ["2024-03-01 23:40:00", "2024-03-02 00:00:00", "2024-03-02 00:20:00",
+             "2024-03-02 00:50:00", "2024-03-02 01:10:00", "2024-03-02 01:30:00"]
+    logs = [ev("u1", s) for s in steps]
+    # u2: a gap of exactly 30 minutes continues, 30 minutes and 1 second starts anew; a repeat.
+    logs += [ev("u2", "2024-03-05 10:00:00"), ev("u2", "2024-03-05 10:30:00"),
+             ev("u2", "2024-03-05 10:30:00"), ev("u2", "2024-03-05 11:00:01")]
+    logs.append(("m", "u3", None, "login", None, "x"))
+    t = tables(spark, site_activity_logs=logs)
+    got = sorted((r[0], r[1].isoformat(), r[2], r[3], r[4]) for r in rows(session_activity(spark, t)))
+    assert got == [
+        ("u1", "2024-03-01", 1, 6, 6600),
+        ("u2", "2024-03-05", 2, 4, 1800),
+    ]
