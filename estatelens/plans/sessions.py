@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 
 from estatelens.sources.tables import as_tables
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 MICROS_PER_MINUTE = 60 * 1_000_000
 
 
@@ -43,7 +47,7 @@ def session_activity(
     gap = gap_minutes * MICROS_PER_MINUTE
     width = bucket_minutes * MICROS_PER_MINUTE
     events = t.site_activity_logs.filter(F.col("timestamp").isNotNull()).select(
-        "user_id", F.timestamp_diff("MICROSECOND", EPOCH, F.col("timestamp")).alias("us")
+        "user_id", F.timestamp_diff("MICROSECOND", _epoch(), F.col("timestamp")).alias("us")
     ).withColumn("bucket", F.floor(F.col("us") / F.lit(width)).cast("bigint"))
 
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("us")
@@ -74,7 +78,7 @@ def session_activity(
     sessions = with_start.groupBy("user_id", "session_us").agg(
         F.count(F.lit(1)).alias("events"), F.max("us").alias("end_us")
     )
-    day = F.to_date(F.timestamp_add("MICROSECOND", F.col("session_us"), EPOCH))
+    day = F.to_date(F.timestamp_add("MICROSECOND", F.col("session_us"), _epoch()))
     seconds = F.floor((F.col("end_us") - F.col("session_us")) / F.lit(1_000_000)).cast("bigint")
     return sessions.groupBy("user_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
