@@ -9,26 +9,52 @@ rows never merge.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.sources.tables import Tables
+from estatelens.sources.tables import Tables, read_table
+
 
+#: Tables that may hold exact repeated rows, with their key.
+REPEATING_TABLES = {"property_requests": "request_id", "request_feedback": "id"}
 
-def distinct_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
+
+def distinct_rows(df: DataFrame, key: str, *cols: str, known_distinct: bool = False) -> DataFrame:
     """``df`` projected to ``key`` and ``cols``, with exact repeats removed."""
     wanted = [key] + [c for c in cols if c != key]
-    return df.select(*wanted).distinct()
+    projected = df.select(*wanted)
+    return projected if known_distinct else projected.distinct()
 
 
 def requests(t: Tables, *cols: str) -> DataFrame:
     """Distinct property requests with ``request_id`` and ``cols``."""
-    return distinct_rows(t.property_requests, "request_id", *cols)
+    known = "property_requests" in t.distinct
+    return distinct_rows(t.property_requests, "request_id", *cols, known_distinct=known)
 
 
 def feedback(t: Tables, *cols: str) -> DataFrame:
     """Distinct feedback rows with ``id`` and ``cols``."""
-    return distinct_rows(t.request_feedback, "id", *cols)
+    known = "request_feedback" in t.distinct
+    return distinct_rows(t.request_feedback, "id", *cols, known_distinct=known)
+
+
+def stage_distinct(t: Tables, folder: str) -> Tables:
+    """Write requests and feedback without repeats below ``folder``, once.
+
+    Jobs that run many reports over the same input (the nightly refreshes)
+    dedupe the two tables a single time here instead of once per report.
+    The staged tables are written Parquet, which also cuts the lineage: a
+    lost executor makes Spark re-read them, not recompute the dedupe.
+    Returns tables reading the staged copies, marked as distinct.
+    """
+    staged = {}
+    for name in REPEATING_TABLES:
+        path = os.path.join(folder, f"distinct_{name}")
+        t.table(name).distinct().write.mode("overwrite").parquet(path)
+        staged[name] = read_table(t.spark, name, path)
+    return t.with_tables(distinct=set(staged), **staged)
 
 
 def requests_with_feedback(
@@ -50,4 +76,7 @@ def requests_with_feedback(
     fb = t.request_feedback.select(
         "request_id", F.col("id").alias("feedback_id"), *[c for c in feedback_cols if c != "request_id"]
     )
-    return reqs.join(fb, "request_id", how).distinct()
+    joined = reqs.join(fb, "request_id", how)
+    if {"property_requests", "request_feedback"} <= t.distinct:
+        return joined
+    return joined.distinct()

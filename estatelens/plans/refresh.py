@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.operators.dedupe import stage_distinct
 from estatelens.plans import customer_queries, olap, star_schema
 from estatelens.plans.catalog import OLAP_REPORTS, STAR_SCHEMA
 from estatelens.session import run_folder
@@ -24,9 +25,16 @@ def write_reports(
     source,
     reports: Mapping[str, Callable[..., DataFrame]],
     out_dir: str,
+    stage: bool = True,
 ) -> DataFrame:
-    """Write each report to ``out_dir/<name>``; return (table_name, rows_written)."""
+    """Write each report to ``out_dir/<name>``; return (table_name, rows_written).
+
+    With ``stage`` the requests and feedback are deduplicated once into
+    ``out_dir/_staged`` and every report reads the staged copies.
+    """
     t = as_tables(spark, source)
+    if stage:
+        t = stage_distinct(t, os.path.join(out_dir, "_staged"))
     rows = []
     for name, fn in reports.items():
         path = os.path.join(out_dir, name)

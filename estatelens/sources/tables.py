@@ -29,7 +29,8 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 class Tables:
     """Lazily read source tables, by name.
 
-    ``Tables(spark, folder)`` reads ``folder/<name>.parquet``;
+    ``Tables(spark, folder)`` reads ``folder/<name>.parquet`` (each table is
+    scanned through one DataFrame, so its files are listed once);
     ``Tables(spark, frames={...})`` wraps DataFrames that are already built
     (landed tables, hand-written test rows).  Both may be combined: frames
     override the folder.
@@ -40,11 +41,13 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        distinct: "frozenset[str] | set[str]" = frozenset(),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._scans: dict[str, DataFrame] = {}
+        self.distinct = frozenset(distinct)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
@@ -61,9 +64,16 @@ class Tables:
             self._scans[name] = read_table(self.spark, name, table_path(self.folder, name))
         return self._scans[name]
 
-    def with_tables(self, **frames: DataFrame) -> "Tables":
-        """A copy in which the given tables are replaced."""
-        return Tables(self.spark, self.folder, {**self._frames, **frames})
+    def with_tables(self, distinct: "frozenset[str] | set[str]" = frozenset(), **frames: DataFrame) -> "Tables":
+        """A copy in which the given tables are replaced.
+
+        Names in ``distinct`` are tables known to hold no repeated rows (for
+        example staged by :func:`estatelens.operators.dedupe.stage_distinct`);
+        reports then skip their own dedupe of them.  A replaced table loses
+        that mark unless it is named again.
+        """
+        kept = (self.distinct - set(frames)) | set(distinct)
+        return Tables(self.spark, self.folder, {**self._frames, **frames}, kept)
 
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:

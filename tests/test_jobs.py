@@ -165,3 +165,16 @@ def test_json_rows_by_path(spark):
         keep=["page"],
     ).collect()
     assert [tuple(r) for r in got] == [(1, "ab", D("12.50"), "Oslo"), (1, None, None, None)]
+
+
+def test_staged_tables_give_the_same_reports(spark, folder, scratch_dir):
+    from estatelens.operators.dedupe import stage_distinct
+    from estatelens.plans import customer_queries as cq
+    from estatelens.sources.tables import Tables
+    from tests.compare import normalized
+
+    raw = Tables(spark, folder)
+    staged = stage_distinct(raw, os.path.join(scratch_dir, "staged"))
+    assert staged.distinct == {"property_requests", "request_feedback"}
+    for report in (cq.city_type_rollup, cq.budget_rank_by_city, cq.city_rating_cube):
+        assert normalized(report(spark, staged).collect()) == normalized(report(spark, raw).collect())
