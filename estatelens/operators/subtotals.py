@@ -65,7 +65,7 @@ def subtotals(
     sets = [tuple(s) for s in sets]
     if () not in sets:
         raise ValueError("subtotals always include the grand total ()")
-    src = _with_placeholder(df.select(*keys, *_referenced(df, keys, aggs)))
+    src = _with_placeholder(df)
     gid = "_gid"
     grouped = src.groupingSets([[F.col(k) for k in s] for s in sets], *[F.col(k) for k in keys])
     out = grouped.agg(
@@ -82,14 +82,6 @@ def subtotals(
     return out.select(*cols)
 
 
-def _referenced(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> list[str]:
-    """Columns of ``df`` other than the keys, kept for the measures.
-
-    Catalyst prunes the ones no measure reads, so passing all is free.
-    """
-    return [c for c in df.columns if c not in keys and c != ROW_MARK]
-
-
 def rollup(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column], **kw) -> DataFrame:
     return subtotals(df, keys, rollup_sets(keys), aggs, **kw)
 
