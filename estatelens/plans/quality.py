@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,17 +120,24 @@ def with_bridge_keys(t: Tables, property_map: DataFrame | None = None) -> Tables
     )
 
 
-def attach_bridge_keys(spark: SparkSession, source) -> DataFrame:
-    """Fill missing oracle_id keys and summarise the result per collection.
+def attach_bridge_keys(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Fill missing oracle_id keys, write the three collections, summarise them.
 
-    Columns: collection, documents, stored, derived, missing.
+    The filled collections (with ``oracle_id_origin``) are written as
+    Parquet below ``out_dir`` (default: a new folder below the shared
+    folder), replacing earlier output.  Returns, per collection, the counts
+    of documents, stored keys, derived keys and keys still missing, read
+    from the written tables.
     """
     filled = with_bridge_keys(as_tables(spark, source))
+    out_dir = out_dir or run_folder(spark, "bridge_keys")
     parts = []
     for name in ("property_history", "property_reviews", "site_activity_logs"):
+        path = os.path.join(out_dir, name)
+        filled.table(name).write.mode("overwrite").parquet(path)
         origin = F.col("oracle_id_origin")
         parts.append(
-            filled.table(name).agg(
+            spark.read.parquet(path).agg(
                 F.lit(name).alias("collection"),
                 F.count(F.lit(1)).alias("documents"),
                 F.count(F.when(origin == "stored", 1)).alias("stored"),

@@ -178,3 +178,12 @@ def test_staged_tables_give_the_same_reports(spark, folder, scratch_dir):
     assert staged.distinct == {"property_requests", "request_feedback"}
     for report in (cq.city_type_rollup, cq.budget_rank_by_city, cq.city_rating_cube):
         assert normalized(report(spark, staged).collect()) == normalized(report(spark, raw).collect())
+
+
+def test_bridge_key_job_writes_filled_collections(spark, folder, scratch_dir):
+    out = os.path.join(scratch_dir, "bridge")
+    summary = {r["collection"]: r for r in quality.attach_bridge_keys(spark, folder, out).collect()}
+    for name, row in summary.items():
+        assert row["documents"] == row["stored"] + row["derived"] + row["missing"]
+        assert spark.read.parquet(os.path.join(out, name)).count() == row["documents"]
+    assert summary["property_history"]["derived"] > 0
