@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from estatelens.plans import quality
 from estatelens.plans.catalog import REPORTS, SOURCE_VIEWS, publish_report_catalog
 from estatelens.plans.export import export_document_aggregations
@@ -187,3 +189,65 @@ def test_bridge_key_job_writes_filled_collections(spark, folder, scratch_dir):
         assert row["documents"] == row["stored"] + row["derived"] + row["missing"]
         assert spark.read.parquet(os.path.join(out, name)).count() == row["documents"]
     assert summary["property_history"]["derived"] > 0
+
+
+def _stored_shape(df, name):
+    for column, field in files.DOCUMENT_RENAMES.get(name, {}).items():
+        df = df.withColumnRenamed(column, field)
+    return files.as_documents(df)
+
+
+def test_document_collections_round_trip_exactly(spark, folder, scratch_dir):
+    from estatelens.sources.schemas import DOCUMENT_COLLECTIONS
+    from estatelens.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    src = os.path.join(scratch_dir, "collections")
+    for name in DOCUMENT_COLLECTIONS:
+        _stored_shape(t.table(name), name).write.json(os.path.join(src, name))
+    out = os.path.join(scratch_dir, "landed")
+    counts = dict(landing.land_document_collections(spark, src, out).collect())
+    for name in DOCUMENT_COLLECTIONS:
+        landed = spark.read.parquet(os.path.join(out, name))
+        assert counts[name] == t.table(name).count()
+        assert landed.exceptAll(t.table(name)).count() == 0
+        assert t.table(name).exceptAll(landed).count() == 0
+
+
+def test_rest_collection_round_trips_exactly(spark, folder, scratch_dir):
+    from estatelens.sources.tables import Tables
+
+    name = "property_reviews"
+    reviews = Tables(spark, folder).table(name)
+    docs = _stored_shape(reviews, name)
+    page = (F.floor(F.col("_metadata.row_index") / 50) + 1).alias("_pg")
+    paged = _stored_shape(reviews.select("*", page), name)
+    bodies = paged.groupBy("_pg").agg(F.to_json(F.collect_list(F.struct(*docs.columns))).alias("body"))
+    gateway = os.path.join(scratch_dir, "gateway", name)
+    os.makedirs(gateway)
+    n_pages = 0
+    for row in bodies.toLocalIterator():
+        n_pages += 1
+        with open(os.path.join(gateway, f"page-{row['_pg']}.json"), "w", encoding="utf-8") as fh:
+            fh.write(row["body"])
+    url = "file://" + os.path.join(scratch_dir, "gateway") + "/{collection}/page-{page}.json"
+    out = os.path.join(scratch_dir, "landed")
+    rest.land_rest_collections(spark, url, {name: n_pages}, out)
+    landed = spark.read.parquet(os.path.join(out, name)).drop("page")
+    assert landed.exceptAll(reviews).count() == 0 and reviews.exceptAll(landed).count() == 0
+
+
+def test_customer_store_round_trips_through_csv(spark, folder, scratch_dir):
+    from estatelens.sources.schemas import CUSTOMER_STORE
+    from estatelens.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    exports = os.path.join(scratch_dir, "exports")
+    for name in CUSTOMER_STORE:
+        files.write_csv(t.table(name), os.path.join(exports, name))
+    out = os.path.join(scratch_dir, "landed")
+    landing.land_customer_store(spark, exports, out)
+    for name in CUSTOMER_STORE:
+        want = files.empty_to_null(t.table(name)).distinct()
+        got = spark.read.parquet(os.path.join(out, name))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
