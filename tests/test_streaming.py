@@ -45,3 +45,25 @@ def test_streamed_rollup_matches_batch_rollup(spark, folder, scratch_dir):
     )
     want = olap.olap_user_activity_summary(spark, folder)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_running_query_follows_new_files(spark, folder, scratch_dir):
+    logs = Tables(spark, folder).site_activity_logs
+    incoming = os.path.join(scratch_dir, "incoming")
+    out = os.path.join(scratch_dir, "by_day")
+    early = logs.filter(F.dayofmonth("timestamp") <= 15)
+    late = logs.filter((F.dayofmonth("timestamp") > 15) | F.col("timestamp").isNull())
+    _arrive(early, incoming, 1, 3)
+    query = activity.start_activity_by_day(
+        spark, os.path.join(incoming, "batch=*"), out, os.path.join(scratch_dir, "ckpt"),
+        processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(out).agg(F.sum("events")).first()[0] == early.count()
+        _arrive(late, incoming, 2, 4)
+        query.processAllAvailable()
+        want = documents.activity_by_day(spark, folder)
+        assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
+    finally:
+        query.stop()
