@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VIOLATION_COLUMNS = ["table_name", "rule", "key_value", "violations"]
 
 
 @dataclass

@@ -69,3 +69,12 @@ def test_pages_are_spread_over_tasks():
         {"url": "file:///x/{collection}/{page}", "collection": "c", "pages": "1-10", "pages_per_task": "4"}
     )
     assert [p.pages for p in reader.partitions()] == [[1, 2, 3, 4], [5, 6, 7, 8], [9, 10]]
+
+
+def test_cluster_settings_scale_with_input():
+    from estatelens.session import cluster_settings
+
+    small, large = cluster_settings(64, input_tb=0.01), cluster_settings(8000, input_tb=100)
+    assert int(small["spark.sql.shuffle.partitions"]) == 192
+    assert int(large["spark.sql.shuffle.partitions"]) == 102400
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
