@@ -16,6 +16,7 @@ from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
 from estatelens.plans import market_trends as trends
 from estatelens.plans import sessions
+from estatelens.plans import source_views as src
 from estatelens.plans import olap
 from estatelens.plans import star_schema as star
 from estatelens.sources.schemas import TABLE_SCHEMAS
@@ -145,19 +146,18 @@ REPORT_GROUPS = {
 REPORTS = {name: fn for group in REPORT_GROUPS.values() for name, fn in group.items()}
 
 #: The source tables under the names of the federation layer's source views.
-#: The customers view has always called its city column ``customers``.
 SOURCE_VIEWS = {
-    "cities_view": ("cities", {}),
-    "owners_view": ("owners", {}),
-    "property_types_view": ("property_types", {}),
-    "real_estate_view": ("real_estate", {}),
-    "customers_view": ("customers", {"city": "customers"}),
-    "property_requests_view": ("property_requests", {}),
-    "request_feedback_view": ("request_feedback", {}),
-    "property_history_view_mongodb": ("property_history", {}),
-    "market_insights_view_mongodb": ("market_insights", {}),
-    "property_reviews_view_mongodb": ("property_reviews", {}),
-    "site_activity_logs_view_mongodb": ("site_activity_logs", {}),
+    "cities_view": src.cities_view,
+    "owners_view": src.owners_view,
+    "property_types_view": src.property_types_view,
+    "real_estate_view": src.real_estate_view,
+    "customers_view": src.customers_view,
+    "property_requests_view": src.property_requests_view,
+    "request_feedback_view": src.request_feedback_view,
+    "property_history_view_mongodb": src.property_history_view_mongodb,
+    "market_insights_view_mongodb": src.market_insights_view_mongodb,
+    "property_reviews_view_mongodb": src.property_reviews_view_mongodb,
+    "site_activity_logs_view_mongodb": src.site_activity_logs_view_mongodb,
 }
 
 #: Names under which three subtotal reports were also known.
@@ -181,10 +181,8 @@ def publish_report_catalog(spark: SparkSession, source) -> DataFrame:
         df = t.table(name)
         df.createOrReplaceTempView(name)
         rows.append((name, "source_table", len(df.columns)))
-    for view, (name, renames) in SOURCE_VIEWS.items():
-        df = t.table(name)
-        for old, new in renames.items():
-            df = df.withColumnRenamed(old, new)
+    for view, fn in SOURCE_VIEWS.items():
+        df = fn(spark, t)
         df.createOrReplaceTempView(view)
         rows.append((view, "source_view", len(df.columns)))
     for kind, group in REPORT_GROUPS.items():

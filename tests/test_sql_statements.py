@@ -22,6 +22,7 @@ MODULES = [
     "estatelens.plans.documents",
     "estatelens.plans.market_trends",
     "estatelens.plans.sessions",
+    "estatelens.plans.source_views",
 ]
 
 
