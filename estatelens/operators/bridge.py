@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,26 @@ def fill_key(docs: DataFrame, uuid_col: str, mapping: DataFrame) -> DataFrame:
         for c in docs.columns
     ]
     return joined.select(*cols, origin.alias("oracle_id_origin"))
+
+
+def load_ordinals(df: DataFrame, name: str = "ordinal") -> DataFrame:
+    """``df`` (a file scan) with the 1-based position of each row in load order.
+
+    Load order is file path order, then row order inside each file.  Rows
+    are counted per file, the per-file offsets come from a running sum over
+    the (few) files, and each row adds its ``_metadata.row_index``: the big
+    table is never sorted or shuffled, only the file list is.
+    """
+    files = df.select(F.col("_metadata.file_path").alias("_file")).groupBy("_file").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    positioned = df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")
+    )
+    joined = positioned.join(F.broadcast(offsets), "_file")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_offset") + F.col("_index") + 1).alias(name),
+    )

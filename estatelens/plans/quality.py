@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators.bridge import fill_key, key_map
+from estatelens.operators.bridge import fill_key, key_map, load_ordinals
 from estatelens.operators.quality import Reference, TableRules, violations
 from estatelens.session import run_folder
 from estatelens.sources.tables import Tables, as_tables
@@ -146,3 +146,41 @@ def attach_bridge_keys(spark: SparkSession, source, out_dir: str | None = None)
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def attach_ordinal_keys(
+    spark: SparkSession, source, collection: str = "market_insights", out_dir: str | None = None
+) -> DataFrame:
+    """Fill the ordinal ``oracle_id`` of a collection keyed by document position.
+
+    Some collections use the document's 1-based position in the stored
+    collection as ``oracle_id``.  The stored keys are first checked against
+    the load ordinals; only when every stored key agrees are the missing
+    ones filled, otherwise the collection is written unchanged.  Writes the
+    collection below ``out_dir`` and returns one row: collection,
+    documents, stored, derived, disagreeing.
+    """
+    t = as_tables(spark, source)
+    docs = load_ordinals(t.table(collection))
+    disagreeing = docs.filter(
+        F.col("oracle_id").isNotNull() & (F.col("oracle_id") != F.col("ordinal"))
+    ).count()
+    key = F.col("oracle_id") if disagreeing else F.coalesce(F.col("oracle_id"), F.col("ordinal"))
+    origin = F.when(F.col("oracle_id").isNotNull(), F.lit("stored")).when(
+        F.lit(disagreeing == 0), F.lit("derived")
+    )
+    filled = docs.select(
+        *[key.alias(c) if c == "oracle_id" else F.col(c) for c in t.table(collection).columns],
+        origin.alias("oracle_id_origin"),
+    )
+    out_dir = out_dir or run_folder(spark, "ordinal_keys")
+    path = os.path.join(out_dir, collection)
+    filled.write.mode("overwrite").parquet(path)
+    origin_col = F.col("oracle_id_origin")
+    return spark.read.parquet(path).agg(
+        F.lit(collection).alias("collection"),
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(origin_col == "stored", 1)).alias("stored"),
+        F.count(F.when(origin_col == "derived", 1)).alias("derived"),
+        F.lit(disagreeing).cast("bigint").alias("disagreeing"),
+    )

@@ -251,3 +251,25 @@ def test_customer_store_round_trips_through_csv(spark, folder, scratch_dir):
         want = files.empty_to_null(t.table(name)).distinct()
         got = spark.read.parquet(os.path.join(out, name))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_load_ordinals_follow_files_then_rows(spark, scratch_dir):
+    from estatelens.operators.bridge import load_ordinals
+
+    path = os.path.join(scratch_dir, "parts")
+    spark.range(0, 10, numPartitions=3).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = load_ordinals(df).collect()
+    by_file = sorted(got, key=lambda r: r["ordinal"])
+    assert [r["ordinal"] for r in by_file] == list(range(1, 11))
+    # Within the written files, ids were stored in ascending order.
+    assert [r["id"] for r in by_file] == list(range(10))
+
+
+def test_ordinal_keys_fill_only_when_stored_keys_agree(spark, folder, scratch_dir):
+    summary = quality.attach_ordinal_keys(spark, folder, out_dir=os.path.join(scratch_dir, "o")).first()
+    assert summary["documents"] > 0 and summary["stored"] > 0
+    if summary["disagreeing"] == 0:
+        assert summary["stored"] + summary["derived"] == summary["documents"]
+    else:
+        assert summary["derived"] == 0
