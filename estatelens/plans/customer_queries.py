@@ -302,11 +302,15 @@ FROM {REQUESTS}
 # --- customers and recency --------------------------------------------------
 
 def customers_without_requests(spark: SparkSession, source) -> DataFrame:
-    """Customers whose id no request refers to."""
+    """Customers whose id no request refers to.
+
+    The requesting ids are made distinct first (a partial aggregate), so a
+    customer with a third of all requests is one row on that side of the
+    anti join, which adaptive execution could not split.
+    """
     t = as_tables(spark, source)
-    return t.customers.join(
-        t.property_requests.select(F.col("customer_id").alias("id")), "id", "left_anti"
-    ).select("full_name", "email")
+    requesting = t.property_requests.select(F.col("customer_id").alias("id")).distinct()
+    return t.customers.join(requesting, "id", "left_anti").select("full_name", "email")
 
 
 CUSTOMERS_WITHOUT_REQUESTS_SQL = """
