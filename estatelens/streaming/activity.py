@@ -73,13 +73,15 @@ def start_activity_by_day(
     out_path: str,
     checkpoint: str,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the per-day event count; the result table is ``out_path``.
 
     Without ``processing_time`` the query processes what is available and
     stops; with it, it keeps running at that interval.
+    ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
-    days = log_stream(spark, logs_path).filter(F.col("timestamp").isNotNull()).groupBy(
+    days = log_stream(spark, logs_path, max_files_per_trigger).filter(F.col("timestamp").isNotNull()).groupBy(
         F.to_date("timestamp").alias("day")
     ).agg(F.count(F.lit(1)).alias("events"))
 
@@ -96,16 +98,19 @@ def start_user_activity_summary(
     out_path: str,
     checkpoint: str,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ROLLUP(action, customer city) of events; result at ``out_path``.
 
     Events are joined to the (static) customers as they arrive and counted
     per (action, city) in the streaming state; each micro-batch rolls the
     complete counts up, which is cheap since there are only as many of them
-    as actions times cities.
+    as actions times cities.  The join sees one micro-batch at a time, so
+    ``max_files_per_trigger`` also bounds what a hot customer can put into
+    one join task.
     """
     cities = customers.select(F.col("id").alias("oracle_id"), "city")
-    events = log_stream(spark, logs_path).join(cities, "oracle_id")
+    events = log_stream(spark, logs_path, max_files_per_trigger).join(cities, "oracle_id")
     counts = events.groupBy("action", "city").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
