@@ -125,12 +125,13 @@ DOCUMENT_AGGREGATIONS = {
     "recent_logins": docs.recent_logins,
 }
 
-#: Trend reports over demand, price changes, review sentiment and visits.
+#: Trend reports over demand, price changes, review sentiment, visits and owners.
 TREND_REPORTS = {
     "monthly_request_trend": trends.monthly_request_trend,
     "price_change_velocity": trends.price_change_velocity,
     "review_sentiment_by_city": trends.review_sentiment_by_city,
     "session_activity": sessions.session_activity,
+    "owner_portfolio": trends.owner_portfolio,
 }
 
 #: Every report, by name, with the group it is published under.

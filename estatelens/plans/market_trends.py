@@ -1,4 +1,5 @@
-"""Trend reports over demand, price changes and review sentiment.
+"""Trend and portfolio reports: demand, price changes, review sentiment,
+owners' listings.
 
 These follow the same rules as the other reports: distinct requests,
 every document counted, exact rounded means, and aggregation per listing
@@ -120,3 +121,49 @@ p AS (
 SELECT s.city_name, s.reviews, s.positive_share, p.avg_listing_price
 FROM s LEFT JOIN p ON s.city_name = p.city_name
 """
+
+
+def owner_portfolio(spark: SparkSession, source) -> DataFrame:
+    """Per owner: listings, available listings, mean asking price, price changes.
+
+    Every owner appears, with zero counts when they list nothing.  Price
+    changes are counted per listing first and listings per owner next, so
+    an owner or a listing with many rows is collapsed map-side before any
+    join.
+    """
+    t = as_tables(spark, source)
+    changes = t.property_history.groupBy(F.col("oracle_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("changes")
+    )
+    listings = t.real_estate.select("id", "owner_id", "price", "is_available").join(
+        changes, "id", "left"
+    )
+    per_owner = listings.groupBy(F.col("owner_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(F.col("is_available"), 1)).alias("available_listings"),
+        rounded_mean("price").alias("avg_price"),
+        F.sum("changes").alias("price_changes"),
+    )
+    owners = t.owners.select("id", "full_name").join(per_owner, "id", "left")
+    return owners.select(
+        F.col("id").alias("owner_id"),
+        "full_name",
+        F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
+        F.coalesce("available_listings", F.lit(0)).cast("bigint").alias("available_listings"),
+        "avg_price",
+        F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes"),
+    )
+
+
+OWNER_PORTFOLIO_SQL = f"""
+WITH h AS (SELECT oracle_id, count(*) AS n FROM property_history GROUP BY oracle_id),
+l AS (
+  SELECT e.owner_id, count(*) AS listings,
+         count(CASE WHEN e.is_available THEN 1 END) AS available_listings,
+         {rmean('e.price')} AS avg_price, sum(h.n) AS price_changes
+  FROM real_estate e LEFT JOIN h ON h.oracle_id = e.id GROUP BY e.owner_id)
+SELECT o.id AS owner_id, o.full_name, coalesce(l.listings, 0) AS listings,
+       coalesce(l.available_listings, 0) AS available_listings, l.avg_price,
+       CAST(coalesce(l.price_changes, 0) AS BIGINT) AS price_changes
+FROM owners o LEFT JOIN l ON l.owner_id = o.id
+"""

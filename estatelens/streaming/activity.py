@@ -81,7 +81,8 @@ def start_activity_by_day(
     stops; with it, it keeps running at that interval.
     ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
-    days = log_stream(spark, logs_path, max_files_per_trigger).filter(F.col("timestamp").isNotNull()).groupBy(
+    logs = log_stream(spark, logs_path, max_files_per_trigger)
+    days = logs.filter(F.col("timestamp").isNotNull()).groupBy(
         F.to_date("timestamp").alias("day")
     ).agg(F.count(F.lit(1)).alias("events"))
 
