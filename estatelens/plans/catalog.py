@@ -132,6 +132,7 @@ TREND_REPORTS = {
     "review_sentiment_by_city": trends.review_sentiment_by_city,
     "session_activity": sessions.session_activity,
     "owner_portfolio": trends.owner_portfolio,
+    "market_snapshot_vs_listings": trends.market_snapshot_vs_listings,
 }
 
 #: Every report, by name, with the group it is published under.

@@ -16,6 +16,7 @@ from estatelens.functions.predicates import month_label, valid_budget
 from estatelens.operators.dedupe import requests
 from estatelens.operators.joins import broadcast_bounded
 from estatelens.plans.sqltext import REQUESTS, rmean
+from estatelens.plans.star_schema import dim_properties_extended
 from estatelens.sources.tables import as_tables
 
 
@@ -167,3 +168,54 @@ SELECT o.id AS owner_id, o.full_name, coalesce(l.listings, 0) AS listings,
        CAST(coalesce(l.price_changes, 0) AS BIGINT) AS price_changes
 FROM owners o LEFT JOIN l ON l.owner_id = o.id
 """
+
+
+def market_snapshot_vs_listings(spark: SparkSession, source) -> DataFrame:
+    """Per market city: the latest snapshot's mean average price next to the
+    listings of that city name, their rounded mean asking price, and the
+    premium of asking prices over the market (``asking / market - 1``).
+
+    Snapshots are averaged per (city, timestamp) and the latest picked with
+    ``max_by``; listings are the listing dimension counted per city name.
+    Cities are compared as stored; a market city without listings has 0.
+    """
+    t = as_tables(spark, source)
+    snaps = t.market_insights.filter(
+        F.col("city").isNotNull() & F.col("timestamp").isNotNull() & F.col("average_price").isNotNull()
+    ).groupBy("city", "timestamp").agg(
+        (F.sum("average_price").cast("double") / F.count(F.lit(1))).alias("mean_price")
+    )
+    latest = snaps.groupBy("city").agg(
+        F.max("timestamp").alias("latest_at"),
+        F.max_by("mean_price", "timestamp").alias("latest_avg_price"),
+    )
+    listings = dim_properties_extended(spark, t).groupBy(F.col("city_name").alias("city")).agg(
+        F.count(F.lit(1)).alias("listings"), rounded_mean("price").alias("avg_listing_price")
+    )
+    joined = latest.join(listings, "city", "left")
+    return joined.select(
+        "city",
+        "latest_at",
+        "latest_avg_price",
+        F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
+        "avg_listing_price",
+        (F.try_divide(F.col("avg_listing_price"), F.col("latest_avg_price")) - 1).alias("premium"),
+    )
+
+
+MARKET_SNAPSHOT_VS_LISTINGS_SQL = f"""
+WITH s AS (
+  SELECT city, timestamp, CAST(sum(average_price) AS DOUBLE) / count(*) AS mean_price
+  FROM market_insights
+  WHERE city IS NOT NULL AND timestamp IS NOT NULL AND average_price IS NOT NULL
+  GROUP BY city, timestamp),
+m AS (SELECT city, max(timestamp) AS latest_at, arg_max(mean_price, timestamp) AS latest_avg_price
+      FROM s GROUP BY city),
+l AS (
+  SELECT c.city_name, count(*) AS listings, {rmean('e.price')} AS avg_listing_price
+  FROM real_estate e JOIN cities c ON e.city_id = c.id JOIN property_types p ON e.property_type_id = p.id
+  GROUP BY c.city_name)
+SELECT m.city, m.latest_at, m.latest_avg_price, coalesce(l.listings, 0) AS listings,
+       l.avg_listing_price, l.avg_listing_price / NULLIF(m.latest_avg_price, 0) - 1 AS premium
+FROM m LEFT JOIN l ON m.city = l.city_name
+"""
