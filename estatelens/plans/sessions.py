@@ -5,15 +5,17 @@ are more than ``gap_minutes`` apart.  A per-user window ordered by time
 would put a crawler account (a tenth or more of all events) into one task,
 so sessions are found without one:
 
-1. events are cut into (user, hour) buckets; a window inside each bucket
-   gives every event its predecessor, and the bucket's first event takes
-   the last event of the user's previous non-empty bucket (a window over
-   each user's bucket list, at most one row per hour of activity);
-2. an event whose gap to its predecessor exceeds ``gap_minutes`` (or that
-   has none) starts a session; each event's session start is the latest
-   start at or before it: first inside its bucket, else carried over from
-   earlier buckets the same way;
-3. sessions are then plain aggregates per (user, session start).
+1. events are cut into (user, hour) buckets; one window inside each bucket
+   finds the events that follow a gap of more than ``gap_minutes`` and,
+   for every event, the latest such start up to it;
+2. the buckets are summarised (first and last event, latest inner start)
+   and a window over each user's bucket list, at most one row per hour of
+   activity, decides whether a bucket's first event starts a session (its
+   gap to the previous bucket's last event) and which start is carried in
+   from earlier buckets;
+3. every event's session start is its latest inner start, else its bucket's
+   first event if that starts a session, else the carried start; sessions
+   are then plain aggregates per (user, session start).
 
 Every window partition is bounded by the events of one user in one hour or
 by the hours of one user's activity, never by a user's total events.
@@ -50,30 +52,41 @@ def session_activity(
         "user_id", F.timestamp_diff("MICROSECOND", _epoch(), F.col("timestamp")).alias("us")
     ).withColumn("bucket", F.floor(F.col("us") / F.lit(width)).cast("bigint"))
 
+    # Inside each (user, hour): predecessor, starts after a long gap, and the
+    # latest such start up to each event.  The bucket's first event is
+    # settled below, from the previous bucket.
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("us")
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("us").over(in_bucket)
+    inner = events.withColumn(
+        "inner_start", F.when(prev.isNotNull() & ((F.col("us") - prev) > gap), F.col("us"))
+    ).withColumn("latest_inner", F.max("inner_start").over(upto))
+
+    # Per user over buckets (one row per hour of activity): does the first
+    # event of a bucket start a session, and which start is carried in.
     by_bucket = Window.partitionBy("user_id").orderBy("bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-
-    last_in_bucket = events.groupBy("user_id", "bucket").agg(F.max("us").alias("last_us"))
-    carried_last = last_in_bucket.select(
-        "user_id", "bucket", F.lag("last_us").over(by_bucket).alias("prev_bucket_us")
-    )
-    prev = F.coalesce(F.lag("us").over(in_bucket), F.col("prev_bucket_us"))
-    marked = events.join(carried_last, ["user_id", "bucket"]).withColumn(
-        "is_start", prev.isNull() | ((F.col("us") - prev) > gap)
+    buckets = inner.groupBy("user_id", "bucket").agg(
+        F.min("us").alias("first_us"),
+        F.max("us").alias("last_us"),
+        F.max("inner_start").alias("last_inner"),
     )
-    marked = marked.withColumn(
-        "local_start", F.max(F.when(F.col("is_start"), F.col("us"))).over(upto)
+    prev_last = F.lag("last_us").over(by_bucket)
+    buckets = buckets.withColumn(
+        "first_starts", prev_last.isNull() | ((F.col("first_us") - prev_last) > gap)
     )
-    starts = marked.groupBy("user_id", "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.col("us"))).alias("bucket_start")
+    latest_in_bucket = F.coalesce(F.col("last_inner"), F.when(F.col("first_starts"), F.col("first_us")))
+    buckets = buckets.withColumn("_latest", latest_in_bucket).select(
+        "user_id",
+        "bucket",
+        F.when(F.col("first_starts"), F.col("first_us")).alias("first_start"),
+        F.max("_latest").over(before).alias("carried_start"),
     )
-    carried_start = starts.select(
-        "user_id", "bucket", F.max("bucket_start").over(before).alias("carried_start")
-    )
-    with_start = marked.join(carried_start, ["user_id", "bucket"]).select(
-        "user_id", "us", F.coalesce("local_start", "carried_start").alias("session_us")
+
+    with_start = inner.join(buckets, ["user_id", "bucket"]).select(
+        "user_id",
+        "us",
+        F.coalesce("latest_inner", "first_start", "carried_start").alias("session_us"),
     )
     sessions = with_start.groupBy("user_id", "session_us").agg(
         F.count(F.lit(1)).alias("events"), F.max("us").alias("end_us")
