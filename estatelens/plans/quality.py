@@ -104,15 +104,24 @@ GROUP BY request_id
 """
 
 
-def with_bridge_keys(t: Tables, property_map: DataFrame | None = None) -> Tables:
+def with_bridge_keys(
+    t: Tables, property_map: DataFrame | None = None, stage_dir: str | None = None
+) -> Tables:
     """Tables whose history, reviews and site logs have their gaps in oracle_id filled.
 
     Listing keys are learnt from history and reviews together (they share
     property UUIDs), customer keys from the site logs; ``property_map``
-    (``property_id``, ``oracle_id``) adds pairs known from elsewhere.
+    (``property_id``, ``oracle_id``) adds pairs known from elsewhere.  With
+    ``stage_dir`` the two key maps are written there once and read back, so
+    filling several collections does not recompute them.
     """
     listings = key_map([t.property_history, t.property_reviews], "property_id", property_map)
     users = key_map([t.site_activity_logs], "user_id")
+    if stage_dir is not None:
+        listings, users = (
+            _staged(t.spark, df, os.path.join(stage_dir, name))
+            for df, name in ((listings, "listing_keys"), (users, "user_keys"))
+        )
     return t.with_tables(
         property_history=fill_key(t.property_history, "property_id", listings),
         property_reviews=fill_key(t.property_reviews, "property_id", listings),
@@ -120,6 +129,11 @@ def with_bridge_keys(t: Tables, property_map: DataFrame | None = None) -> Tables
     )
 
 
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def attach_bridge_keys(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Fill missing oracle_id keys, write the three collections, summarise them.
 
@@ -129,8 +143,8 @@ def attach_bridge_keys(spark: SparkSession, source, out_dir: str | None = None)
     of documents, stored keys, derived keys and keys still missing, read
     from the written tables.
     """
-    filled = with_bridge_keys(as_tables(spark, source))
     out_dir = out_dir or run_folder(spark, "bridge_keys")
+    filled = with_bridge_keys(as_tables(spark, source), stage_dir=os.path.join(out_dir, "_keys"))
     parts = []
     for name in ("property_history", "property_reviews", "site_activity_logs"):
         path = os.path.join(out_dir, name)
