@@ -133,6 +133,7 @@ TREND_REPORTS = {
     "session_activity": sessions.session_activity,
     "owner_portfolio": trends.owner_portfolio,
     "market_snapshot_vs_listings": trends.market_snapshot_vs_listings,
+    "affordable_listings": trends.affordable_listings,
 }
 
 #: Every report, by name, with the group it is published under.

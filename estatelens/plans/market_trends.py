@@ -8,7 +8,7 @@ before any join to the listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.measures import rounded_mean
@@ -219,3 +219,78 @@ SELECT m.city, m.latest_at, m.latest_avg_price, coalesce(l.listings, 0) AS listi
        l.avg_listing_price, l.avg_listing_price / NULLIF(m.latest_avg_price, 0) - 1 AS premium
 FROM m LEFT JOIN l ON m.city = l.city_name
 """
+
+
+def affordable_listings(spark: SparkSession, source, band_width: int = 10000) -> DataFrame:
+    """Per request: available listings of the wanted type in the preferred
+    city whose asking price is within the request's budget.
+
+    Counting is done without pairing requests with listings.  Listings are
+    counted per distinct (city, type, price) and requests reduced to
+    distinct (city, type, budget) probes; prices fall into bands of
+    ``band_width``.  A probe's count is the listings of lower bands (a
+    running sum over each group's bands) plus the listings of its own band
+    priced at most its budget (a running sum over the band's distinct
+    prices and probes, listings first on ties).  Every window partition is
+    bounded by bands per group or distinct prices per band, however hot a
+    city is.  Requests with a NULL city, type or budget match nothing.
+    """
+    t = as_tables(spark, source)
+    dims = dim_properties_extended(spark, t).filter(
+        F.col("is_available") & F.col("price").isNotNull()
+    )
+
+    def band(c: str):
+        return F.floor(F.col(c) / band_width).cast("bigint")
+
+    prices = dims.groupBy(
+        F.col("city_name").alias("city"), F.col("type_name").alias("type"), "price"
+    ).agg(F.count(F.lit(1)).alias("n")).withColumn("band", band("price"))
+    reqs = requests(t, "preferred_city", "property_type", "max_budget")
+    probes = reqs.filter(
+        F.col("preferred_city").isNotNull() & F.col("property_type").isNotNull()
+        & F.col("max_budget").isNotNull()
+    ).select(
+        F.col("preferred_city").alias("city"), F.col("property_type").alias("type"),
+        F.col("max_budget").alias("price"),
+    ).distinct().withColumn("band", band("price"))
+
+    keys = ["city", "type", "band"]
+    totals = prices.groupBy(*keys).agg(F.sum("n").alias("band_n")).unionByName(
+        probes.select(*keys, F.lit(0).cast("bigint").alias("band_n"))
+    ).groupBy(*keys).agg(F.sum("band_n").alias("band_n"))
+    lower = Window.partitionBy("city", "type").orderBy("band").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    below = totals.select(*keys, F.coalesce(F.sum("band_n").over(lower), F.lit(0)).alias("below"))
+
+    points = prices.select(*keys, "price", F.lit(0).alias("kind"), "n").unionByName(
+        probes.select(*keys, "price", F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("n"))
+    )
+    upto = Window.partitionBy(*keys).orderBy("price", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = points.withColumn("within", F.sum("n").over(upto)).filter(F.col("kind") == 1)
+    counted = within.join(below, keys).select(
+        F.col("city").alias("preferred_city"),
+        F.col("type").alias("property_type"),
+        F.col("price").alias("max_budget"),
+        (F.col("below") + F.col("within")).cast("bigint").alias("matching_listings"),
+    )
+    joined = reqs.join(counted, ["preferred_city", "property_type", "max_budget"], "left")
+    return joined.select(
+        "request_id", "preferred_city", "property_type", "max_budget",
+        F.coalesce("matching_listings", F.lit(0)).cast("bigint").alias("matching_listings"),
+    )
+
+
+AFFORDABLE_LISTINGS_SQL = f"""
+WITH l AS (
+  SELECT c.city_name, p.type_name, e.price
+  FROM real_estate e JOIN cities c ON e.city_id = c.id JOIN property_types p ON e.property_type_id = p.id
+  WHERE e.is_available AND e.price IS NOT NULL)
+SELECT r.request_id, r.preferred_city, r.property_type, r.max_budget,
+       (SELECT count(*) FROM l WHERE l.city_name = r.preferred_city AND l.type_name = r.property_type
+          AND l.price <= r.max_budget) AS matching_listings
+FROM {REQUESTS} r
+"""

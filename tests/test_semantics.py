@@ -225,3 +225,31 @@ def test_sessions_span_hours_and_split_on_long_gaps(spark):
         ("u1", "2024-03-01", 1, 6, 6600),
         ("u2", "2024-03-05", 2, 4, 1800),
     ]
+
+
+def test_affordable_listings_count_within_budget(spark):
+    from estatelens.plans.market_trends import affordable_listings
+
+    cities = [(1, "Oslo", "NO", None), (2, "Rome", "IT", None)]
+    types = [(1, "House", None), (2, "Flat", None)]
+    # (id, price, beds, baths, size, listed, available, city, type, owner)
+    listings = [
+        (1, D(9999.99), 1, 1, 50, None, True, 1, 1, 1),
+        (2, D(10000), 1, 1, 50, None, True, 1, 1, 1),
+        (3, D(10000), 1, 1, 50, None, True, 1, 1, 1),
+        (4, D(25000), 1, 1, 50, None, True, 1, 1, 1),
+        (5, D(5000), 1, 1, 50, None, False, 1, 1, 1),
+        (6, D(5000), 1, 1, 50, None, True, 2, 1, 1),
+        (7, D(5000), 1, 1, 50, None, True, 1, 2, 1),
+        (8, None, 1, 1, 50, None, True, 1, 1, 1),
+    ]
+    t = tables(
+        spark, cities=cities, property_types=types, real_estate=listings,
+        property_requests=[
+            request(1, budget=10000), request(2, budget=9999.99), request(3, budget=100000),
+            request(4, budget=1), request(5, budget=None), request(6, city=None), request(7, city="Rome"),
+            request(8, budget=10000),
+        ],
+    )
+    got = {r[0]: r[4] for r in rows(affordable_listings(spark, t, band_width=10000))}
+    assert got == {1: 3, 2: 1, 3: 4, 4: 0, 5: 0, 6: 0, 7: 1, 8: 3}

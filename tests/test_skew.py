@@ -19,6 +19,7 @@ from estatelens.plans import customer_views as cv
 from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
 from estatelens.plans import olap
+from estatelens.plans import market_trends as trends
 from estatelens.plans import sessions
 from estatelens.sources.schemas import TABLE_SCHEMAS
 from estatelens.sources.tables import Tables, table_path
@@ -73,6 +74,7 @@ REPORTS = [
     (olap.olap_user_activity_summary, olap.OLAP_USER_ACTIVITY_SUMMARY_SQL),
     (docs.most_active_users, docs.MOST_ACTIVE_USERS_SQL),
     (sessions.session_activity, sessions.SESSION_ACTIVITY_SQL),
+    (trends.affordable_listings, trends.AFFORDABLE_LISTINGS_SQL),
 ]
 
 
