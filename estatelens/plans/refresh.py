@@ -44,9 +44,13 @@ def write_reports(
 
 
 def refresh_star_schema(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the two fact tables and three dimensions of the star schema."""
+    """Rebuild the two fact tables and three dimensions of the star schema.
+
+    No staging: the two tables that read requests and feedback drop their
+    repeats after the ``request_id`` join, where it costs no shuffle.
+    """
     out_dir = out_dir or run_folder(spark, "star_schema")
-    return write_reports(spark, source, STAR_SCHEMA, out_dir)
+    return write_reports(spark, source, STAR_SCHEMA, out_dir, stage=False)
 
 
 def refresh_olap_reports(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:

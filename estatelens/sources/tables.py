@@ -30,7 +30,8 @@ class Tables:
     """Lazily read source tables, by name.
 
     ``Tables(spark, folder)`` reads ``folder/<name>.parquet`` (each table is
-    scanned through one DataFrame, so its files are listed once);
+    scanned through one DataFrame, so its files are listed once, when the
+    table is first used; build a new bundle to see files added later);
     ``Tables(spark, frames={...})`` wraps DataFrames that are already built
     (landed tables, hand-written test rows).  Both may be combined: frames
     override the folder.
