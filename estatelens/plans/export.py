@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelens.plans import documents
 from estatelens.plans.catalog import DOCUMENT_AGGREGATIONS
 from estatelens.session import run_folder
-from estatelens.sources.files import write_documents
+from estatelens.sources.files import as_documents
+from estatelens.sources.sinks import write_counted
 from estatelens.sources.tables import as_tables
 
 #: Group key of each grouped aggregation; it is written as the document _id.
@@ -36,15 +37,15 @@ GROUP_KEYS = {
 def export_document_aggregations(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Write every document aggregation as JSON documents.
 
-    Returns (aggregation, documents_written), counted from the written files.
+    Returns (aggregation, documents_written), counted while writing.
     """
     t = as_tables(spark, source)
     out_dir = out_dir or run_folder(spark, "document_exports")
     rows = []
     for name, fn in DOCUMENT_AGGREGATIONS.items():
         path = os.path.join(out_dir, name)
-        write_documents(fn(spark, t), path, key=GROUP_KEYS.get(name))
-        rows.append((name, spark.read.text(path).count()))
+        docs = as_documents(fn(spark, t), key=GROUP_KEYS.get(name))
+        rows.append((name, write_counted(docs, path, fmt="json")))
     return spark.createDataFrame(rows, "aggregation string, documents_written bigint")
 
 

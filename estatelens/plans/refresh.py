@@ -3,7 +3,7 @@
 Each table is written as Parquet below ``out_dir/<name>`` with overwrite
 mode, so a rerun replaces the previous output and, the reports being
 deterministic, a rerun after a failure yields the same tables.  The count
-returned for each table is read back from what was written.
+returned for each table is observed while it is written.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from estatelens.operators.dedupe import stage_distinct
 from estatelens.plans import customer_queries, olap, star_schema
 from estatelens.plans.catalog import OLAP_REPORTS, STAR_SCHEMA
 from estatelens.session import run_folder
+from estatelens.sources.sinks import write_counted
 from estatelens.sources.tables import as_tables
 
 
@@ -35,11 +36,10 @@ def write_reports(
     t = as_tables(spark, source)
     if stage:
         t = stage_distinct(t, os.path.join(out_dir, "_staged"))
-    rows = []
-    for name, fn in reports.items():
-        path = os.path.join(out_dir, name)
-        fn(spark, t).write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+    rows = [
+        (name, write_counted(fn(spark, t), os.path.join(out_dir, name)))
+        for name, fn in reports.items()
+    ]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

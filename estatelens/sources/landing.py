@@ -2,8 +2,8 @@
 
 All reports then read Parquet, where filters and column pruning reach the
 scan.  Every job writes its tables with overwrite mode below ``out_dir`` and
-returns one row per table, ``(table_name, rows_written)``, counted from what
-was written; rerunning on the same input gives the same tables and counts.
+returns one row per table, ``(table_name, rows_written)``, counted while
+writing; rerunning on the same input gives the same tables and counts.
 """
 
 from __future__ import annotations
@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelens.session import run_folder
 from estatelens.sources.files import read_csv, read_documents
 from estatelens.sources.jdbc import read_jdbc
+from estatelens.sources.sinks import write_counted
 from estatelens.sources.schemas import CUSTOMER_STORE, DOCUMENT_COLLECTIONS, LISTING_STORE
 from estatelens.sources.tables import read_table, table_path
 
 
 def _write_all(spark: SparkSession, frames: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    rows = []
-    for name, df in frames.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+    rows = [(name, write_counted(df, os.path.join(out_dir, name))) for name, df in frames.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
