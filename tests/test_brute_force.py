@@ -83,3 +83,40 @@ def test_rounded_mean_is_exact(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x decimal(12,2)")
     got = df.agg(rounded_mean("x").alias("m")).first()["m"]
     assert got == _python_rounded_mean(values)
+
+
+def _python_rollup(rows):
+    """ROLLUP(city, type) of (city, type, budget) rows: count and rounded mean."""
+    groups = defaultdict(list)
+    for city, ptype, budget in rows:
+        groups[(city, ptype, 0)].append(budget)
+        groups[(city, None, 1)].append(budget)
+        groups[(None, None, 3)].append(budget)
+    groups.setdefault((None, None, 3), [])
+    return sorted(
+        ((c, p, g, len(v), _python_rounded_mean(v)) for (c, p, g), v in groups.items()),
+        key=repr,
+    )
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["A", "a", " A", None]),
+            st.sampled_from(["House", "Studio", None]),
+            st.one_of(st.none(), cents),
+        ),
+        max_size=25,
+    )
+)
+def test_rollup_matches_a_python_version(spark, rows):
+    from estatelens.plans import customer_queries as cq
+    from tests.rows import request, tables
+
+    reqs = [
+        request(i, city=c, ptype=p, budget=b) for i, (c, p, b) in enumerate(rows, start=1)
+    ]
+    t = tables(spark, property_requests=reqs)
+    got = sorted((tuple(r) for r in cq.city_type_rollup(spark, t).collect()), key=repr)
+    assert got == _python_rollup(rows)
