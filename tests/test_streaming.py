@@ -67,3 +67,18 @@ def test_running_query_follows_new_files(spark, folder, scratch_dir):
         assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
     finally:
         query.stop()
+
+
+def test_small_micro_batches_give_the_same_rollup(spark, folder, scratch_dir):
+    logs = Tables(spark, folder).site_activity_logs
+    incoming = os.path.join(scratch_dir, "incoming")
+    logs.repartition(6).write.parquet(incoming)
+    out = os.path.join(scratch_dir, "rollup")
+    customers = Tables(spark, folder).customers
+    query = activity.start_user_activity_summary(
+        spark, incoming, customers, out, os.path.join(scratch_dir, "ckpt"), max_files_per_trigger=2
+    )
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 3
+    want = olap.olap_user_activity_summary(spark, folder)
+    assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
