@@ -17,8 +17,13 @@ from estatelens.session import run_folder
 from estatelens.sources.files import read_csv, read_documents
 from estatelens.sources.jdbc import read_jdbc
 from estatelens.sources.sinks import write_counted
-from estatelens.sources.schemas import CUSTOMER_STORE, DOCUMENT_COLLECTIONS, LISTING_STORE
-from estatelens.sources.tables import read_table, table_path
+from estatelens.sources.schemas import (
+    CUSTOMER_STORE,
+    DOCUMENT_COLLECTIONS,
+    LISTING_STORE,
+    TABLE_SCHEMAS,
+)
+from estatelens.sources.tables import Tables, read_table, table_path
 
 
 def _write_all(spark: SparkSession, frames: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -84,6 +89,17 @@ def land_listing_store(
     return _write_all(spark, frames, out_dir)
 
 
+def landed_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables landed below ``folder``, with the customer store known distinct.
+
+    :func:`land_customer_store` writes requests and feedback without
+    repeats, so reports over landed tables skip their own dedupe: one
+    shuffle of the requests (and of the feedback) less per report.
+    """
+    frames = {name: read_table(spark, name, os.path.join(folder, name)) for name in TABLE_SCHEMAS}
+    return Tables(spark, folder, frames, distinct={"property_requests", "request_feedback"})
+
+
 def _paths(source: "str | Mapping[str, str]", names) -> dict[str, str]:
     if isinstance(source, str):
         return {name: os.path.join(source, name) for name in names}

@@ -273,3 +273,35 @@ def test_ordinal_keys_fill_only_when_stored_keys_agree(spark, folder, scratch_di
         assert summary["stored"] + summary["derived"] == summary["documents"]
     else:
         assert summary["derived"] == 0
+
+
+def test_reports_over_landed_tables_skip_the_dedupe(spark, folder, scratch_dir):
+    from estatelens.plans import customer_queries as cq
+    from estatelens.plans import olap
+    from estatelens.sources.schemas import CUSTOMER_STORE, DOCUMENT_COLLECTIONS, LISTING_STORE
+    from estatelens.sources.tables import Tables
+    from tests.compare import normalized
+    from tests.test_plans import plan_text
+
+    raw = Tables(spark, folder)
+    landed_dir = os.path.join(scratch_dir, "landed")
+    exports = os.path.join(scratch_dir, "exports")
+    for name in CUSTOMER_STORE:
+        files.write_csv(raw.table(name), os.path.join(exports, name))
+    landing.land_customer_store(spark, exports, landed_dir)
+    docs = os.path.join(scratch_dir, "docs")
+    for name in DOCUMENT_COLLECTIONS:
+        _stored_shape(raw.table(name), name).write.json(os.path.join(docs, name))
+    landing.land_document_collections(spark, docs, landed_dir)
+    landing.land_listing_store(spark, folder, landed_dir)
+    landed = landing.landed_tables(spark, landed_dir)
+    assert landed.distinct == {"property_requests", "request_feedback"}
+    for report in (cq.budget_by_city, cq.city_type_rollup, olap.olap_request_summary):
+        assert normalized(report(spark, landed).collect()) == normalized(report(spark, raw).collect())
+    import re
+
+    def exchanges(df):
+        return len(re.findall(r"\n\(\d+\) Exchange", plan_text(df)))
+
+    assert exchanges(cq.requests_per_type(spark, landed)) == 1
+    assert exchanges(cq.requests_per_type(spark, raw)) == 2
