@@ -31,10 +31,11 @@ def write_reports(
     """Write each report to ``out_dir/<name>``; return (table_name, rows_written).
 
     With ``stage`` the requests and feedback are deduplicated once into
-    ``out_dir/_staged`` and every report reads the staged copies.
+    ``out_dir/_staged`` and every report reads the staged copies, unless
+    the source already marks them distinct (landed tables).
     """
     t = as_tables(spark, source)
-    if stage:
+    if stage and not {"property_requests", "request_feedback"} <= t.distinct:
         t = stage_distinct(t, os.path.join(out_dir, "_staged"))
     rows = [
         (name, write_counted(fn(spark, t), os.path.join(out_dir, name)))
