@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import base64
 import os
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Iterable, Mapping
 
@@ -61,14 +63,36 @@ class PageRange(InputPartition):
         self.pages = pages
 
 
-def fetch_page(url: str, user: str | None = None, password: str | None = None, timeout: float = 60) -> str:
-    """GET one page; ``http(s)://`` with optional basic auth, or ``file://``."""
+def fetch_page(
+    url: str,
+    user: str | None = None,
+    password: str | None = None,
+    timeout: float = 60,
+    attempts: int = 3,
+    backoff: float = 1.0,
+) -> str:
+    """GET one page; ``http(s)://`` with optional basic auth, or ``file://``.
+
+    Server errors (5xx) and connection failures are retried ``attempts``
+    times with doubling waits; other errors fail at once (and Spark's own
+    task retry takes over).
+    """
     request = urllib.request.Request(url)
     if user is not None:
         token = base64.b64encode(f"{user}:{password or ''}".encode()).decode("ascii")
         request.add_header("Authorization", f"Basic {token}")
-    with urllib.request.urlopen(request, timeout=timeout) as response:
-        return response.read().decode("utf-8")
+    for attempt in range(attempts):
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                return response.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            if error.code < 500 or attempt == attempts - 1:
+                raise
+        except urllib.error.URLError:
+            if attempt == attempts - 1:
+                raise
+        time.sleep(backoff * 2**attempt)
+    raise RuntimeError("unreachable")
 
 
 class RestPagesReader(DataSourceReader):

@@ -78,3 +78,40 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 192
     assert int(large["spark.sql.shuffle.partitions"]) == 102400
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+
+
+def test_rest_pages_retry_server_errors(monkeypatch):
+    import urllib.error
+
+    calls = []
+
+    class Response:
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b"[1]"
+
+    def flaky(request, timeout=None):
+        calls.append(request.full_url)
+        if len(calls) == 1:
+            raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, None)
+        return Response()
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", flaky)
+    assert rest.fetch_page("https://gateway.example/p", backoff=0) == "[1]"
+    assert len(calls) == 2
+
+    def not_found(request, timeout=None):
+        raise urllib.error.HTTPError(request.full_url, 404, "missing", {}, None)
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", not_found)
+    try:
+        rest.fetch_page("https://gateway.example/p", backoff=0)
+    except urllib.error.HTTPError as error:
+        assert error.code == 404
+    else:
+        raise AssertionError("a 404 must not be retried into success")
