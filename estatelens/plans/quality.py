@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from estatelens.operators.bridge import fill_key, key_map, load_ordinals
 from estatelens.operators.quality import Reference, TableRules, violations
 from estatelens.session import run_folder
+from estatelens.sources.sinks import write_observed
 from estatelens.sources.tables import Tables, as_tables
 
 #: Longest text allowed per column of the customer store, in characters.
@@ -145,21 +146,20 @@ def attach_bridge_keys(spark: SparkSession, source, out_dir: str | None = None)
     """
     out_dir = out_dir or run_folder(spark, "bridge_keys")
     filled = with_bridge_keys(as_tables(spark, source), stage_dir=os.path.join(out_dir, "_keys"))
-    parts = []
+    origin = F.col("oracle_id_origin")
+    metrics = {
+        "documents": F.count(F.lit(1)),
+        "stored": F.count(F.when(origin == "stored", 1)),
+        "derived": F.count(F.when(origin == "derived", 1)),
+        "missing": F.count(F.when(origin.isNull(), 1)),
+    }
+    rows = []
     for name in ("property_history", "property_reviews", "site_activity_logs"):
-        path = os.path.join(out_dir, name)
-        filled.table(name).write.mode("overwrite").parquet(path)
-        origin = F.col("oracle_id_origin")
-        parts.append(
-            spark.read.parquet(path).agg(
-                F.lit(name).alias("collection"),
-                F.count(F.lit(1)).alias("documents"),
-                F.count(F.when(origin == "stored", 1)).alias("stored"),
-                F.count(F.when(origin == "derived", 1)).alias("derived"),
-                F.count(F.when(origin.isNull(), 1)).alias("missing"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        seen = write_observed(filled.table(name), os.path.join(out_dir, name), metrics)
+        rows.append((name, *[int(seen[m]) for m in metrics]))
+    return spark.createDataFrame(
+        rows, "collection string, documents bigint, stored bigint, derived bigint, missing bigint"
+    )
 
 
 def attach_ordinal_keys(

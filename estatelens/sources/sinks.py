@@ -7,13 +7,24 @@ successful task attempts only, so retried tasks are not counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def write_observed(
+    df: DataFrame,
+    path: str,
+    metrics: "dict[str, Column]",
+    fmt: str = "parquet",
+    **options: str,
+) -> dict:
+    """Write ``df`` to ``path`` (overwrite); return aggregate ``metrics`` of the written rows."""
+    observation = Observation("written")
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    observed.write.mode("overwrite").options(**options).format(fmt).save(path)
+    return dict(observation.get)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> int:
     """Write ``df`` to ``path`` (overwrite) and return the number of rows written."""
-    observation = Observation("rows_written")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**options).format(fmt).save(path)
-    return int(observation.get["rows"])
+    return int(write_observed(df, path, {"rows": F.count(F.lit(1))}, fmt, **options)["rows"])
