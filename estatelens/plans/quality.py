@@ -188,13 +188,17 @@ def attach_ordinal_keys(
         origin.alias("oracle_id_origin"),
     )
     out_dir = out_dir or run_folder(spark, "ordinal_keys")
-    path = os.path.join(out_dir, collection)
-    filled.write.mode("overwrite").parquet(path)
     origin_col = F.col("oracle_id_origin")
-    return spark.read.parquet(path).agg(
-        F.lit(collection).alias("collection"),
-        F.count(F.lit(1)).alias("documents"),
-        F.count(F.when(origin_col == "stored", 1)).alias("stored"),
-        F.count(F.when(origin_col == "derived", 1)).alias("derived"),
-        F.lit(disagreeing).cast("bigint").alias("disagreeing"),
+    seen = write_observed(
+        filled,
+        os.path.join(out_dir, collection),
+        {
+            "documents": F.count(F.lit(1)),
+            "stored": F.count(F.when(origin_col == "stored", 1)),
+            "derived": F.count(F.when(origin_col == "derived", 1)),
+        },
+    )
+    row = (collection, int(seen["documents"]), int(seen["stored"]), int(seen["derived"]), disagreeing)
+    return spark.createDataFrame(
+        [row], "collection string, documents bigint, stored bigint, derived bigint, disagreeing bigint"
     )
