@@ -59,3 +59,18 @@ def test_aggregations_combine_before_the_shuffle(spark, sf_folder):
 
     text = plan_text(olap.olap_user_activity_summary(spark, sf_folder))
     assert "partial_count" in text
+
+
+def test_request_feedback_dedupe_reuses_the_join_partitioning(spark, sf_folder):
+    from estatelens.plans import customer_views as cv
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(cv.fact_requests_feedback(spark, sf_folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # One shuffle of each side by request_id; the dedupe and the per-request
+    # aggregate run on that partitioning without shuffling again.
+    assert len(re.findall(r"\n\(\d+\) Exchange", text)) == 2
+    assert "SortMergeJoin" in text
