@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.llm.array_rows import with_once
 from estatelens.llm.lineage import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -25,15 +26,6 @@ def words_of(text: str) -> Column:
     return F.filter(split, lambda word: word != "")
 
 
-def _with_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
-    """``rows`` with a column that is computed once per row.
-
-    In a plain projection, the optimizer would merge it into the lambda
-    functions that use it and compute it again for every element.
-    """
-    return rows.select("*", F.explode(F.array(column)).alias(name))
-
-
 def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
 
@@ -57,8 +49,8 @@ def _window_minima(hashes: str, window: int) -> Column:
 
 def _fingerprints(rows: DataFrame, window: int) -> DataFrame:
     """``rows(..., words)`` with the hashes of all k-grams and the distinct fingerprints."""
-    rows = _with_once(rows, "hashes", _gram_hashes("words", window))
-    return _with_once(rows, "fingerprints", F.array_distinct(_window_minima("hashes", window)))
+    rows = with_once(rows, "hashes", _gram_hashes("words", window))
+    return with_once(rows, "fingerprints", F.array_distinct(_window_minima("hashes", window)))
 
 
 def _seeds(rows: DataFrame, keys: list[str], window: int, side: str) -> DataFrame:
@@ -67,7 +59,7 @@ def _seeds(rows: DataFrame, keys: list[str], window: int, side: str) -> DataFram
     reach = window - k
     rows = _fingerprints(rows, window)
     places = F.transform("hashes", lambda h, i: F.struct(h.alias("fingerprint"), i.alias("at")))
-    rows = _with_once(rows, "places", F.filter(places, lambda place: F.array_contains("fingerprints", place["fingerprint"])))
+    rows = with_once(rows, "places", F.filter(places, lambda place: F.array_contains("fingerprints", place["fingerprint"])))
     start = lambda place: F.greatest(place["at"] - reach, F.lit(0))
     around = F.transform(
         "places",
@@ -95,12 +87,12 @@ def _hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     A document is read for places only if it has a fingerprint of the items at all.
     """
     prints = _fingerprints(items, window).select(F.explode("fingerprints").alias("fingerprint")).distinct()
-    found = _fingerprints(_with_once(docs, "words", words_of("text")).drop("text"), window).select(
+    found = _fingerprints(with_once(docs, "words", words_of("text")).drop("text"), window).select(
         "doc_id", "text_key", F.explode("fingerprints").alias("fingerprint")
     )
     found = cut_lineage(found.join(prints, "fingerprint").select("doc_id", "text_key").distinct())
     suspects = docs.join(found, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
-    suspects = _with_once(suspects, "words", words_of("text")).drop("text")
+    suspects = with_once(suspects, "words", words_of("text")).drop("text")
 
     k = _gram_words(window)
     seeds = _seeds(suspects, ["doc_id", "text_key"], window, "doc").join(_seeds(items, ["item_id"], window, "item"), "fingerprint")
@@ -121,6 +113,25 @@ def _covered(intervals: str) -> Column:
     return F.aggregate(F.sort_array(intervals), start, step, lambda state: state["covered"])
 
 
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``(doc_id, text_key, n_hit, item_ids)`` of the documents that repeat a passage of ``items``.
+
+    See :func:`benchmark_overlap`.  ``text_key`` is the hash of the text, which
+    tells apart rows that share an id.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("doc_id IS NOT NULL")
+    items = with_once(items.select("item_id", "text"), "words", words_of("text")).drop("text")
+    items = cut_lineage(items.withColumn("window", F.least(F.size("words"), F.lit(window))).where("window > 0"))
+    hits = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, first int, last int")
+    for row in items.select("window").distinct().collect():  # at most ``window`` rows
+        hits = hits.unionByName(_hits(docs, items.where(F.col("window") == row.window).drop("window"), row.window))
+    hits = cut_lineage(hits)
+    # The intervals of a document are bounded by its length, and its items by the benchmark.
+    spans = hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    named = hits.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    return spans.join(named, ["doc_id", "text_key"]).select("doc_id", "text_key", _covered("spans").alias("n_hit"), "item_ids")
+
+
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Which documents of ``docs(doc_id, text)`` repeat passages of ``items(item_id, text)``.
 
@@ -129,44 +140,21 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     ``n_hit`` (words inside a passage), ``n_items`` and ``item_ids`` (the items
     that have a passage in it, sorted as strings) and ``contaminated``
     (``n_hit > 0``).  Texts that are null or without words have no passages and
-    no hits.  Repeated rows of the same id and text give one row.  Items that
-    repeat a text are each counted.  Other columns are ignored.
+    no hits.  Repeated rows are kept, and so are rows that share an id.  A row
+    without an id has no hits.  Items that repeat a text are each counted.
+    Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    items = items.select("item_id", words_of("text").alias("words"), F.least(F.size(words_of("text")), F.lit(window)).alias("window"))
-    items = cut_lineage(items.where("window > 0"))
-    hits = None
-    for row in items.select("window").distinct().collect():  # at most ``window`` rows
-        some = _hits(docs, items.where(F.col("window") == row.window).drop("window"), row.window)
-        hits = some if hits is None else hits.unionByName(some)
-    counts = docs.select("doc_id", "text_key", F.size(words_of("text")).cast("long").alias("n_words"))
-    if hits is None:
-        return counts.distinct().select("doc_id", "n_words", *_no_hits())
-    # Intervals of one document are bounded by its length, and items by the benchmark.
-    spans = hits.select("doc_id", "text_key", "first", "last").distinct().groupBy("doc_id", "text_key")
-    spans = spans.agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    named = hits.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    found = cut_lineage(spans.join(named, ["doc_id", "text_key"]).select("doc_id", "text_key", _covered("spans").alias("n_hit"), "item_ids"))
-    clean = {name: column for name, column in zip(("n_hit", "n_items", "item_ids", "contaminated"), _no_hits(), strict=True)}
-    return (
-        counts.distinct()
-        .join(found, ["doc_id", "text_key"], "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("n_hit", clean["n_hit"]).alias("n_hit"),
-            F.coalesce(F.size("item_ids").cast("long"), clean["n_items"]).alias("n_items"),
-            F.coalesce("item_ids", clean["item_ids"]).alias("item_ids"),
-            F.coalesce(F.col("n_hit") > 0, clean["contaminated"]).alias("contaminated"),
-        )
+    counts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(words_of("text")).cast("long").alias("n_words"))
+    return counts.join(cut_lineage(find_passages(docs, items, window)), ["doc_id", "text_key"], "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.col("item_ids").isNotNull().alias("contaminated"),
     )
 
 
-def _no_hits() -> list[Column]:
-    zero = F.lit(0).cast("long")
-    return [zero.alias("n_hit"), zero.alias("n_items"), F.array().cast("array<string>").alias("item_ids"), F.lit(False).alias("contaminated")]
-
-
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents, the item ids as a digest."""
     overlap = benchmark_overlap(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

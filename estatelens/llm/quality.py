@@ -119,13 +119,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Qua
     return fit_quality([held[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], sample["label"].to_numpy() == 1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """All columns of ``docs`` but former results, with ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold``).
+def score_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = 0.3, score_name: str = "score", predicted_name: str = "predicted"
+) -> DataFrame:
+    """All columns of ``docs``, with ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold``).
+
+    Former columns of these two names are replaced; others can be chosen.
 
     Only ``text`` is read for the score.  A null or empty text has no features
     and gets the score that the model gives to none.  Every row is kept.
     """
-    docs = docs.drop("score", "predicted")
+    docs = docs.drop(score_name, predicted_name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = docs.columns
 
@@ -134,10 +138,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
             parts = [shared.value.scores(held, cuts) for held, cuts in features(batch["text"])]
             scores = np.concatenate(parts or [np.zeros(0)])
             predicted = pa.array((scores >= threshold).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(scores), predicted], [*names, "score", "predicted"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(scores), predicted], [*names, score_name, predicted_name])
 
     types = [f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema]
-    return docs.mapInArrow(score, ", ".join([*types, "score double", "predicted int"]))
+    return docs.mapInArrow(score, ", ".join([*types, f"`{score_name}` double", f"`{predicted_name}` int"]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
