@@ -24,6 +24,8 @@ from estatelens.llm.lineage import cut_lineage
 #: pair of similarity 0.85 agrees in fewer with a probability of 1 in 100,000.
 COORDINATES = 24
 AGREEMENTS = 12
+#: Smallest shingle hashes of a set that stand for it before the full comparison.
+SAMPLE = 256
 
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -91,8 +93,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Equal sets form one class, so copies never meet in pairs.  Classes are
     posted under the rarest coordinate values that could still reach the
     agreement threshold.  Within a posting list, each class is compared with
-    the list's first; only members that this leaves in different groups are
-    compared with each other.
+    the one that has most in common with others; only members that this leaves
+    in different groups are compared with each other.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     sketches = cut_lineage(
@@ -104,7 +106,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
     )
     postings = cut_lineage(_postings(classes))
-    leaders = postings.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
+    central = F.max(F.struct("shared", -F.col("id")))
+    leaders = postings.groupBy("key").agg((-central["col2"]).alias("a"), F.count("*").alias("members")).where("members > 1")
     stars = postings.join(leaders, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
     listed = postings.join(leaders, "key", "left_semi").select("id").distinct()
@@ -113,7 +116,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     near = cut_lineage(_similar(stars, sets, percent))
     groups = connected_components(near)
-    rest = _similar(_apart(postings, classes, groups, percent), sets, percent)
+    rest = _similar(_apart(postings, classes, sets, groups, percent), sets, percent)
     groups = connected_components(near.unionByName(rest))
 
     members = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
@@ -124,12 +127,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``(key, id)``: each class under its rarest coordinate values.
+    """``(key, id, shared)``: each class under its rarest coordinate values.
 
     Two classes that agree in AGREEMENTS coordinates share a value among the
     first COORDINATES - AGREEMENTS + 1 of either, in any order common to all.
     Rarest first keeps the lists short.  Values that occur once come first and
-    need no posting.
+    need no posting.  ``shared`` says how often the class's values occur in all,
+    which is highest for the text that copies were made from.
     """
     values = classes.select("id", F.posexplode("signature").alias("at", "value")).select(
         "id", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value").cast("long")).alias("key")
@@ -137,7 +141,9 @@ def _postings(classes: DataFrame) -> DataFrame:
     shared = values.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = values.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("held"))
     prefix = F.greatest(F.size("held") - (AGREEMENTS - 1), F.lit(0))
-    return ranked.select("id", F.explode(F.slice("held", F.lit(1), prefix)).alias("held")).select("id", "held.key")
+    shared = F.aggregate("held", F.lit(0).cast("long"), lambda total, value: total + value["holders"])
+    held = F.explode(F.slice("held", F.lit(1), prefix)).alias("held")
+    return ranked.select("id", shared.alias("shared"), held).select("held.key", "id", "shared")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,19 +156,30 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= union * percent).select("a", "b")
 
 
-def _apart(postings: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one posting list that lie in different groups and may be similar."""
+def _apart(postings: DataFrame, classes: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one posting list that lie in different groups and may be similar.
+
+    Their smallest shingle hashes decide: exactly for sets of up to SAMPLE
+    shingles, and for larger ones with room for five standard deviations.
+    """
     placed = postings.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rows = cut_lineage(placed.join(mixed, "key", "left_semi").join(classes.select("id", "n", "signature"), "id"))
+    smallest = F.transform(F.slice("shingles", 1, SAMPLE), lambda shingle: F.shiftright(shingle, 32).cast("int"))
+    rows = placed.join(mixed, "key", "left_semi").join(classes.select("id", "n", "signature"), "id")
+    rows = cut_lineage(rows.join(sets.select("id", smallest.alias("sample")), "id"))
     x, y = rows.alias("x"), rows.alias("y")
     agreeing = sum((F.get("x.signature", F.lit(k)) == F.get("y.signature", F.lit(k))).cast("int") for k in range(COORDINATES))
+    both, larger = F.col("x.n") + F.col("y.n"), F.greatest("x.n", "y.n")
+    least_common = both * percent / (100 + percent)
+    room = 5 * (SAMPLE * percent * (100 - percent)) ** 0.5 / 100
+    expected = F.when(larger <= SAMPLE, least_common - 0.001).otherwise(least_common * SAMPLE / larger - room)
     may = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+        & (F.least("x.n", "y.n") * 100 >= larger * percent)
         & (agreeing >= AGREEMENTS)
+        & (F.size(F.array_intersect("x.sample", "y.sample")) >= expected)
     )
     return x.join(y, may).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
