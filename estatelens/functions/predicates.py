@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Text that is an unsigned decimal number ("12", "12.5", ".5"); anchored at
+#: Text that is an unsigned decimal number ("12", "12.5", not ".5"); anchored at
 #: both ends with \z so a trailing newline does not pass.
-UNSIGNED_DECIMAL = r"^\d*\.?\d+\z"
+UNSIGNED_DECIMAL = r"^\d+(\.\d+)?\z"
 
 
 def valid_budget(c: "str | Column" = "max_budget") -> Column:

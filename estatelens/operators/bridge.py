@@ -42,7 +42,10 @@ def fill_key(docs: DataFrame, uuid_col: str, mapping: DataFrame) -> DataFrame:
     Adds ``oracle_id_origin``: ``'stored'``, ``'derived'`` or NULL when the
     key is still unknown.  Column order is kept, the origin comes last.
     """
-    joined = docs.join(mapping, uuid_col, "left")
+    # Only rows without a key are shuffled to the mapping.
+    missing = docs.filter(F.col("oracle_id").isNull()).join(mapping, uuid_col, "left")
+    stored = docs.filter(F.col("oracle_id").isNotNull()).withColumn("mapped_id", F.lit(None).cast("bigint"))
+    joined = stored.unionByName(missing)
     origin = (
         F.when(F.col("oracle_id").isNotNull(), F.lit("stored"))
         .when(F.col("mapped_id").isNotNull(), F.lit("derived"))
@@ -71,7 +74,7 @@ def load_ordinals(df: DataFrame, name: str = "ordinal") -> DataFrame:
     positioned = df.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")
     )
-    joined = positioned.join(F.broadcast(offsets), "_file")
+    joined = positioned.join(offsets, "_file")
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_index") + 1).alias(name),

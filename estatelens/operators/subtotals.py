@@ -42,7 +42,7 @@ def cube_sets(keys: Sequence[str]) -> list[tuple[str, ...]]:
 def _with_placeholder(df: DataFrame) -> DataFrame:
     marked = df.withColumn(ROW_MARK, F.lit(1))
     spark = df.sparkSession
-    placeholder = spark.range(1).select(
+    placeholder = spark.range(0, 1, 1, 1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in marked.schema.fields]
     )
     return marked.unionByName(placeholder)

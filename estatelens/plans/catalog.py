@@ -163,8 +163,51 @@ SOURCE_VIEWS = {
     "site_activity_logs_view_mongodb": src.site_activity_logs_view_mongodb,
 }
 
-#: Names under which three subtotal reports were also known.
+#: Reports of the federation layer, where each is also known with ``_view`` after its name.
+FEDERATION_VIEWS = [
+    "request_budget_summary",
+    "customer_request_summary",
+    "latest_requests_by_customer",
+    "property_price_changes",
+    "property_price_evolution",
+    "property_review_analysis",
+    "site_activity_monitoring",
+    "olap_request_summary",
+    "olap_review_summary",
+    "olap_review_summary_rollup",
+    "olap_monthly_city_reviews",
+    "olap_property_type_city_cube",
+    "olap_user_activity_summary",
+    "olap_feedback_by_city",
+]
+
+#: Reports of the customer store, where each is also known with ``v_`` before its name.
+CUSTOMER_VIEWS = [
+    "request_feedback_summary",
+    "city_stats",
+    "negative_feedback_clients",
+    "property_summary",
+    "recent_customers",
+    "closed_requests_no_feedback",
+    "top_cities_by_requests",
+    "high_budget_positive_feedback",
+    "recent_feedback",
+    "surface_by_type",
+]
+
+#: Further names under which existing statements know the reports.
 ALIASES = {
+    **{f"{name}_view": name for name in FEDERATION_VIEWS},
+    **{f"v_{name}": name for name in CUSTOMER_VIEWS},
+    "view_consolidare_customers_requests": "consolidated_customers_requests",
+    "view_consolidare_requests_feedback": "consolidated_requests_feedback",
+    "view_consolidare_requests_cities": "consolidated_requests_cities",
+    "view_fact_requests_feedback": "fact_requests_feedback",
+    "view_fact_budget_requests": "fact_budget_requests",
+    "view_dim_city": "dim_city_requests",
+    "view_dim_property_type": "dim_property_type_requests",
+    "view_analitic_olap_budget_per_city": "budget_per_preferred_city",
+    "view_analitic_olap_rating_per_property_type": "rating_per_property_type",
     "view_rollup_city_property_type": "city_type_rollup",
     "view_status_rating_per_city": "city_status_feedback_cube",
     "view_cube_city_rating": "city_rating_cube",
@@ -197,3 +240,10 @@ def publish_report_catalog(spark: SparkSession, source) -> DataFrame:
         spark.table(target).createOrReplaceTempView(alias)
         rows.append((alias, "alias", len(spark.table(target).columns)))
     return spark.createDataFrame(rows, "view_name string, kind string, columns int")
+
+
+def drop_report_catalog(spark: SparkSession) -> int:
+    """Drop the views of :func:`publish_report_catalog`; returns how many there were."""
+    reports = [name for group in REPORT_GROUPS.values() for name in group]
+    names = {*TABLE_SCHEMAS, *SOURCE_VIEWS, *reports, *ALIASES}
+    return sum(spark.catalog.dropTempView(name) for name in sorted(names))

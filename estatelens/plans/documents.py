@@ -198,7 +198,8 @@ def markets_by_growth(spark: SparkSession, source, k: int = 6) -> DataFrame:
 
     Snapshots are first averaged per (city, timestamp); the earliest and the
     latest of each city are then picked with ``min_by``/``max_by``, both
-    partial aggregates, so a city with many snapshots is never gathered.
+    partial aggregates, so a city with many snapshots is never gathered.  A
+    city with a single timestamp has not grown.
     """
     t = as_tables(spark, source)
     snaps = t.market_insights.filter(
@@ -209,8 +210,10 @@ def markets_by_growth(spark: SparkSession, source, k: int = 6) -> DataFrame:
     ends = snaps.groupBy("city").agg(
         F.min_by("mean_price", "timestamp").alias("first"),
         F.max_by("mean_price", "timestamp").alias("last"),
+        F.count(F.lit(1)).alias("snapshots"),
     )
-    growth = ends.select("city", (F.try_divide(F.col("last"), F.col("first")) - 1).alias("growth"))
+    change = F.try_divide(F.col("last"), F.col("first")) - 1
+    growth = ends.select("city", F.when(F.col("snapshots") == 1, 0.0).otherwise(change).alias("growth"))
     return top_k(growth, [F.col("growth").desc_nulls_last(), F.col("city").asc()], k)
 
 
@@ -220,9 +223,10 @@ WITH s AS (
   FROM market_insights
   WHERE city IS NOT NULL AND timestamp IS NOT NULL AND average_price IS NOT NULL
   GROUP BY city, timestamp),
-e AS (SELECT city, arg_min(mean_price, timestamp) AS first, arg_max(mean_price, timestamp) AS last
+e AS (SELECT city, arg_min(mean_price, timestamp) AS first, arg_max(mean_price, timestamp) AS last,
+             count(*) AS snapshots
       FROM s GROUP BY city)
-SELECT city, last / NULLIF(first, 0) - 1 AS growth FROM e
+SELECT city, CASE WHEN snapshots = 1 THEN 0 ELSE last / NULLIF(first, 0) - 1 END AS growth FROM e
 ORDER BY growth DESC NULLS LAST, city LIMIT 6
 """
 
@@ -233,7 +237,8 @@ def avg_rating_per_property(spark: SparkSession, source) -> DataFrame:
     """Unrounded mean rating per property UUID, highest first."""
     t = as_tables(spark, source)
     means = t.property_reviews.groupBy("property_id").agg(plain_mean("rating").alias("avg_rating"))
-    return means.orderBy(F.col("avg_rating").desc_nulls_last())
+    # Equal means are common; the id spreads them over the sort's tasks.
+    return means.orderBy(F.col("avg_rating").desc_nulls_last(), "property_id")
 
 
 AVG_RATING_PER_PROPERTY_SQL = f"""
@@ -284,9 +289,9 @@ def _load_order(df: DataFrame) -> list:
     """Columns giving the order in which rows were stored (file, then row)."""
     try:
         df.select("_metadata.file_path", "_metadata.row_index").schema
-        return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    except AnalysisException:
-        return [F.monotonically_increasing_id()]
+    except AnalysisException as error:
+        raise ValueError("rows that are not read from files have no load order") from error
+    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
 def bad_reviews(spark: SparkSession, source, max_rating: int = 2, k: int = 5) -> DataFrame:
@@ -361,7 +366,7 @@ def recent_logins(spark: SparkSession, source, action: str = "login") -> DataFra
     """Every event whose action is exactly ``action``, newest first."""
     t = as_tables(spark, source)
     logins = t.site_activity_logs.filter(F.col("action") == action)
-    return logins.orderBy(F.col("timestamp").desc_nulls_last())
+    return logins.orderBy(F.col("timestamp").desc_nulls_last(), *tie_break(logins))
 
 
 RECENT_LOGINS_SQL = """

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from estatelens.functions.measures import rounded_mean
 from estatelens.functions.predicates import month_label, valid_budget
 from estatelens.operators.dedupe import requests
-from estatelens.operators.joins import broadcast_bounded
 from estatelens.plans.sqltext import REQUESTS, rmean
 from estatelens.plans.star_schema import dim_properties_extended
 from estatelens.sources.tables import as_tables
@@ -86,7 +85,7 @@ def review_sentiment_by_city(spark: SparkSession, source, positive_from: int = 4
     and the rounded mean asking price of all the city's listings.
 
     Cities sharing a name merge.  Reviews are summed per listing first, then
-    joined to the listing's city and the broadcast city names.
+    joined to the listing's city and the city names.
     """
     t = as_tables(spark, source)
     per_listing = t.property_reviews.groupBy(F.col("oracle_id").alias("id")).agg(
@@ -94,7 +93,7 @@ def review_sentiment_by_city(spark: SparkSession, source, positive_from: int = 4
         F.count("rating").alias("rated"),
         F.count(F.when(F.col("rating") >= positive_from, 1)).alias("positive"),
     )
-    cities = broadcast_bounded(t.cities.select(F.col("id").alias("city_id"), "city_name"))
+    cities = t.cities.select(F.col("id").alias("city_id"), "city_name")
     listings = t.real_estate.select("id", "city_id", "price").join(cities, "city_id")
     sentiment = listings.join(per_listing, "id").groupBy("city_name").agg(
         F.sum("n").alias("reviews"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from estatelens.functions.measures import count_rows, rounded_mean, rounded_ratio, row_ratio, total_count
 from estatelens.functions.predicates import month_label
 from estatelens.operators.dedupe import requests_with_feedback
-from estatelens.operators.joins import broadcast_bounded
 from estatelens.operators.subtotals import cube, rollup
 from estatelens.plans.federation import valid_budget_per_customer
 from estatelens.plans.sqltext import FEEDBACK, REQUESTS, gid, rmean
@@ -130,11 +129,11 @@ def olap_monthly_city_reviews(spark: SparkSession, source) -> DataFrame:
     """ROLLUP(city name, review month) of ratings, ordered by both keys.
 
     Cities sharing a name merge.  Reviews are summed per listing and month,
-    joined to the listing's city id, then to the broadcast city names.
+    joined to the listing's city id, then to the city names.
     """
     t = as_tables(spark, source)
     per_month = _reviews_per_listing(t, month_label("review_date").alias("review_month"))
-    cities = broadcast_bounded(t.cities.select(F.col("id").alias("city_id"), "city_name"))
+    cities = t.cities.select(F.col("id").alias("city_id"), "city_name")
     joined = _listings(t).join(per_month, "property_id").join(cities, "city_id")
     rolled = rollup(
         joined,

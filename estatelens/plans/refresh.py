@@ -50,13 +50,13 @@ def refresh_star_schema(spark: SparkSession, source, out_dir: str | None = None)
     No staging: the two tables that read requests and feedback drop their
     repeats after the ``request_id`` join, where it costs no shuffle.
     """
-    out_dir = out_dir or run_folder(spark, "star_schema")
+    out_dir = out_dir or run_folder(spark, "star_schema", source)
     return write_reports(spark, source, STAR_SCHEMA, out_dir, stage=False)
 
 
 def refresh_olap_reports(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Rebuild every OLAP summary (rollups, cubes, grouping sets)."""
-    out_dir = out_dir or run_folder(spark, "olap_reports")
+    out_dir = out_dir or run_folder(spark, "olap_reports", source)
     return write_reports(spark, source, OLAP_REPORTS, out_dir)
 
 

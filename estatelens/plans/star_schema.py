@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.dedupe import requests_with_feedback
-from estatelens.operators.joins import broadcast_bounded
 from estatelens.plans.federation import _listing_changes
 from estatelens.plans.sqltext import FEEDBACK, REQUESTS
 from estatelens.sources.tables import as_tables
@@ -47,14 +46,12 @@ FROM {REQUESTS} r LEFT JOIN {FEEDBACK} f ON r.request_id = f.request_id
 def dim_properties_extended(spark: SparkSession, source) -> DataFrame:
     """Listings with city, state and type names (unknown city or type drop out).
 
-    Both dimensions are small and bounded by the data model, so they are
-    broadcast after a size check and the listings are never shuffled.
+    Both dimensions are small, so Spark broadcasts them by their file size and
+    the listings are never shuffled.
     """
     t = as_tables(spark, source)
-    cities = broadcast_bounded(t.cities.select(F.col("id").alias("city_id"), "city_name", "state"))
-    types = broadcast_bounded(
-        t.property_types.select(F.col("id").alias("property_type_id"), "type_name")
-    )
+    cities = t.cities.select(F.col("id").alias("city_id"), "city_name", "state")
+    types = t.property_types.select(F.col("id").alias("property_type_id"), "type_name")
     joined = t.real_estate.join(cities, "city_id").join(types, "property_type_id")
     return joined.select(
         F.col("id").alias("property_id"), "price", "beds", "baths", "house_size", "listed_date",

@@ -78,9 +78,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared folder."""
+def run_folder(spark: SparkSession, job: str, source: object = None) -> str:
+    """The folder of ``job`` below the shared folder.
+
+    If ``source`` is a path, every run over it gets the same folder, so a rerun
+    replaces or resumes the last one.  Otherwise each run gets a fresh folder.
+    """
+    import hashlib
     import os
     import uuid
 
-    return os.path.join(shared_folder(spark), "estatelens", f"{job}-{uuid.uuid4().hex[:12]}")
+    run = hashlib.sha256(source.encode()).hexdigest() if isinstance(source, str) else uuid.uuid4().hex
+    return os.path.join(shared_folder(spark), "estatelens", f"{job}-{run[:12]}")

@@ -42,14 +42,27 @@ def empty_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a headed CSV export of table ``name`` with its fixed schema.
+def read_csv(spark: SparkSession, name: str, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV export of table ``name`` with its fixed column types.
+
+    Columns are found by their name in the header, in any order; all files at
+    ``path`` must have the same header.  A missing or unknown name fails.
+    With ``multi_line=False`` large files split across tasks, but fields must
+    not hold line breaks.
 
     Empty fields, quoted or not, come back as NULL; a value that does not
     parse as its column type becomes NULL (permissive mode).
     """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
-    return empty_to_null(df)
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+    schema = TABLE_SCHEMAS[name]
+    header = spark.read.options(**options).csv(path).columns
+    if not header:  # files without a single line
+        return spark.createDataFrame([], schema)
+    if set(header) != set(schema.names):
+        raise ValueError(f"{name}: the header has {sorted(header)}, the table {sorted(schema.names)}")
+    named = T.StructType([schema[column] for column in header])
+    df = spark.read.schema(named).options(**options, enforceSchema="false").csv(path)
+    return empty_to_null(df.select(*schema.names))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -104,9 +117,11 @@ def as_documents(df: DataFrame, key: str | None = None) -> DataFrame:
     """Shape rows as documents: the group key as ``_id``, or ``mongo_id`` as ``_id.$oid``.
 
     With ``key`` that column becomes ``_id``; otherwise a ``mongo_id``
-    column becomes the nested ObjectId.  Dates and timestamps are written as
-    ISO text by the JSON writer; NULL fields are left out of the document.
+    column becomes the nested ObjectId.  Columns get back the field names that
+    documents have, so :func:`read_documents` reads them unchanged.
     """
+    for renames in DOCUMENT_RENAMES.values():
+        df = df.withColumnsRenamed(renames)
     if key is not None:
         rest = [F.col(c) for c in df.columns if c != key]
         return df.select(F.col(key).alias("_id"), *rest)
@@ -118,8 +133,13 @@ def as_documents(df: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def write_documents(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Write rows as JSON Lines documents (see :func:`as_documents`)."""
-    as_documents(df, key).write.mode("overwrite").json(path)
+    """Write rows as JSON Lines documents (see :func:`as_documents`).
+
+    Dates and timestamps become ISO text.  NULL fields are left out, but for
+    grouped results, whose ``_id`` is null for the NULL group.
+    """
+    writer = as_documents(df, key).write.mode("overwrite")
+    writer.json(path, ignoreNullFields=key is None)
 
 
 def json_rows(

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from estatelens.sources.schemas import TABLE_SCHEMAS
 
 
+#: Keys that one query reads.
+KEYS_PER_RANGE = 1_000_000
+
+
 def key_bounds(
     spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str]
 ) -> tuple[int | None, int | None]:
@@ -32,16 +36,19 @@ def read_jdbc(
     table: str,
     properties: Mapping[str, str] | None = None,
     column: str = "id",
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """Read ``table`` in parallel key ranges and cast it to its fixed schema.
 
     ``properties`` carries the driver class and credentials; they come from
-    the caller, never from code.
+    the caller, never from code.  Without ``num_partitions``, a range holds
+    KEYS_PER_RANGE keys, so the number of ranges follows the table's size.
     """
     props = {"fetchsize": str(fetch_size), **(properties or {})}
     lo, hi = key_bounds(spark, url, table, column, props)
+    if num_partitions is None and lo is not None:
+        num_partitions = max(8, -(-(int(hi) - int(lo) + 1) // KEYS_PER_RANGE))
     if lo is None or hi is None or num_partitions <= 1:
         df = spark.read.jdbc(url, table, properties=props)
     else:

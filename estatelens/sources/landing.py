@@ -44,7 +44,7 @@ def land_customer_store(
     repeated rows are written once; rows breaking constraints are kept.
     """
     paths = _paths(exports, CUSTOMER_STORE)
-    out_dir = out_dir or run_folder(spark, "customer_store")
+    out_dir = out_dir or run_folder(spark, "customer_store", exports)
     frames = {name: read_csv(spark, name, paths[name]).distinct() for name in CUSTOMER_STORE}
     return _write_all(spark, frames, out_dir)
 
@@ -57,7 +57,7 @@ def land_document_collections(
 ) -> DataFrame:
     """Land the four document collections as typed tables; every document kept."""
     paths = _paths(collections, DOCUMENT_COLLECTIONS)
-    out_dir = out_dir or run_folder(spark, "document_collections")
+    out_dir = out_dir or run_folder(spark, "document_collections", collections)
     frames = {
         name: read_documents(spark, name, paths[name], multi_line=multi_line)
         for name in DOCUMENT_COLLECTIONS
@@ -70,15 +70,15 @@ def land_listing_store(
     source: str,
     out_dir: str | None = None,
     properties: Mapping[str, str] | None = None,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Land cities, owners, property types and listings as typed tables.
 
-    ``source`` is a JDBC URL, read in ``num_partitions`` parallel ranges of
-    ``id`` per table, or a folder of Parquet dumps of the four tables.
+    ``source`` is a JDBC URL, read in parallel ranges of ``id`` per table
+    (``num_partitions`` of them, or as many as its size asks for), or a folder of Parquet dumps of the four tables.
     Every row is copied as it is, NULLs and dangling references included.
     """
-    out_dir = out_dir or run_folder(spark, "listing_store")
+    out_dir = out_dir or run_folder(spark, "listing_store", source)
     if source.startswith("jdbc:"):
         frames = {
             name: read_jdbc(spark, source, name, properties, "id", num_partitions)

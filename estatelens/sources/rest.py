@@ -16,6 +16,7 @@ Credentials for basic authentication are passed as options by the caller.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import time
 import urllib.error
@@ -30,9 +31,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from estatelens.session import run_folder
 from estatelens.sources.files import raw_document_schema, typed_documents
+from estatelens.sources.schemas import TABLE_SCHEMAS
 
 PAGE_SCHEMA = "collection string, page int, body string"
 
+#: Folder beside a collection's pages that lists the landed ones; readers skip it.
+LANDED = "_landed"
+
 
 def format_pages(pages: Iterable[int]) -> str:
     """Page numbers as compact ranges: ``1-40,42,50-99``."""
@@ -95,6 +100,17 @@ def fetch_page(
     raise RuntimeError("unreachable")
 
 
+def complete_page(body: str, url: str) -> str:
+    """``body`` if it is a whole JSON array; an error text or a cut-off page fails."""
+    try:
+        whole = isinstance(json.loads(body), list)
+    except ValueError:
+        whole = False
+    if not whole:
+        raise ValueError(f"{url} did not return a complete JSON array")
+    return body
+
+
 class RestPagesReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self.url = options["url"]
@@ -111,7 +127,7 @@ class RestPagesReader(DataSourceReader):
     def read(self, partition: PageRange) -> Iterable[tuple]:
         for page in partition.pages:
             url = self.url.format(collection=self.collection, page=page)
-            yield (self.collection, page, fetch_page(url, self.user, self.password))
+            yield (self.collection, page, complete_page(fetch_page(url, self.user, self.password), url))
 
 
 class RestPagesSource(DataSource):
@@ -168,17 +184,12 @@ def shred_pages(pages: DataFrame, name: str) -> DataFrame:
 
 
 def landed_pages(spark: SparkSession, path: str) -> set[int]:
-    """Page numbers already landed below ``path``, from the file listing alone."""
+    """Page numbers already landed below ``path``, empty pages included."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        ranges = spark.read.schema("pages string").json(os.path.join(path, LANDED)).distinct().collect()
     except AnalysisException:
         return set()
-    done = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("page="):
-                done.add(int(part[len("page="):]))
-    return done
+    return {page for row in ranges for page in parse_pages(row.pages)}
 
 
 def land_rest_collections(
@@ -189,13 +200,15 @@ def land_rest_collections(
     user: str | None = None,
     password: str | None = None,
     pages_per_task: int = 4,
+    pages_per_commit: int = 1024,
 ) -> DataFrame:
     """Fetch collections page by page and land each page once.
 
     ``pages`` gives the number of pages of each collection (numbered from 1);
     ``url`` is a template with ``{collection}`` and ``{page}``.  Pages already
     present below ``out_dir/<collection>`` are skipped, so rerunning after a
-    stop fetches only what is missing.  Returns (table_name, pages_fetched,
+    stop fetches only what is missing.  ``pages_per_commit`` pages are landed at
+    a time; if one of them fails, the earlier ones stay landed.  Returns (table_name, pages_fetched,
     rows_written), the last counted over the whole landed table.
     """
     out_dir = out_dir or run_folder(spark, "rest_collections")
@@ -204,8 +217,9 @@ def land_rest_collections(
         target = os.path.join(out_dir, collection)
         done = landed_pages(spark, target)
         todo = [p for p in range(1, n_pages + 1) if p not in done]
-        if todo:
-            bodies = read_rest_pages(spark, url, collection, todo, user, password, pages_per_task)
+        for first in range(0, len(todo), pages_per_commit):
+            some = todo[first : first + pages_per_commit]
+            bodies = read_rest_pages(spark, url, collection, some, user, password, pages_per_task)
             docs = shred_pages(bodies, collection)
             (
                 docs.write.mode("overwrite")
@@ -213,7 +227,11 @@ def land_rest_collections(
                 .partitionBy("page")
                 .parquet(target)
             )
-        summary.append((collection, len(todo), spark.read.parquet(target).count()))
+            landed = spark.createDataFrame([(format_pages(some),)], "pages string")
+            landed.write.mode("append").json(os.path.join(target, LANDED))
+        schema = T.StructType([*TABLE_SCHEMAS[collection].fields, T.StructField("page", T.IntegerType())])
+        rows = spark.read.schema(schema).parquet(target).count() if n_pages else 0
+        summary.append((collection, len(todo), rows))
     return spark.createDataFrame(
         summary, "table_name string, pages_fetched int, rows_written bigint"
     )

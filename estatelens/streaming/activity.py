@@ -36,9 +36,8 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-#: Partitions of the aggregation state.  The state holds one row per day or
-#: per (action, city), so a few partitions suffice whatever the event
-#: volume; the number is fixed in the checkpoint when a query first starts.
+#: Partitions of the aggregation state.  The state holds one row per day, and
+#: events are counted before they are shuffled to it, so a few partitions suffice; the number is fixed in the checkpoint when a query first starts.
 STATE_PARTITIONS = 16
 
 
@@ -103,21 +102,26 @@ def start_user_activity_summary(
 ) -> StreamingQuery:
     """Start the ROLLUP(action, customer city) of events; result at ``out_path``.
 
-    Events are joined to the (static) customers as they arrive and counted
-    per (action, city) in the streaming state; each micro-batch rolls the
-    complete counts up, which is cheap since there are only as many of them
-    as actions times cities.  The join sees one micro-batch at a time, so
-    ``max_files_per_trigger`` also bounds what a hot customer can put into
-    one join task.
+    Each micro-batch is counted per customer and action before it meets the
+    customers, so a hot customer is one row per action in the join.  The counts
+    per action and city are stored under the batch's number beside the
+    checkpoint: a batch that is replayed after a failure replaces its own
+    counts.  The rollup then adds up the stored counts.
     """
     cities = customers.select(F.col("id").alias("oracle_id"), "city")
-    events = log_stream(spark, logs_path, max_files_per_trigger).join(cities, "oracle_id")
-    counts = events.groupBy("action", "city").agg(F.count(F.lit(1)).alias("n"))
+    events = log_stream(spark, logs_path, max_files_per_trigger).select("oracle_id", "action")
+    stored = os.path.join(checkpoint, "counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        summary_of(batch).write.mode("overwrite").parquet(out_path)
+        per_customer = batch.groupBy("oracle_id", "action").agg(F.count(F.lit(1)).alias("n"))
+        counts = per_customer.join(cities, "oracle_id").groupBy("action", "city").agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(os.path.join(stored, f"batch={batch_id}"))
+        every = batch.sparkSession.read.schema("action string, city string, n bigint, batch bigint").parquet(stored)
+        summary_of(every).write.mode("overwrite").parquet(out_path)
 
-    return _start(counts, publish, checkpoint, processing_time)
+    writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def summary_of(counts: DataFrame) -> DataFrame:
@@ -130,8 +134,8 @@ def logs_in(source: str) -> str:
     return table_path(source, "site_activity_logs") + "*"
 
 
-def _folders(spark: SparkSession, job: str, out_path: str | None, checkpoint: str | None):
-    base = run_folder(spark, job) if out_path is None or checkpoint is None else None
+def _folders(spark: SparkSession, job: str, source: str, out_path: str | None, checkpoint: str | None):
+    base = run_folder(spark, job, source) if out_path is None or checkpoint is None else None
     out_path = out_path or os.path.join(base, "result")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     return out_path, checkpoint
@@ -145,7 +149,7 @@ def stream_activity_by_day(
     Reads ``source/site_activity_logs.parquet`` as a stream; rerunning with
     the same ``checkpoint`` only processes files that arrived since.
     """
-    out_path, checkpoint = _folders(spark, "stream_activity_by_day", out_path, checkpoint)
+    out_path, checkpoint = _folders(spark, "stream_activity_by_day", source, out_path, checkpoint)
     query = start_activity_by_day(
         spark, logs_in(source), out_path, checkpoint
     )
@@ -160,7 +164,7 @@ def stream_user_activity_summary(
     spark: SparkSession, source: str, out_path: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Run the activity rollup over the logs of folder ``source`` until caught up."""
-    out_path, checkpoint = _folders(spark, "stream_user_activity_summary", out_path, checkpoint)
+    out_path, checkpoint = _folders(spark, "stream_user_activity_summary", source, out_path, checkpoint)
     customers = Tables(spark, source).customers
     query = start_user_activity_summary(
         spark, logs_in(source), customers, out_path, checkpoint
