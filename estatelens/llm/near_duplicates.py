@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import byte_text as bt
@@ -127,23 +127,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``(key, id, shared)``: each class under its rarest coordinate values.
+    """``(key, id, shared, posted)``: each class under its rarest coordinate values.
 
     Two classes that agree in AGREEMENTS coordinates share a value among the
     first COORDINATES - AGREEMENTS + 1 of either, in any order common to all.
     Rarest first keeps the lists short.  Values that occur once come first and
     need no posting.  ``shared`` says how often the class's values occur in all,
-    which is highest for the text that copies were made from.
+    which is highest for the text that copies were made from, and ``posted`` has
+    all keys that the class is posted under.
     """
     values = classes.select("id", F.posexplode("signature").alias("at", "value")).select(
-        "id", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value").cast("long")).alias("key")
+        "id", _key(F.col("at"), F.col("value")).alias("key")
     )
     shared = values.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = values.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("held"))
     prefix = F.greatest(F.size("held") - (AGREEMENTS - 1), F.lit(0))
     shared = F.aggregate("held", F.lit(0).cast("long"), lambda total, value: total + value["holders"])
-    held = F.explode(F.slice("held", F.lit(1), prefix)).alias("held")
-    return ranked.select("id", shared.alias("shared"), held).select("held.key", "id", "shared")
+    ranked = ranked.select("id", shared.alias("shared"), F.slice("held", F.lit(1), prefix).alias("held"))
+    return ranked.select("id", "shared", F.col("held.key").alias("posted"), F.explode("held.key").alias("key"))
+
+
+def _key(at: Column, value: Column) -> Column:
+    return F.shiftleft(at.cast("long"), 32) + value.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,13 +167,13 @@ def _apart(postings: DataFrame, classes: DataFrame, sets: DataFrame, groups: Dat
     Their smallest shingle hashes decide: exactly for sets of up to SAMPLE
     shingles, and for larger ones with room for five standard deviations.
     """
-    placed = postings.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    placed = postings.join(groups, "id", "left").select("key", "id", "posted", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    keys = F.transform("signature", lambda value, at: _key(at, value))
     smallest = F.transform(F.slice("shingles", 1, SAMPLE), lambda shingle: F.shiftright(shingle, 32).cast("int"))
-    rows = placed.join(mixed, "key", "left_semi").join(classes.select("id", "n", "signature"), "id")
+    rows = placed.join(mixed, "key", "left_semi").join(classes.select("id", "n", keys.alias("keys")), "id")
     rows = cut_lineage(rows.join(sets.select("id", smallest.alias("sample")), "id"))
     x, y = rows.alias("x"), rows.alias("y")
-    agreeing = sum((F.get("x.signature", F.lit(k)) == F.get("y.signature", F.lit(k))).cast("int") for k in range(COORDINATES))
     both, larger = F.col("x.n") + F.col("y.n"), F.greatest("x.n", "y.n")
     least_common = both * percent / (100 + percent)
     room = 5 * (SAMPLE * percent * (100 - percent)) ** 0.5 / 100
@@ -178,10 +183,12 @@ def _apart(postings: DataFrame, classes: DataFrame, sets: DataFrame, groups: Dat
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.least("x.n", "y.n") * 100 >= larger * percent)
-        & (agreeing >= AGREEMENTS)
+        # A pair that meets in several lists is looked at in the first one.
+        & (F.array_min(F.array_intersect("x.posted", "y.posted")) == F.col("x.key"))
+        & (F.size(F.array_intersect("x.keys", "y.keys")) >= AGREEMENTS)
         & (F.size(F.array_intersect("x.sample", "y.sample")) >= expected)
     )
-    return x.join(y, may).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return x.join(y, may).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
