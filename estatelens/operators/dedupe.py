@@ -57,6 +57,21 @@ def stage_distinct(t: Tables, folder: str) -> Tables:
     return t.with_tables(distinct=set(staged), **staged)
 
 
+def stage_answers(t: Tables, folder: str) -> Tables:
+    """Write the left join of distinct requests and feedback below ``folder``, once.
+
+    :func:`requests_with_feedback` then reads it wherever its columns
+    suffice.  Comments are left out: few reports read them, and they would
+    be most of the table.
+    """
+    path = os.path.join(folder, "requests_with_feedback")
+    answers = t.request_feedback.select(
+        "request_id", F.col("id").alias("feedback_id"), "feedback_date", "rating", F.lit(True).alias("answered")
+    )
+    t.property_requests.join(answers, "request_id", "left").write.mode("overwrite").parquet(path)
+    return t.with_answers(t.spark.read.parquet(path))
+
+
 def requests_with_feedback(
     t: Tables,
     request_cols: tuple[str, ...] | list[str],
@@ -72,7 +87,11 @@ def requests_with_feedback(
     this costs no skew.  Columns: request_id, ``request_cols``,
     ``feedback_id``, ``feedback_cols``.
     """
-    reqs = t.property_requests.select("request_id", *[c for c in request_cols if c != "request_id"])
+    own = [c for c in request_cols if c != "request_id"]
+    wanted = ["request_id", *own, "feedback_id", *[c for c in feedback_cols if c != "request_id"]]
+    if t.answers is not None and set(wanted) <= set(t.answers.columns):
+        return (t.answers if how == "left" else t.answers.where("answered")).select(*wanted)
+    reqs =t.property_requests.select("request_id", *[c for c in request_cols if c != "request_id"])
     fb = t.request_feedback.select(
         "request_id", F.col("id").alias("feedback_id"), *[c for c in feedback_cols if c != "request_id"]
     )

@@ -7,15 +7,13 @@ aggregation becomes a folder of JSON Lines files below ``out_dir``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.plans import documents
 from estatelens.plans.catalog import DOCUMENT_AGGREGATIONS
 from estatelens.session import run_folder
 from estatelens.sources.files import as_documents
-from estatelens.sources.sinks import write_counted
+from estatelens.sources.sinks import write_each
 from estatelens.sources.tables import as_tables
 
 #: Group key of each grouped aggregation; it is written as the document _id.
@@ -41,11 +39,8 @@ def export_document_aggregations(spark: SparkSession, source, out_dir: str | Non
     """
     t = as_tables(spark, source)
     out_dir = out_dir or run_folder(spark, "document_exports")
-    rows = []
-    for name, fn in DOCUMENT_AGGREGATIONS.items():
-        path = os.path.join(out_dir, name)
-        docs = as_documents(fn(spark, t), key=GROUP_KEYS.get(name))
-        rows.append((name, write_counted(docs, path, fmt="json")))
+    found = {name: as_documents(fn(spark, t), key=GROUP_KEYS.get(name)) for name, fn in DOCUMENT_AGGREGATIONS.items()}
+    rows = write_each(spark, found, out_dir, fmt="json")
     return spark.createDataFrame(rows, "aggregation string, documents_written bigint")
 
 

@@ -13,11 +13,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators.dedupe import stage_distinct
+from estatelens.operators.dedupe import stage_answers, stage_distinct
 from estatelens.plans import customer_queries, olap, star_schema
 from estatelens.plans.catalog import OLAP_REPORTS, STAR_SCHEMA
 from estatelens.session import run_folder
-from estatelens.sources.sinks import write_counted
+from estatelens.sources.sinks import write_each
 from estatelens.sources.tables import as_tables
 
 
@@ -31,16 +31,16 @@ def write_reports(
     """Write each report to ``out_dir/<name>``; return (table_name, rows_written).
 
     With ``stage`` the requests and feedback are deduplicated once into
-    ``out_dir/_staged`` and every report reads the staged copies, unless
-    the source already marks them distinct (landed tables).
+    ``out_dir/_staged``, unless the source already marks them distinct (landed
+    tables), and joined there once.  Every report reads the staged tables.
     """
     t = as_tables(spark, source)
-    if stage and not {"property_requests", "request_feedback"} <= t.distinct:
-        t = stage_distinct(t, os.path.join(out_dir, "_staged"))
-    rows = [
-        (name, write_counted(fn(spark, t), os.path.join(out_dir, name)))
-        for name, fn in reports.items()
-    ]
+    if stage:
+        staged = os.path.join(out_dir, "_staged")
+        if not {"property_requests", "request_feedback"} <= t.distinct:
+            t = stage_distinct(t, staged)
+        t = stage_answers(t, staged)
+    rows = write_each(spark, {name: fn(spark, t) for name, fn in reports.items()}, out_dir)
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

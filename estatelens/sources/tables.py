@@ -49,6 +49,8 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._scans: dict[str, DataFrame] = {}
         self.distinct = frozenset(distinct)
+        #: Requests already joined with their feedback, if a job has staged them.
+        self.answers: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
@@ -76,6 +78,12 @@ class Tables:
         kept = (self.distinct - set(frames)) | set(distinct)
         return Tables(self.spark, self.folder, {**self._frames, **frames}, kept)
 
+    def with_answers(self, answers: DataFrame) -> "Tables":
+        """A copy that holds the staged join of requests and feedback."""
+        copy = self.with_tables(self.distinct)
+        copy.answers = answers
+        return copy
+
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept a folder path or a ready :class:`Tables`."""

@@ -5,8 +5,9 @@ checkpoint folder, so a restarted query resumes from the last committed
 micro-batch: no event is lost or counted twice.  The state is small by
 construction (one row per calendar day, or per action and customer city)
 and no watermark is set, so late events are always counted.  Each
-micro-batch publishes the complete current result with ``foreachBatch`` and
-overwrite mode, which makes the replay of a batch after a failure harmless.
+micro-batch publishes the complete current result under its own number, so
+the replay of a batch after a failure replaces that batch alone, and readers
+(:func:`latest_result`) never meet a missing or half-written result.
 """
 
 from __future__ import annotations
@@ -36,8 +37,24 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def _publish(result: DataFrame, out_path: str, batch_id: int) -> None:
+    """Write a batch's result as one file, which appears whole.  A result is small."""
+    result.repartition(1).write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+
+
+def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest result that a stream has published at ``out_path``.
+
+    Results of earlier batches stay beside it and may be deleted at any time.
+    """
+    every = spark.read.parquet(out_path)
+    newest = every.agg(F.max("batch")).first()[0]
+    return every.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 #: Partitions of the aggregation state.  The state holds one row per day, and
-#: events are counted before they are shuffled to it, so a few partitions suffice; the number is fixed in the checkpoint when a query first starts.
+#: events are counted before they are shuffled to it, so a few partitions
+#: suffice; the number is fixed in the checkpoint when a query first starts.
 STATE_PARTITIONS = 16
 
 
@@ -74,7 +91,7 @@ def start_activity_by_day(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the per-day event count; the result table is ``out_path``.
+    """Start the per-day event count; :func:`latest_result` reads it from ``out_path``.
 
     Without ``processing_time`` the query processes what is available and
     stops; with it, it keeps running at that interval.
@@ -86,7 +103,7 @@ def start_activity_by_day(
     ).agg(F.count(F.lit(1)).alias("events"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        _publish(batch, out_path, batch_id)
 
     return _start(days, publish, checkpoint, processing_time)
 
@@ -100,24 +117,28 @@ def start_user_activity_summary(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ROLLUP(action, customer city) of events; result at ``out_path``.
+    """Start the ROLLUP(action, customer city) of events; :func:`latest_result` reads it from ``out_path``.
 
     Each micro-batch is counted per customer and action before it meets the
-    customers, so a hot customer is one row per action in the join.  The counts
-    per action and city are stored under the batch's number beside the
-    checkpoint: a batch that is replayed after a failure replaces its own
-    counts.  The rollup then adds up the stored counts.
+    customers, so a hot customer is one row per action in the join.  The totals
+    per action and city after each batch are stored under its number beside the
+    checkpoint.  The next batch adds to them, so a batch that is replayed after
+    a failure starts from the same totals and counts nothing twice.
     """
     cities = customers.select(F.col("id").alias("oracle_id"), "city")
     events = log_stream(spark, logs_path, max_files_per_trigger).select("oracle_id", "action")
-    stored = os.path.join(checkpoint, "counts")
+
+    def totals(batch_id: int) -> str:
+        return os.path.join(checkpoint, "totals", f"batch={batch_id}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.sparkSession.read.schema("action string, city string, n bigint")
         per_customer = batch.groupBy("oracle_id", "action").agg(F.count(F.lit(1)).alias("n"))
-        counts = per_customer.join(cities, "oracle_id").groupBy("action", "city").agg(F.sum("n").alias("n"))
-        counts.write.mode("overwrite").parquet(os.path.join(stored, f"batch={batch_id}"))
-        every = batch.sparkSession.read.schema("action string, city string, n bigint, batch bigint").parquet(stored)
-        summary_of(every).write.mode("overwrite").parquet(out_path)
+        counts = per_customer.join(cities, "oracle_id").select("action", "city", "n")
+        if batch_id:
+            counts = counts.unionByName(stored.parquet(totals(batch_id - 1)))
+        counts.groupBy("action", "city").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(totals(batch_id))
+        _publish(summary_of(stored.parquet(totals(batch_id))), out_path, batch_id)
 
     writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
@@ -155,7 +176,7 @@ def stream_activity_by_day(
     )
     query.awaitTermination()
     try:
-        return spark.read.parquet(out_path)
+        return latest_result(spark, out_path)
     except AnalysisException:
         return spark.createDataFrame([], "day date, events bigint")
 
@@ -171,7 +192,7 @@ def stream_user_activity_summary(
     )
     query.awaitTermination()
     try:
-        return spark.read.parquet(out_path)
+        return latest_result(spark, out_path)
     except AnalysisException:
         empty = spark.createDataFrame([], "action string, city string, n bigint")
         return summary_of(empty)

@@ -36,7 +36,7 @@ def test_restart_neither_loses_nor_double_counts(spark, folder, scratch_dir):
     activity.start_activity_by_day(spark, pattern, out, checkpoint).awaitTermination()
 
     want = documents.activity_by_day(spark, folder)
-    assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
+    assert normalized(activity.latest_result(spark, out).collect()) == normalized(want.collect())
 
 
 def test_streamed_rollup_matches_batch_rollup(spark, folder, scratch_dir):
@@ -60,11 +60,11 @@ def test_running_query_follows_new_files(spark, folder, scratch_dir):
     )
     try:
         query.processAllAvailable()
-        assert spark.read.parquet(out).agg(F.sum("events")).first()[0] == early.count()
+        assert activity.latest_result(spark, out).agg(F.sum("events")).first()[0] == early.count()
         _arrive(late, incoming, 2, 4)
         query.processAllAvailable()
         want = documents.activity_by_day(spark, folder)
-        assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
+        assert normalized(activity.latest_result(spark, out).collect()) == normalized(want.collect())
     finally:
         query.stop()
 
@@ -81,4 +81,4 @@ def test_small_micro_batches_give_the_same_rollup(spark, folder, scratch_dir):
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 3
     want = olap.olap_user_activity_summary(spark, folder)
-    assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
+    assert normalized(activity.latest_result(spark, out).collect()) == normalized(want.collect())
