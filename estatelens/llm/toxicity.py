@@ -1,9 +1,8 @@
 """Toxic sentences, learnt from labels of whole documents.
 
 Each sentence gets the probability of a logistic model over its words and their
-starts.  A
-document is toxic if at least one of its sentences is (noisy-or), which is what
-the document's label is fitted to.  The fitted model then names the sentences.
+starts.  A document is toxic if at least one of its sentences is (noisy-or),
+which is what the document's label is fitted to.  The fitted model then names the sentences.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ WORD_BITS = 18
 WORD_STARTS = (4, 5)
 #: Training documents that must hold a word before it gets a weight.
 LEAST_DOCUMENTS = 5
+#: Words that a fitting step handles at a time, which bounds its memory.
+PIECE = 1 << 20
 LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -67,27 +68,58 @@ class ToxicityModel:
         return self.bias + np.bincount(sentence, self.weights[words], count)
 
 
-def fit_toxicity(words: np.ndarray, sentence: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 150) -> ToxicityModel:
-    """Fit by gradient steps on the noisy-or likelihood.  Without both kinds of label, the score is their share."""
+def _pieces(lengths: np.ndarray, text: np.ndarray) -> list[tuple[slice, slice]]:
+    """Sentences and their words in pieces of whole documents, about PIECE words each."""
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    starts = first[np.unique(ends[first] // PIECE, return_index=True)[1]]
+    return [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(starts, [*starts[1:], len(lengths)], strict=True)]
+
+
+def _common_words(words: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that enough documents hold, and how many of them each sentence has."""
+    documents = np.zeros(1 << WORD_BITS, np.int64)
+    pieces = _pieces(lengths, text)
+    for of, at in pieces:
+        pairs = np.unique((np.repeat(text[of], lengths[of]) << WORD_BITS) | words[at]) & ((1 << WORD_BITS) - 1)
+        documents += np.bincount(pairs, minlength=len(documents))
+    kept = (documents >= LEAST_DOCUMENTS)[words]
+    rest = np.zeros_like(lengths)
+    for of, at in pieces:
+        rest[of] = np.bincount(np.repeat(np.arange(of.stop - of.start), lengths[of])[kept[at]], minlength=of.stop - of.start)
+    return words[kept], rest
+
+
+def fit_toxicity(words: np.ndarray, lengths: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 150) -> ToxicityModel:
+    """Fit by gradient steps on the noisy-or likelihood.  Without both kinds of label, the score is their share.
+
+    ``words`` has the words of all sentences in order, ``lengths`` the number of
+    words of each sentence, ``text`` its document and ``toxic`` the documents' labels.
+    """
     model = ToxicityModel(np.zeros(1 << WORD_BITS), -5.0)
     if toxic.all() or not toxic.any():
         model.bias = 30.0 if len(toxic) and toxic.all() else -30.0
         return model
-    pairs = np.unique((text[sentence] << WORD_BITS) | words) & ((1 << WORD_BITS) - 1)
-    common = np.bincount(pairs, minlength=len(model.weights)) >= LEAST_DOCUMENTS
-    kept = common[words]
-    words, sentence = words[kept], sentence[kept]
+    words, lengths = _common_words(words, lengths, text)
+    pieces = _pieces(lengths, text)
     slope, spread = np.zeros(len(model.weights) + 1), np.zeros(len(model.weights) + 1)
+    odds = np.zeros(len(text))
     for step in range(1, steps + 1):
-        odds = np.clip(model.odds(words, sentence, len(text)), -30, 30)
+        for of, at in pieces:
+            count = of.stop - of.start
+            odds[of] = model.odds(words[at], np.repeat(np.arange(count), lengths[of]), count)
+        np.clip(odds, -30, 30, out=odds)
         chance = 1.0 / (1.0 + np.exp(-odds))
         none = np.exp(-np.bincount(text, np.logaddexp(0, odds), len(toxic)))
         push = chance * np.where(toxic, -none / np.maximum(1.0 - none, 1e-9), 1.0)[text]
-        gradient = np.append(np.bincount(words, push[sentence], len(model.weights)), push.sum()) / len(toxic)
+        gradient = np.append(np.zeros(len(model.weights)), push.sum())
+        for of, at in pieces:
+            gradient[:-1] += np.bincount(words[at], np.repeat(push[of], lengths[of]), len(model.weights))
+        gradient /= len(toxic)
         gradient[:-1] += 1e-5 * model.weights
         slope, spread = 0.9 * slope + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         moved = 0.2 * slope / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-        model.weights -= np.where(common, moved[:-1], 0.0)
+        model.weights -= moved[:-1]
         model.bias -= moved[-1]
     return model
 
@@ -96,21 +128,23 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first = 0
         for block in sentences(batch["text"]):
-            cuts = np.searchsorted(block.text[block.sentence], np.arange(block.texts + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x.astype(np.int32))) for x in (block.words, block.sentence)]
-            yield pa.RecordBatch.from_arrays([batch["label"].slice(first, block.texts).cast(pa.int32()), *lists], ["label", "words", "sentence"])
+            lengths = np.bincount(block.sentence, minlength=len(block.text))
+            cuts = np.searchsorted(block.text, np.arange(block.texts + 1))
+            ends = np.concatenate(([0], np.cumsum(lengths)))[cuts]
+            lists = [pa.ListArray.from_arrays(pa.array(c.astype(np.int32)), pa.array(x.astype(np.int32))) for c, x in ((ends, block.words), (cuts, lengths))]
+            yield pa.RecordBatch.from_arrays([batch["label"].slice(first, block.texts).cast(pa.int32()), *lists], ["label", "words", "lengths"])
             first += block.texts
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> ToxicityModel:
     """Fit to at most ``most`` training documents of ``labels(doc_id, toxic)``."""
-    sample = labelled_documents(docs, labels, "toxic", most).mapInArrow(_word_lists, "label int, words array<int>, sentence array<int>").toArrow()
-    words, sentence = (sample[c].combine_chunks() for c in ("words", "sentence"))
-    lengths = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    number, own = sentence.flatten().to_numpy().astype(np.int64), np.zeros(0, np.int64)
-    keys, own = np.unique((text << 32) | number, return_inverse=True)
-    return fit_toxicity(words.flatten().to_numpy().astype(np.int64), own, keys >> 32, sample["label"].to_numpy() == 1)
+    sample = labelled_documents(docs, labels, "toxic", most).mapInArrow(_word_lists, "label int, words array<int>, lengths array<int>").toArrow()
+    toxic = sample["label"].to_numpy() == 1
+    words, lengths = (np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in sample[name].chunks)]) for name in ("words", "lengths"))
+    counts = [c.value_lengths().to_numpy() for c in sample["lengths"].chunks]
+    del sample
+    text = np.repeat(np.arange(len(toxic)), np.concatenate([np.zeros(0, np.int32), *counts]))
+    return fit_toxicity(words, lengths, text, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
