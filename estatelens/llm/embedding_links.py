@@ -50,15 +50,15 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([kept["vec_id"], kept["label"].cast(pa.int64()), lists], ["vec_id", "label", "unit"])
 
 
-def _keys(number: int):
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = _matrix(batch["unit"])
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector once per pass, with its key in that pass."""
+    for batch in batches:
+        units = _matrix(batch["unit"])
+        for number in range(PASSES):
             planes = np.random.default_rng(number).standard_normal((units.shape[1], KEY_BITS))
             key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], ["vec_id", "label", "unit", "key"])
-
-    return keys
+            turn = pa.array(np.full(len(key), number, np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, turn, pa.array(key)], ["vec_id", "label", "unit", "turn", "key"])
 
 
 def _neighbours(least: float):
@@ -70,11 +70,11 @@ def _neighbours(least: float):
             rows = pa.Table.from_batches([b for b in (before, batch) if b is not None]).combine_chunks().to_batches()[0]
             old = before.num_rows if before is not None else 0
             before = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
-            ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+            ids, labels, turns = (rows[c].to_numpy() for c in ("vec_id", "label", "turn"))
             lengths = rows["unit"].value_lengths().to_numpy()
             linked, units = np.zeros((NEIGHBOURS + 1, len(ids)), bool), _matrix(rows["unit"])
             for d in range(1, min(NEIGHBOURS + 1, len(ids))):
-                alike = (labels[d:] == labels[:-d]) & (lengths[d:] == lengths[:-d])
+                alike = (turns[d:] == turns[:-d]) & (labels[d:] == labels[:-d]) & (lengths[d:] == lengths[:-d])
                 linked[d, d:] = alike & (np.einsum("ij,ij->i", units[d:], units[:-d]) >= least)
             linked[:, :old] = False  # compared with the batch before
             # A link is implied, and left out, if both ends are linked with a vector between them.
@@ -164,13 +164,9 @@ def embedding_links(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     vectors = vectors.dropDuplicates(["vec_id"])
     usable = vectors.where("label IS NOT NULL AND NOT exists(embedding, x -> x IS NULL)")
     units = cut_lineage(usable.mapInArrow(_units, "vec_id long, label long, unit array<double>"))
-    parts = units.rdd.getNumPartitions()
-    found = None
-    for number in range(PASSES):
-        keyed = units.mapInArrow(_keys(number), "vec_id long, label long, unit array<double>, key long")
-        ordered = keyed.repartitionByRange(parts, "label", "key", "vec_id").sortWithinPartitions("label", "key", "vec_id")
-        near = ordered.mapInArrow(_neighbours(least), "a long, b long")
-        found = near if found is None else found.unionByName(near)
+    order = ["turn", "label", "key", "vec_id"]
+    keyed = units.mapInArrow(_keys, "vec_id long, label long, unit array<double>, turn int, key long")
+    found = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(least), "a long, b long")
     groups = cut_lineage(connected_components(cut_lineage(found.distinct())))
     members = units.join(groups, F.col("vec_id") == F.col("id")).select("component", "vec_id", "unit")
     counts = _links_within(members, least).groupBy("vec_id").agg(F.sum("links").alias("links"))
