@@ -8,17 +8,22 @@ inlines the view into their query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.plans import customer_queries as cq
 from estatelens.plans import customer_views as cv
 from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
 from estatelens.plans import market_trends as trends
+from estatelens.plans import matching
 from estatelens.plans import sessions
 from estatelens.plans import source_views as src
 from estatelens.plans import olap
 from estatelens.plans import star_schema as star
+from estatelens.plans import valuation
 from estatelens.sources.schemas import TABLE_SCHEMAS
 from estatelens.sources.tables import as_tables
 
@@ -35,6 +40,7 @@ CONSOLIDATIONS = {
     "property_price_evolution": fed.property_price_evolution,
     "property_review_analysis": fed.property_review_analysis,
     "site_activity_monitoring": fed.site_activity_monitoring,
+    "customer_profile": fed.customer_profile,
 }
 
 #: Fact and dimension tables of the star schema, by name.
@@ -116,6 +122,7 @@ DOCUMENT_AGGREGATIONS = {
     "avg_rating_per_property": docs.avg_rating_per_property,
     "review_count_per_property": docs.review_count_per_property,
     "rating_distribution": docs.rating_distribution,
+    "review_terms": docs.review_terms,
     "top_rated_reviews": docs.top_rated_reviews,
     "bad_reviews": docs.bad_reviews,
     "low_rating_refs": docs.low_rating_refs,
@@ -125,7 +132,7 @@ DOCUMENT_AGGREGATIONS = {
     "recent_logins": docs.recent_logins,
 }
 
-#: Trend reports over demand, price changes, review sentiment, visits and owners.
+#: Trend reports over demand, prices, review sentiment, visits, owners and matching listings.
 TREND_REPORTS = {
     "monthly_request_trend": trends.monthly_request_trend,
     "price_change_velocity": trends.price_change_velocity,
@@ -133,7 +140,10 @@ TREND_REPORTS = {
     "session_activity": sessions.session_activity,
     "owner_portfolio": trends.owner_portfolio,
     "market_snapshot_vs_listings": trends.market_snapshot_vs_listings,
-    "affordable_listings": trends.affordable_listings,
+    "affordable_listings": matching.affordable_listings,
+    "request_match_candidates": matching.request_match_candidates,
+    "city_price_trend": valuation.city_price_trend,
+    "listing_valuation": valuation.listing_valuation,
 }
 
 #: Every report, by name, with the group it is published under.
@@ -247,3 +257,22 @@ def drop_report_catalog(spark: SparkSession) -> int:
     reports = [name for group in REPORT_GROUPS.values() for name in group]
     names = {*TABLE_SCHEMAS, *SOURCE_VIEWS, *reports, *ALIASES}
     return sum(spark.catalog.dropTempView(name) for name in sorted(names))
+
+
+def publish_statement_views(spark: SparkSession, source) -> DataFrame:
+    """Publish the reports under the names that existing SQL statements select from.
+
+    Replaces earlier views of these names.  Returns each view's name and the
+    number of rows selected from it, counted in one job.
+    """
+    t = as_tables(spark, source)
+    counts = []
+    for view, report in ALIASES.items():
+        REPORTS[report](spark, t).createOrReplaceTempView(view)
+        counts.append(spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def drop_statement_views(spark: SparkSession) -> int:
+    """Drop the views of :func:`publish_statement_views` and no others; returns how many there were."""
+    return sum(spark.catalog.dropTempView(view) for view in ALIASES)

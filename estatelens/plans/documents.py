@@ -270,6 +270,32 @@ SELECT rating, count(*) AS count FROM property_reviews GROUP BY rating ORDER BY
 """
 
 
+def review_terms(spark: SparkSession, source) -> DataFrame:
+    """Per word of the review texts: reviews that use it, and how many of them are rated low or high.
+
+    A word is a longest run of letters of any script, in lower case, and counts
+    once per review.  Low is a rating of 2 or less, high one of 4 or more.
+    """
+    t = as_tables(spark, source)
+    found = F.regexp_extract_all("comment_text", F.lit(r"(\p{L}+)"))
+    words = t.property_reviews.select("rating", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word"))
+    return words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("rating") <= 2).alias("low_reviews"),
+        F.count_if(F.col("rating") >= 4).alias("high_reviews"),
+    )
+
+
+REVIEW_TERMS_SQL = r"""
+WITH w AS (
+  SELECT rating, unnest(list_distinct(list_transform(regexp_extract_all(comment_text, '\p{L}+'), lambda x: lower(x)))) AS word
+  FROM property_reviews)
+SELECT word, count(*) AS reviews, count(*) FILTER (rating <= 2) AS low_reviews,
+       count(*) FILTER (rating >= 4) AS high_reviews
+FROM w GROUP BY word
+"""
+
+
 def top_rated_reviews(spark: SparkSession, source, k: int = 6) -> DataFrame:
     """The ``k`` review documents with the highest stored rating."""
     t = as_tables(spark, source)

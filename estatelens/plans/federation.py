@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.functions.measures import rounded_ratio, total_count
+from estatelens.functions.measures import rounded_mean, rounded_ratio, total_count
 from estatelens.functions.predicates import valid_budget
-from estatelens.operators.dedupe import requests
+from estatelens.operators.dedupe import requests, requests_with_feedback
 from estatelens.operators.ranking import latest_per_key
-from estatelens.plans.sqltext import REQUESTS, rmean
+from estatelens.plans.sqltext import FEEDBACK, REQUESTS, rmean
 from estatelens.sources.tables import Tables, as_tables
 
 
@@ -180,3 +180,56 @@ SITE_ACTIVITY_MONITORING_SQL = """
 SELECT c.full_name, l.action, l.timestamp, l.ip_address
 FROM site_activity_logs l JOIN customers c ON l.oracle_id = c.id
 """
+
+
+def customer_profile(spark: SparkSession, source) -> DataFrame:
+    """Per customer: their requests, the feedback on them, and their site activity.
+
+    Every customer appears, with zero counts and NULL dates and means where
+    they did nothing.  Feedback is summed per request and requests per
+    customer, events likewise, so no customer's rows meet before they are
+    counted.  Repeated site events count, repeated requests and feedback do not.
+    """
+    t = as_tables(spark, source)
+    request = ["request_id", "customer_id", "request_date", "max_budget"]
+    asked = requests_with_feedback(t, request, ["rating"], "left").groupBy(*request).agg(
+        F.count("feedback_id").alias("feedbacks"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
+    ).groupBy(F.col("customer_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.max("request_date").alias("last_request_date"),
+        rounded_mean(F.when(valid_budget("max_budget"), F.col("max_budget"))).alias("avg_budget"),
+        F.sum("feedbacks").alias("feedbacks"),
+        rounded_ratio("rating_sum", "rated").alias("avg_rating"),
+    )
+    visits = t.site_activity_logs.filter(F.col("oracle_id").isNotNull()).groupBy(
+        F.col("oracle_id").alias("id")
+    ).agg(F.count(F.lit(1)).alias("events"), F.max("timestamp").alias("last_event"))
+
+    def counted(name: str):
+        return F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+
+    people = t.customers.select("id", "full_name", "city").join(asked, "id", "left").join(visits, "id", "left")
+    return people.select(
+        F.col("id").alias("customer_id"), "full_name", "city",
+        counted("requests"), "last_request_date", "avg_budget",
+        counted("feedbacks"), "avg_rating",
+        counted("events"), "last_event",
+    )
+
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT customer_id, count(*) AS requests, max(request_date) AS last_request_date,
+         {rmean('CASE WHEN max_budget >= 0 THEN max_budget END')} AS avg_budget
+  FROM {REQUESTS} GROUP BY customer_id),
+f AS (
+  SELECT q.customer_id, count(*) AS feedbacks, {rmean('f.rating')} AS avg_rating
+  FROM {FEEDBACK} f JOIN {REQUESTS} q ON f.request_id = q.request_id GROUP BY q.customer_id),
+e AS (SELECT oracle_id, count(*) AS events, max(timestamp) AS last_event FROM site_activity_logs GROUP BY oracle_id)
+SELECT c.id AS customer_id, c.full_name, c.city, coalesce(r.requests, 0) AS requests, r.last_request_date,
+       r.avg_budget, coalesce(f.feedbacks, 0) AS feedbacks, f.avg_rating, coalesce(e.events, 0) AS events, e.last_event
+FROM customers c LEFT JOIN r ON r.customer_id = c.id LEFT JOIN f ON f.customer_id = c.id
+LEFT JOIN e ON e.oracle_id = c.id
+"""

@@ -105,6 +105,92 @@ GROUP BY request_id
 """
 
 
+#: Columns that refer to the ``id`` of another table: table, column, parent table.
+STORE_LINKS = [
+    ("real_estate", "city_id", "cities"),
+    ("real_estate", "property_type_id", "property_types"),
+    ("real_estate", "owner_id", "owners"),
+    ("property_history", "oracle_id", "real_estate"),
+    ("property_reviews", "oracle_id", "real_estate"),
+    ("site_activity_logs", "oracle_id", "customers"),
+]
+
+#: UUID columns that should always come with the same ``oracle_id``, and the tables that share them.
+SHARED_UUIDS = {
+    "property_id": ["property_history", "property_reviews"],
+    "user_id": ["site_activity_logs"],
+}
+
+
+def _dangling_links(t: Tables, table: str, column: str, parent: str) -> DataFrame:
+    """Values of ``column`` that no row of ``parent`` has as its id, with the rows that hold them."""
+    held = t.table(table).filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(
+        F.count(F.lit(1)).alias("violations")
+    )
+    return held.join(t.table(parent).select("id"), "id", "left_anti").select(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col("id").cast("string").alias("link_value"),
+        "violations",
+    )
+
+
+def _conflicting_links(t: Tables, column: str, tables: list[str]) -> DataFrame:
+    """UUIDs that come with more than one ``oracle_id`` in ``tables`` together, per table that holds them."""
+    rows = reduce(
+        DataFrame.unionByName,
+        [t.table(name).select(column, "oracle_id", F.lit(name).alias("table_name")) for name in tables],
+    )
+    per_uuid = rows.filter(F.col(column).isNotNull()).groupBy(column).agg(
+        F.min("oracle_id").alias("_least"),
+        F.max("oracle_id").alias("_most"),
+        *[F.count_if(F.col("table_name") == name).alias(name) for name in tables],
+    )
+    counts = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(name).alias("violations")) for name in tables])
+    return per_uuid.filter("_least < _most").select(F.col(column).alias("link_value"), F.inline(counts)).filter(
+        "violations > 0"
+    ).select("table_name", F.lit(column).alias("column_name"), "link_value", "violations")
+
+
+def validate_store_links(spark: SparkSession, source, out_path: str | None = None) -> DataFrame:
+    """Check the links within and between the stores, write every broken one as a table, return it.
+
+    A link is broken if its parent is missing, or if one UUID comes with
+    several bridge keys.  ``violations`` is the number of the table's rows that
+    hold the value.  Rows are counted per value before any join.  The table goes
+    to ``out_path``, replacing earlier output; the default is a folder below
+    the session's shared folder.
+    """
+    t = as_tables(spark, source)
+    broken = [_dangling_links(t, *link) for link in STORE_LINKS]
+    broken += [_conflicting_links(t, column, tables) for column, tables in SHARED_UUIDS.items()]
+    out_path = out_path or run_folder(spark, "validate_store_links", source)
+    reduce(DataFrame.unionByName, broken).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+VALIDATE_STORE_LINKS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS link_value,
+       count(*) AS violations
+FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent}) GROUP BY {column}"""
+        for table, column, parent in STORE_LINKS
+    ]
+    + [
+        f"""SELECT '{table}', 'property_id', property_id, count(*) FROM {table} WHERE property_id IN (
+  SELECT property_id
+  FROM (SELECT property_id, oracle_id FROM property_history
+        UNION ALL SELECT property_id, oracle_id FROM property_reviews)
+  GROUP BY property_id HAVING count(DISTINCT oracle_id) > 1) GROUP BY property_id"""
+        for table in SHARED_UUIDS["property_id"]
+    ]
+    + [
+        """SELECT 'site_activity_logs', 'user_id', user_id, count(*) FROM site_activity_logs
+GROUP BY user_id HAVING count(DISTINCT oracle_id) > 1"""
+    ]
+)
+
+
 def with_bridge_keys(
     t: Tables, property_map: DataFrame | None = None, stage_dir: str | None = None
 ) -> Tables:

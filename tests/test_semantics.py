@@ -228,7 +228,7 @@ def test_sessions_span_hours_and_split_on_long_gaps(spark):
 
 
 def test_affordable_listings_count_within_budget(spark):
-    from estatelens.plans.market_trends import affordable_listings
+    from estatelens.plans.matching import affordable_listings
 
     cities = [(1, "Oslo", "NO", None), (2, "Rome", "IT", None)]
     types = [(1, "House", None), (2, "Flat", None)]

@@ -18,9 +18,10 @@ from estatelens.plans import customer_queries as cq
 from estatelens.plans import customer_views as cv
 from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
+from estatelens.plans import matching
 from estatelens.plans import olap
-from estatelens.plans import market_trends as trends
 from estatelens.plans import sessions
+from estatelens.plans import valuation
 from estatelens.sources.schemas import TABLE_SCHEMAS
 from estatelens.sources.tables import Tables, table_path
 from tests.compare import assert_same_rows
@@ -74,7 +75,10 @@ REPORTS = [
     (olap.olap_user_activity_summary, olap.OLAP_USER_ACTIVITY_SUMMARY_SQL),
     (docs.most_active_users, docs.MOST_ACTIVE_USERS_SQL),
     (sessions.session_activity, sessions.SESSION_ACTIVITY_SQL),
-    (trends.affordable_listings, trends.AFFORDABLE_LISTINGS_SQL),
+    (matching.affordable_listings, matching.AFFORDABLE_LISTINGS_SQL),
+    (matching.request_match_candidates, matching.REQUEST_MATCH_CANDIDATES_SQL),
+    (valuation.city_price_trend, valuation.CITY_PRICE_TREND_SQL),
+    (fed.customer_profile, fed.CUSTOMER_PROFILE_SQL),
 ]
 
 

@@ -21,6 +21,8 @@ MODULES = [
     "estatelens.plans.olap",
     "estatelens.plans.documents",
     "estatelens.plans.market_trends",
+    "estatelens.plans.matching",
+    "estatelens.plans.valuation",
     "estatelens.plans.sessions",
     "estatelens.plans.source_views",
 ]
