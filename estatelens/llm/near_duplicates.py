@@ -117,7 +117,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     near = cut_lineage(_similar(stars, sets, percent))
     groups = connected_components(near)
     rest = _similar(_apart(postings, classes, sets, groups, percent), sets, percent)
-    groups = connected_components(near.unionByName(rest))
+    groups = connected_components(groups.toDF("a", "b").unionByName(rest))
 
     members = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
