@@ -87,14 +87,14 @@ def listing_valuation(spark: SparkSession, source) -> DataFrame:
     values = listings.groupBy(*place, "per_m2").agg(F.count(F.lit(1)).alias("n"))
     values = values.withColumn("band", F.floor("per_m2"))
 
-    group = Window.partitionBy(*place)
+    by_band = Window.partitionBy(*place).orderBy("band")
     so_far = [Window.unboundedPreceding, Window.currentRow]
     bands = values.groupBy(*place, "band").agg(F.sum("n").alias("band_n")).select(
         *place,
         "band",
         "band_n",
-        F.sum("band_n").over(group.orderBy("band").rowsBetween(*so_far)).alias("band_end"),
-        F.sum("band_n").over(group).alias("comparables"),
+        F.sum("band_n").over(by_band.rowsBetween(*so_far)).alias("band_end"),
+        F.sum("band_n").over(by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("comparables"),
     )
 
     def holds_middle(end: str, n: str) -> str:
