@@ -109,13 +109,26 @@ def _with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _sample(labelled: DataFrame, most: int) -> tuple[DataFrame, list[int]]:
+    """At most ``most`` rows of ``labelled``, chosen by a hash, and the labels they have.
+
+    Each label has half of the places, and those that the other leaves free, so
+    that a rare label is never crowded out.
+    """
+    counts = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}  # 0 and 1
+    order = [F.xxhash64("doc_id", "at"), "doc_id", "at", "value"]
+    places = lambda label: max(most // 2, most - counts.get(1 - label, 0))
+    return reduce(DataFrame.unionByName, [labelled.where(F.col("label") == k).orderBy(*order).limit(places(k)) for k in (0, 1)]), list(counts)
+
+
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, origin: str = "source", most: int = 10_000) -> DataFrame:
     """``(doc_id, at, value, score, is_secret)`` for each candidate in ``docs(doc_id, text)``.
 
     ``findings`` are reviewed candidates: the columns of
     :func:`find_candidates` and a ``label`` of 1 for secrets and 0 for others.
     Without them, those labelled by format are used.  The forest is
-    fitted to at most ``most`` findings, chosen by a hash.  ``score`` is its
+    fitted to at most ``most`` findings, chosen by a hash within each label, and
+    both labels weigh the same, however rare one is.  ``score`` is its
     probability of a secret, and ``is_secret`` says that it is 0.5 or more.
     If all findings have one label, every score is that label; without any
     findings it is 0.5.  Repeated rows give repeated findings.
@@ -123,14 +136,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, origin: str
     candidates = cut_lineage(find_candidates(docs, origin))
     known = cut_lineage(_known_words(candidates))
     labelled = findings if findings is not None else label_by_format(candidates)
-    labelled = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "value").limit(most)
+    labelled, kinds = _sample(labelled.where("label IS NOT NULL"), most)
     names = [name if name != "origin" else "origin_group" for name in FEATURES]
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     sample = cut_lineage(assembler.transform(_with_features(labelled, known)).select("features", F.col("label").cast("double").alias("label")))
-    kinds = [row.label for row in sample.select("label").distinct().collect()]  # 0 and 1
     rows = _with_features(candidates, known)
     if len(kinds) == 2:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11).fit(sample)
+        share = sample.agg(F.avg("label")).first()[0]
+        sample = sample.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, weightCol="weight").fit(sample)
         scored = forest.transform(assembler.transform(rows)).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("score", F.lit(reduce(lambda _, kind: kind, kinds, 0.5)))
