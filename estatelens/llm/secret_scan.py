@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by form, judged by a random forest.
 
-Any long word with a digit may be a secret, so most candidates are addresses,
-numbers or names.  A random forest trained on labelled findings removes those.
+Any long word with a digit may be a secret, and so may any value given to a
+credential's name, so most candidates are addresses, numbers or names.  A random forest trained on labelled findings removes those.
 It sees the candidate's length, how its characters alternate, how much of it
 is made of known words, where the text is from and which words stand around it.
 All steps are DataFrame expressions and Spark's own forest.
@@ -24,10 +24,14 @@ LEAST_LENGTH = 12
 #: Candidates that must hold a run of letters before it counts as a known word.
 KNOWN_FROM = 20
 #: Words that name a credential, and the forms of keys that issuers hand out.
-CREDENTIAL_NAMES = r"(?i)passw(or)?d|secret|token|api_?key|credential"
-ISSUED_KEYS = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})$"
-#: The value in a word such as ``name="value",``.
-VALUE = r"""^["'(\[]*(?:[\w.-]+[=:]["']*)?(.*?)["')\],;.!?]*$"""
+CREDENTIAL_NAMES = r"(?i)(?:passw(?:or)?d|secret|token|api_?key|credential)"
+ISSUED_KEY = r"((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})"
+ISSUED_KEYS = f"^{ISSUED_KEY}$"
+#: A credential's name with the sign that gives it a value, as in ``password=``, ``"token":`` or ``api_key =``.
+GIVES = CREDENTIAL_NAMES + r"""[\w.-]*["')\]]* ?[=:]+"""
+#: The value in a word such as ``name="value",``, and in quotes after a credential's name, whatever follows.
+VALUE = rf"""^(?:.*?{GIVES}["']*|["'(\[]*(?:[\w.-]+[=:]["']*)?)(.*?)["')\],;.!?]*$"""
+QUOTED_VALUE = rf"""{GIVES}(["'])(.+?)\1"""
 
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 TRANSITIONS = ["aa", "AA", "00", "a0", "0a", "A0", "0A", "aA", "Aa"]
@@ -35,8 +39,10 @@ FEATURES = ["length", "signs", *(f"from_{x[0]}_to_{x[1]}_{k}" for k, x in enumer
 
 
 def find_candidates(docs: DataFrame, origin: str = "source") -> DataFrame:
-    """``(doc_id, origin, at, word, value, before, after)`` for each long word with a digit in ``docs(doc_id, text)``.
+    """``(doc_id, origin, at, word, value, before, after)`` for each word in ``docs(doc_id, text)`` that may hold a secret.
 
+    Those are long words with a digit, keys in an issuer's format, and values of
+    any length and form that are given to a credential's name.
     ``at`` counts words from 0, and ``before`` holds the two words before.
     ``origin`` names the column with a text's path or source; without it, the
     origin is null.  A null or empty text has no candidates.
@@ -44,23 +50,38 @@ def find_candidates(docs: DataFrame, origin: str = "source") -> DataFrame:
     place = F.col(origin).cast("string") if origin in docs.columns else F.lit(None).cast("string")
     words = with_once(docs.select("doc_id", place.alias("origin"), "text"), "words", F.split("text", r"\s+")).drop("text")
     word = lambda i: F.get("words", i)
-    long = F.filter(
-        F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike("[0-9]"), i)), lambda i: i.isNotNull()
-    )
-    found = words.select("doc_id", "origin", "words", F.explode(long).alias("at")).select(
+    two_before = lambda i: F.concat_ws(" ", word(i - 2), word(i - 1))
+
+    def suspect(w: Column, i: Column) -> Column:
+        long = (F.length(w) >= LEAST_LENGTH) & (w.rlike("[0-9]") | w.rlike(ISSUED_KEY))
+        # The cheap test for a sign comes first, as it rules out most words.
+        return long | (w.rlike("[=:]") & _holds_given(w)) | (word(i - 1).rlike("[=:]$") & _follows_name(two_before(i)))
+
+    found = F.filter(F.transform("words", lambda w, i: F.when(suspect(w, i), i)), lambda i: i.isNotNull())
+    found = words.select("doc_id", "origin", "words", F.explode(found).alias("at")).select(
         "doc_id",
         "origin",
         "at",
         word(F.col("at")).alias("word"),
-        F.concat_ws(" ", word(F.col("at") - 2), word(F.col("at") - 1)).alias("before"),
+        two_before(F.col("at")).alias("before"),
         F.coalesce(word(F.col("at") + 1), F.lit("")).alias("after"),
     )
-    value = F.regexp_extract("word", VALUE, 1)
-    return found.withColumn("value", value).where(F.length("value") >= LEAST_LENGTH)
+    quoted = F.regexp_extract("word", QUOTED_VALUE, 2)
+    value = F.when(quoted != "", quoted).otherwise(F.regexp_extract("word", VALUE, 1))
+    given = _holds_given(F.col("word")) | _follows_name(F.col("before"))
+    return found.withColumn("value", value).where((F.length("value") >= LEAST_LENGTH) | (given & (F.col("value") != "")))
+
+
+def _holds_given(word: Column) -> Column:
+    return word.rlike(GIVES + """["']*[^"']""")
+
+
+def _follows_name(before: Column) -> Column:
+    return before.rlike(GIVES + "$")
 
 
 def _assigned() -> Column:
-    return F.col("before").rlike(r"[=:]$") | F.col("word").rlike(r"^[\w.-]+[=:]")
+    return F.col("before").rlike(r"[=:]$") | F.col("word").rlike(r"^[\w.-]+[=:]") | _holds_given(F.col("word"))
 
 
 def _named() -> Column:
@@ -70,11 +91,13 @@ def _named() -> Column:
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """``candidates`` with a ``label`` where their form leaves no doubt, for use until findings are reviewed by hand.
 
-    1: keys in an issuer's format and unbroken values assigned to a credential's
-    name.  0: mail addresses, URLs and plain numbers.  Others are left out.
+    1: keys in an issuer's format and unbroken values with a digit assigned to a
+    credential's name.  0: mail addresses, URLs and plain numbers.  Others, and
+    all short values, are left out.
     """
     value = F.col("value")
-    secret = value.rlike(ISSUED_KEYS) | (_named() & _assigned() & value.rlike("^[0-9A-Za-z+/_-]+$"))
+    candidates = candidates.where(F.length("value") >= LEAST_LENGTH)
+    secret = value.rlike(ISSUED_KEYS) | (_named() & _assigned() & value.rlike("^[0-9A-Za-z+/_-]*[0-9][0-9A-Za-z+/_-]*$"))
     harmless = value.rlike(r"@[\w-]+\.|://|^[0-9().+/-]+$")
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).where("label IS NOT NULL")
 
@@ -152,9 +175,18 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, origin: str
 
 
 def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret of :func:`scan_secrets` replaced by ``mark``, wherever it stands in its text."""
+    """``docs`` with every secret of :func:`scan_secrets` replaced by ``mark``, wherever it stands in its text.
+
+    A short secret is replaced only where it isn't part of a longer word.
+    """
     secrets = found.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("__secrets"))
-    text = F.aggregate("__secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    literal = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = lambda secret: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal(secret), F.lit(r"(?![\p{L}\p{N}])"))
+    in_pattern = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
+    hide = lambda text, secret: F.when(F.length(secret) >= LEAST_LENGTH, F.replace(text, secret, F.lit(mark))).otherwise(
+        F.regexp_replace(text, whole(secret), in_pattern)
+    )
+    text = F.aggregate("__secrets", F.col("text"), hide)
     clean = F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(text)
     return docs.join(secrets, "doc_id", "left").withColumn("text", clean).select(docs.columns)
 
