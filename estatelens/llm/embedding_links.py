@@ -3,11 +3,14 @@
 In each pass, a vector's key is the concatenation of the sides of random
 hyperplanes it lies on.  Close vectors mostly share a long start of the key, so
 they stand near each other in lexicographic order, where each is compared with
-its next neighbours.  Pairs found in any pass are joined to groups.
+its next neighbours.  Pairs found in any pass are joined to groups.  The number
+of passes grows with the largest label, so that large tables lose no more pairs
+than small ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +21,11 @@ from pyspark.sql import functions as F
 from estatelens.llm.components import connected_components
 from estatelens.llm.lineage import cut_lineage
 
+#: Sorted passes over labels of up to FEW vectors.  In more vectors, others come
+#: between two close ones, so a pass finds fewer pairs: about n ** -DECLINE of them.
 PASSES = 16
+FEW = 10_000
+DECLINE = 0.21
 NEIGHBOURS = 12
 KEY_BITS = 60
 #: Vectors of one group that are compared in one step.
@@ -50,15 +57,24 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([kept["vec_id"], kept["label"].cast(pa.int64()), lists], ["vec_id", "label", "unit"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passes_for(largest: int) -> int:
+    """Passes that find the same share of close pairs whatever the size of the largest label."""
+    return math.ceil(PASSES * max(1.0, largest / FEW) ** DECLINE)
+
+
+def _keys(passes: int):
     """Each vector once per pass, with its key in that pass."""
-    for batch in batches:
-        units = _matrix(batch["unit"])
-        for number in range(PASSES):
-            planes = np.random.default_rng(number).standard_normal((units.shape[1], KEY_BITS))
-            key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
-            turn = pa.array(np.full(len(key), number, np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, turn, pa.array(key)], ["vec_id", "label", "unit", "turn", "key"])
+
+    def key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = _matrix(batch["unit"])
+            for number in range(passes):
+                planes = np.random.default_rng(number).standard_normal((units.shape[1], KEY_BITS))
+                key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
+                turn = pa.array(np.full(len(key), number, np.int32))
+                yield pa.RecordBatch.from_arrays([*batch.columns, turn, pa.array(key)], ["vec_id", "label", "unit", "turn", "key"])
+
+    return key_batches
 
 
 def _neighbours(least: float):
@@ -165,7 +181,8 @@ def embedding_links(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     usable = vectors.where("label IS NOT NULL AND NOT exists(embedding, x -> x IS NULL)")
     units = cut_lineage(usable.mapInArrow(_units, "vec_id long, label long, unit array<double>"))
     order = ["turn", "label", "key", "vec_id"]
-    keyed = units.mapInArrow(_keys, "vec_id long, label long, unit array<double>, turn int, key long")
+    largest = units.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    keyed = units.mapInArrow(_keys(passes_for(largest)), "vec_id long, label long, unit array<double>, turn int, key long")
     found = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(least), "a long, b long")
     groups = cut_lineage(connected_components(cut_lineage(found.distinct())))
     members = units.join(groups, F.col("vec_id") == F.col("id")).select("component", "vec_id", "unit")

@@ -7,7 +7,9 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 
+from estatelens.llm import embedding_links as vectors_of
 from estatelens.llm.embedding_links import embedding_links
 from estatelens.llm.quotations import link_quotations
 from estatelens.llm.url_rules import judge_urls
@@ -62,6 +64,27 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].component_id == i for i in (300, 301, 302, 303, 304, 307, 400))
 
 
+def planted_recall(size: int, pairs: int, cosine: float) -> float:
+    """The share of planted pairs that stand near each other in some pass over ``size`` vectors of one label."""
+    rng = np.random.default_rng(3)
+    units = rng.standard_normal((size, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    first, aside = units[:pairs], units[pairs : 2 * pairs]
+    aside = aside - (aside * first).sum(axis=1, keepdims=True) * first
+    units[pairs : 2 * pairs] = cosine * first + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * 64), pa.array(units.ravel()))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(np.zeros(size, np.int64)), lists], ["vec_id", "label", "unit"])
+    found, place = np.zeros(pairs, bool), np.empty(size, np.int64)
+    for keyed in vectors_of._keys(vectors_of.passes_for(size))([batch]):
+        place[np.argsort(keyed["key"].to_numpy(), kind="stable")] = np.arange(size)
+        found |= np.abs(place[:pairs] - place[pairs : 2 * pairs]) <= vectors_of.NEIGHBOURS
+    return found.mean()
+
+
+def test_large_labels_lose_no_more_pairs():
+    assert planted_recall(100_000, 4000, 0.935) > 0.99
+
+
 def test_conversations_follow_quotes(spark):
     # Made-up mail.
     rows = [
