@@ -2,8 +2,8 @@
 
 Texts are cut where a rolling hash of the last bytes says so.  The cuts follow
 the content, so equal passages give equal chunks wherever they stand, and a
-task encodes each distinct chunk once.  A cut can fall inside a word, so
-the ids around each join are encoded anew.
+task encodes a chunk once as long as it remembers it.  A cut can fall inside a
+word, so the ids around each join are encoded anew.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from estatelens.llm import byte_text as bt
 WINDOW = 8
 CHUNK_BYTES = 1024
 SHORTEST_CHUNK = 256
-#: Bytes of chunks that a task remembers.  A forgotten chunk is encoded again.
+#: Memory for the chunks that a task remembers, at 16 bytes for each byte of text.
+#: A forgotten chunk is encoded again.
 REMEMBERED_BYTES = 16 << 20
 
 #: The split pattern of byte-level BPE vocabularies of this family.
