@@ -11,12 +11,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.lineage import cut_lineage
 
 MARKS = re.compile(r"(?:[ \t]*>)*")
+#: Levels of the rows that stand for a whole message, and for all that a message quotes.
+WHOLE, QUOTED = -1, -2
 
 
 def parse_levels(text: str | None) -> list[tuple[int, str]]:
@@ -42,13 +44,20 @@ def passage_key(passage: str) -> bytes:
     return hashlib.blake2b(" ".join(passage.lower().split()).encode(), digest_size=16).digest()
 
 
+def _message_rows(number: int, text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each distinct passage, the whole message, and what it quotes as its writer had it."""
+    found = [(level, len(passage), passage_key(passage)) for level, passage in parse_levels(text)]
+    yield from {(level, key): (number, level, length, key) for level, length, key in found}.values()
+    together = lambda up: b"".join(b"%d %s" % (level - up, key) for level, _, key in found if level >= up)
+    for level, content in ((WHOLE, together(0)), (QUOTED, together(1))):
+        if content:
+            yield number, level, 0, hashlib.blake2b(content, digest_size=16).digest()
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [
-            (number, level, len(passage), passage_key(passage))
-            for number, text in zip(batch["message_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-            for level, passage in parse_levels(text)
-        ]
+        messages = zip(batch["message_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+        rows = [row for number, text in messages for row in _message_rows(number, text)]
         columns = zip(*rows, strict=True) if rows else [[]] * 4
         types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["message_id", "level", "length", "key"])
@@ -60,6 +69,40 @@ def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["message_id"], pa.array(own, pa.string())], ["message_id", "text"])
 
 
+def _latest_holders(passages: DataFrame) -> DataFrame:
+    """``(message_id, holder)``: for each thing a message quotes, the latest message before it that holds the same.
+
+    Looked up are the writers of each quoted passage, messages that quote it one
+    level less deeply, and messages quoted as a whole.  A passage may be held and
+    quoted by any number of messages, so its rows are sorted over several ranges,
+    and each range starts from the latest holder in those before.
+    """
+    held = passages.where(F.col("level") != QUOTED).select("key", "level", "message_id", F.col("message_id").alias("holder"))
+    levels = F.when(F.col("level") == QUOTED, F.array(F.lit(WHOLE))).otherwise(F.array_distinct(F.array(F.lit(0), F.col("level") - 1)))
+    asked = passages.where((F.col("level") > 0) | (F.col("level") == QUOTED)).select("key", F.explode(levels).alias("level"), "message_id")
+    rows = held.unionByName(asked.distinct().withColumn("holder", F.lit(None).cast("long")))
+    placed = cut_lineage(rows.repartitionByRange("key", "level", "message_id").withColumn("part", F.spark_partition_id()))
+    within = Window.partitionBy("key", "level", "part").orderBy("message_id", F.col("holder").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("key", "level").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("key", "level", "part").agg(F.max("holder").alias("last")).withColumn("earlier", F.max("last").over(before))
+    near = placed.withColumn("near", F.max("holder").over(within)).where("holder IS NULL")
+    found = near.join(ranges.where("earlier IS NOT NULL"), ["key", "level", "part"], "left")
+    return found.select("message_id", F.coalesce("near", "earlier").alias("holder")).where("holder IS NOT NULL").distinct()
+
+
+def _parents(passages: DataFrame) -> DataFrame:
+    """``(message_id, parent_id)`` for each message that quotes an earlier one."""
+    said = passages.where("level >= 0")
+    theirs = said.select(F.col("message_id").alias("holder"), "key", F.col("level").alias("held"))
+    shared = _latest_holders(passages).join(theirs, "holder").join(said.where("level > 0"), ["message_id", "key"]).where("level > held")
+    # A message quoted at some depth has all its passages that much deeper in the reply.
+    scored = shared.groupBy("message_id", "holder", (F.col("level") - F.col("held")).alias("depth")).agg(
+        F.sum("length").alias("length"), F.min("held").alias("own")
+    )
+    best = F.max(F.struct(-F.col("depth"), "length", "holder"))["holder"]
+    return scored.where("own = 0").groupBy("message_id").agg(best.alias("parent_id"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations in ``messages(message_id, text)``, whose ids grow with time.
 
@@ -68,18 +111,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     message it answers, or null) and ``text`` without quotes.  Sorted by the
     first three, a conversation reads in reply order.
 
-    A message answers the one that wrote its least deeply quoted passage, and of
-    several the longest.  If several messages wrote the same passage, the
-    earliest is taken.  Quotes of later or unknown messages link nothing.  A
+    A message answers the one that wrote its least deeply quoted passage.  Of
+    several, it is the one that shares most of the quoted text, deeper levels
+    included, and then the latest before the reply.  Quotes of later or unknown messages link nothing.  A
     null or empty text stays as an empty message.  Rows without an id are left
     out, and of rows that repeat one, any counts.
     """
     messages = messages.select("message_id", "text").where("message_id IS NOT NULL").dropDuplicates(["message_id"])
     passages = cut_lineage(messages.mapInArrow(_passages, "message_id long, level int, length int, key binary"))
-    writers = passages.where("level = 0").groupBy("key").agg(F.min("message_id").alias("writer"))
-    answers = passages.where("level > 0").join(writers, "key").where("writer < message_id")
-    nearest = F.struct(-F.col("level"), F.col("length"), F.col("writer"))
-    parents = answers.groupBy("message_id").agg(F.max(nearest)["writer"].alias("parent_id"))
+    parents = _parents(passages)
 
     links = cut_lineage(messages.select("message_id").join(parents, "message_id", "left"))
     above = links.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"))

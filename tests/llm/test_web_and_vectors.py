@@ -101,3 +101,22 @@ def test_conversations_follow_quotes(spark):
         1: (1, 0, None), 2: (1, 1, 1), 5: (1, 2, 2), 6: (1, 1, 1), 7: (7, 0, None), 8: (8, 0, None), 9: (9, 0, None),
     }
     assert found[5].text == "Fine." and found[7].text == ""
+
+
+def test_replies_find_their_own_copy(spark):
+    # Made-up mail: two conversations open alike, and many messages end in the same long phrase.
+    phrase = "With kind regards from all of us at the office"
+    rows = [
+        (1, "Any news?"),
+        (2, "> Any news?\n\nNot yet."),
+        (3, "Any news?"),
+        (4, "> Any news?\n\nNot yet."),
+        (5, f"Lunch?\n\n{phrase}"),
+        (6, f"Dinner?\n\n{phrase}"),
+        (7, f"> Lunch?\n>\n> {phrase}\n\nYes."),
+        (8, "Rain?"),
+        (9, "> Rain?\n\nNot yet."),
+        (10, "> > Any news?\n> Not yet.\n\nThen wait."),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: None, 4: 3, 5: None, 6: None, 7: 5, 8: None, 9: 8, 10: 4}
