@@ -14,9 +14,11 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +34,25 @@ MARK = b"TOK1"
 #: Ids of a block, unless one document has more, and blocks of a file.
 BLOCK_IDS = 1 << 20
 FILE_BLOCKS = 32
-#: Memory for the words that a worker remembers.  A forgotten word is encoded again.
-REMEMBERED_BYTES = 160 << 20
-#: What a remembered word takes beside its own bytes.
-WORD_BYTES = 160
+#: Memory for the pieces of text that a worker remembers.  A forgotten piece is encoded again.
+REMEMBERED_BYTES = 96 << 20
+#: Text that is taken apart at a time, and documents at most.
+TEXT_BYTES = 4 << 20
+TEXT_ROWS = 1024
 
-INSIDE_WORD = np.ones(256, bool)
-INSIDE_WORD[[0x20, *range(0x09, 0x0E)]] = False
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+UPPER = np.array([chr(b).isupper() and b < 128 for b in range(256)])
+#: Signs that never share a token with a letter.  An apostrophe may.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once."""
+    """Encodes texts with a tokenizer that drops white space and case, each distinct piece of text once.
+
+    Texts are cut at white space, and between letters and signs.
+    """
 
     def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
         from tokenizers import Tokenizer
@@ -51,57 +61,67 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.remembered_bytes = remembered_bytes
-        if self._ids(["a", "b", "a \n\tb"])[2] != sum(self._ids(["a", "b"]), []):
-            raise ValueError("this tokenizer does not encode words on their own")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        signs = [sign for sign in SIGNS if sign not in "".join(self.special)]
+        self.signs = np.isin(np.arange(256), [ord(sign) for sign in signs])
+        *pieces, text = self._ids(["Ab", *signs, "cD", "ab" + "cd".join(signs) + "cd \n\tAb"])
+        if text != [i for sign in pieces[1:-1] for i in [*(pieces[0] if sign is pieces[1] else pieces[-1]), *sign]] + pieces[-1] + pieces[0]:
+            raise ValueError("this tokenizer does not encode words on their own, whatever their case")
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        for k in range(0, len(words), 4096):
-            own = words[k : k + 4096]
-            found = self._ids([word.decode("utf-8", "replace") for word in own])
-            first, start = len(self.numbers), self.ends[len(self.numbers)]
-            ends = start + np.cumsum([len(ids) for ids in found])
-            self.ends = _with_room(self.ends, first + len(own) + 1)
-            self.ids = _with_room(self.ids, int(ends[-1]))
-            self.ends[first + 1 : first + 1 + len(own)] = ends
-            self.ids[start : ends[-1]] = np.concatenate([np.array(ids, np.uint32) for ids in found])
-            self.numbers.update(zip(own, range(first, first + len(own)), strict=True))
+        self.pieces = pa.array([], pa.large_binary())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each piece among the remembered ones, after learning the new ones."""
+        if self.pieces.nbytes + self.ids.nbytes + self.ends.nbytes + distinct.nbytes > self.remembered_bytes:
+            self._forget()
+        known = pc.index_in(distinct, self.pieces)
+        fresh = distinct.filter(known.is_null())
+        ids, sizes = [self.ids], []
+        for k in range(0, len(fresh), 4096):
+            found = self._ids([piece.decode("utf-8", "replace") for piece in fresh[k : k + 4096].to_pylist()])
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes[k:])))
+        numbers = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers[numbers < 0] = len(self.pieces) + np.arange(len(fresh))
+        self.pieces = pa.concat_arrays([self.pieces, fresh])
+        self.ids, self.ends = np.concatenate(ids), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        return numbers
+
+    def _lowered(self, data: np.ndarray) -> np.ndarray:
+        """``data`` with A to Z in lower case, unless that would make a special token or an accent follows."""
+        upper = UPPER[data]
+        upper[:-1] &= data[1:] < 0x80
+        lowered = data + (upper.view(np.uint8) << 5)
+        before, after = data.tobytes(), lowered.tobytes()
+        return lowered if all(before.count(token) == after.count(token) for token in map(str.encode, self.special)) else data
 
     def encode(self, block: bt.Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block in one array, and where each text ends in it."""
-        starts, ends = bt.spans(block.data, INSIDE_WORD)
-        bounds = np.concatenate(([0], np.cumsum(ends - starts)))
-        letters = pa.py_buffer(block.data[INSIDE_WORD[block.data]])
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), letters]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        fresh = [word for word in distinct if word not in self.numbers]
-        size = sum(map(len, fresh)) + WORD_BYTES * len(fresh)
-        if self.used and self.used + size > self.remembered_bytes:
-            self._forget()
-            fresh, size = distinct, sum(map(len, distinct)) + WORD_BYTES * len(distinct)
-        self.used += size
-        self._learn(fresh)
-        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        first, length = self.ends[number], self.ends[number + 1] - self.ends[number]
+        data = self._lowered(block.data)
+        inside, letters, signs = ~WHITE_SPACE[data], LETTERS[data], self.signs[data]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1] | (letters[1:] & signs[:-1]) | (signs[1:] & letters[:-1])
+        starts = np.flatnonzero(first)
+        place = np.cumsum(inside, dtype=np.int32)
+        bounds = np.append(place[starts] - 1, place[-1]).astype(np.int64)
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])])
+        pieces = pieces.dictionary_encode()
+        number = self._numbers(pieces.dictionary)[pieces.indices.to_numpy()]
+        begin, length = self.ends[number], self.ends[number + 1] - self.ends[number]
         after = np.concatenate(([0], np.cumsum(length)))
-        ids = self.ids[np.repeat(first - after[:-1], length) + np.arange(after[-1])]
+        ids = self.ids[np.repeat(begin - after[:-1], length) + np.arange(after[-1])]
         return ids, after[np.searchsorted(starts, block.bounds[1:])]
 
 
-def _with_room(values: np.ndarray, size: int) -> np.ndarray:
-    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size - len(values), len(values)), values.dtype)])
-
-
 @lru_cache(1)
 def _encoder(definition: str) -> WordEncoder:
-    """Kept by a worker from task to task, with the words it knows."""
+    """Kept by a worker from task to task, with the pieces it knows."""
     return WordEncoder(definition)
 
 
@@ -145,6 +165,15 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[memoryview]:
                 data = data[length + 1 :]  # a line end stands between
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bt.Block]]:
+    """Blocks of texts with the rows that they are from; only a few rows at a time are copied."""
+    for batch in batches:
+        for k in range(0, len(batch), TEXT_ROWS):
+            own = batch.slice(k, TEXT_ROWS)
+            for block in bt.blocks(own["text"], TEXT_BYTES):
+                yield own, block
+
+
 def _blocks(definition: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(definition), TaskContext.get().partitionId(), 0
@@ -152,24 +181,24 @@ def _blocks(definition: str, end_id: int):
         names, sizes, ids, waiting = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            own = pa.concat_arrays(names)
+            doc_ids = pa.concat_arrays(names)
             bounds = SortedNumbers.of(np.concatenate(([0], np.cumsum(np.concatenate(sizes)))))
-            known = SortedNumbers.of(own.drop_null().to_numpy(zero_copy_only=False))
-            written = TokenBlock(part, before, own.null_count, known, bounds, np.concatenate(ids)).to_bytes()
+            known = SortedNumbers.of(doc_ids.drop_null().to_numpy(zero_copy_only=False))
+            written = TokenBlock(part, before, doc_ids.null_count, known, bounds, np.concatenate(ids)).to_bytes()
             return pa.RecordBatch.from_arrays([pa.array([written], pa.binary())], ["block"])
 
-        for batch in batches:
-            for texts in bt.blocks(batch["text"]):
-                found, ends = encoder.encode(texts)
-                names.append(batch["doc_id"][texts.rows])
-                sizes.append(np.diff(ends, prepend=0) + 1)
-                ids.append(np.insert(found, ends, end_id).astype(width))
-                waiting += len(ids[-1])
-                if waiting >= BLOCK_IDS:
-                    yield block()
-                    names, sizes, ids, waiting, before = [], [], [], 0, before + waiting
+        for own, texts in _texts(batches):
+            found, ends = encoder.encode(texts)
+            names.append(own["doc_id"][texts.rows])
+            sizes.append(np.diff(ends, prepend=0) + 1)
+            ids.append(np.insert(found, ends, end_id).astype(width))
+            waiting += len(ids[-1])
+            if waiting >= BLOCK_IDS:
+                yield block()
+                names, sizes, ids, waiting, before = [], [], [], 0, before + waiting
         if names:
             yield block()
+        pa.default_memory_pool().release_unused()  # the worker stays
 
     return encode
 

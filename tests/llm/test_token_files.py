@@ -47,8 +47,8 @@ def test_files_hold_the_ids_of_the_library(spark, scratch_dir, definition, monke
 
     monkeypatch.setattr(token_files, "BLOCK_IDS", 500)
     rng = random.Random(4)
-    signs = [" ", "\n", " ", " ", "́", "'s", "A", "é", "漢", "😀", "12", "...", "The", "Σ", "İ", "<|endoftext|>", "<|start"]
-    texts = [None, "", " \t ", "word " * 3000, " " * 100_000 + "x", "a" * 20_000, *("".join(rng.choices(signs, k=500)) for _ in range(40))]
+    signs = [" ", "\n", " ", " ", "́", "'s", "A", "é", "漢", "😀", "12", "...", "The", "Σ", "İ", "J", "Jˇ".replace("ˇ", "\u030c"), "I", "\u0307", ",", "'", "(x)", "<|endoftext|>", "<|start"]
+    texts = [None, "", " \t ", "word " * 3000, " " * 100_000 + "x", "a" * 20_000, "<|ENDOFTEXT|> <|endoftext|>", *("".join(rng.choices(signs, k=500)) for _ in range(40))]
     rows = [(7 * i - 50, text, "clash", 1) for i, text in enumerate(texts)] + [(None, "no name", "", 2), (-50, None, "", 3), (-50, "same name", "", 4)]
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, part int")
@@ -69,13 +69,13 @@ def test_no_documents_give_no_tokens(spark, scratch_dir, definition):
     assert token_files.read_token_files(spark, os.path.join(scratch_dir, "tokens")).count() == 0
 
 
-def test_forgotten_words_are_encoded_again(definition):
+def test_forgotten_pieces_are_encoded_again(definition):
     import pyarrow as pa
 
     from estatelens.llm import byte_text as bt
 
-    small, large = token_files.WordEncoder(definition, 2000), token_files.WordEncoder(definition)
-    for k in range(5):
+    small, large = token_files.WordEncoder(definition, 600), token_files.WordEncoder(definition)
+    for k in range(9):
         (block,) = bt.blocks(pa.array([f"one two{k} three{k} four", f"{k} {k}", None]))
         assert [x.tolist() for x in small.encode(block)] == [x.tolist() for x in large.encode(block)]
-    assert small.used <= 2000 < large.used
+    assert len(small.pieces) < len(large.pieces)
