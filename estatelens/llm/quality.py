@@ -78,22 +78,24 @@ def fit_quality(texts: list[np.ndarray], good: np.ndarray, passes: int = 10, pen
         return model
     share = []
     for label in (True, False):
-        count = 1.0 + np.bincount(np.concatenate([t for t, g in zip(texts, good, strict=True) if g == label]), minlength=size)
+        count = np.ones(size)
+        for k in np.flatnonzero(good == label):
+            count[texts[k]] += 1.0  # a text's features are distinct
         share.append(np.log(count / count.sum()))
     model.scales = share[0] - share[1]
-    rows = [(t, model.scales[t] / np.sqrt((model.scales[t] ** 2).sum() + 1.0)) for t in texts]
     signs, duals, order = np.where(good, 1.0, -1.0), np.zeros(len(texts)), np.random.default_rng(7)
     limits = penalty * np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            held, values = rows[i]
+        for i in order.permutation(len(texts)):
+            held = texts[i]
+            values = model.scales[held]
+            values /= np.sqrt(values @ values + 1.0)
             gradient = signs[i] * (model.weights[held] @ values) - 1.0
             moved = min(max(duals[i] - gradient / max(values @ values, 1e-9), 0.0), limits[i])
             if moved != duals[i]:
                 model.weights[held] += (moved - duals[i]) * signs[i] * values
                 duals[i] = moved
-    cuts = np.cumsum([0, *map(len, texts)])
-    margins = model.margins(np.concatenate(texts), cuts)
+    margins = np.array([model.margins(held, np.array([0, len(held)]))[0] for held in texts])
     for _ in range(200):  # logistic regression of the label on the margin
         error = 1.0 / (1.0 + np.exp(-(model.slope * margins + model.offset))) - good
         model.slope -= 2.0 * (error @ margins) / len(good)
@@ -115,7 +117,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Qua
     sample = labelled_documents(docs, labels, "quality", most).mapInArrow(_feature_lists, "label int, features array<int>").toArrow()
     flat = sample["features"].combine_chunks()
     ends = np.concatenate(([0], np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
-    held = flat.flatten().to_numpy().astype(np.int64)
+    held = flat.flatten().to_numpy()
     return fit_quality([held[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], sample["label"].to_numpy() == 1)
 
 
