@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections import OrderedDict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,10 @@ REMEMBERED_BYTES = 16 << 20
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that the pattern can't step back from.  It makes them a token sequence of
+#: their own, all but the last character if a word follows.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def _byte_of_sign() -> dict[str, int]:
     """Vocabulary files write each byte as one printable character: itself where it prints, else 256 and up."""
@@ -58,13 +63,21 @@ class Vocabulary:
         if order != sorted(order):
             raise ValueError("the ids of this vocabulary do not follow the order of its merges")
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=special)
+        self.special = tuple(special)
         self.tokens = [b""] * (max([*ids.values(), *special.values()]) + 1)
         for token, i in [*ids.items(), *((text.encode(), i) for text, i in special.items())]:
             self.tokens[i] = token
         self.lengths = np.array([len(token) for token in self.tokens], np.int64)
 
     def encode(self, data: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(data.decode("utf-8", "replace"), allowed_special="all")
+        text, done, parts = data.decode("utf-8", "replace"), 0, []
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            parts.append(self.encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(text[run.start() : end].encode()), np.uint32))
+            done = end
+        last = self.encoding.encode_to_numpy(text[done:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
