@@ -19,34 +19,48 @@ from estatelens.llm.secret_scan import redact_secrets, scan_secrets
 from estatelens.session import run_folder
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects.  It learns from the labels beside the documents."""
+    """Drop documents that the quality classifier rejects.  It learns from the labels beside the documents.
+
+    Null and empty texts get the score of a text without features.
+    """
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_quality(docs, model, score_name="__score", predicted_name="__good")
-    return scored.where("__good = 1").select(docs.columns)
+    score, good = _free(docs, "score"), _free(docs, "good")
+    return score_quality(docs, model, score_name=score, predicted_name=good).where(F.col(good) == 1).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row per id."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that share an id, the one with the least text stays.  Rows without an id, and those
+    without words, are all kept.
+    """
     copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    rest = docs.join(copies, "doc_id", "left_anti").withColumn("__repeat", repeat)
-    return rest.where("__repeat = 1 OR doc_id IS NULL").select(docs.columns)
+    rest, place = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti"), _free(docs, "place")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return rest.withColumn(place, first).where(F.col(place) == 1).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop documents that repeat a passage of the benchmark.  Texts without words have none."""
     leaks = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark.  Every document stays."""
+    """Replace secrets in the texts by a mark.  Every document stays, and null and empty texts as they are."""
     return redact_secrets(docs, scan_secrets(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each text."""
+    """The token ids of each text; none for a null or empty one."""
     return encode_documents(docs, read_definition(spark))
 
 
