@@ -21,14 +21,18 @@ from estatelens.llm.array_rows import with_once
 from estatelens.llm.lineage import cut_lineage
 
 LEAST_LENGTH = 12
-#: Candidates that must hold a run of letters before it counts as a known word.
-KNOWN_FROM = 20
+#: A run of letters counts as a known word if it stands in this share of documents, and in two at least.
+KNOWN_SHARE = 0.001
+#: Numbers that stand for origins and neighbouring words.
+GROUPS = 32
 #: Words that name a credential, and the forms of keys that issuers hand out.
 CREDENTIAL_NAMES = r"(?i)(?:passw(?:or)?d|secret|token|api_?key|credential)"
 ISSUED_KEY = r"((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})"
 ISSUED_KEYS = f"^{ISSUED_KEY}$"
 #: A credential's name with the sign that gives it a value, as in ``password=``, ``"token":`` or ``api_key =``.
-GIVES = CREDENTIAL_NAMES + r"""[\w.-]*["')\]]* ?[=:]+"""
+GIVES = CREDENTIAL_NAMES + r"""[\w.-]{0,40}["')\]]* ?[=:]+"""
+#: Between the values in a word such as ``{"name":"value","name":"value"}`` or ``name=value&name=value``.
+NEXT_NAME = r"""[{&?,;](?=["']?[\w.-]{1,60}["']?[=:])"""
 #: The value in a word such as ``name="value",``, and in quotes after a credential's name, whatever follows.
 VALUE = rf"""^(?:.*?{GIVES}["']*|["'(\[]*(?:[\w.-]+[=:]["']*)?)(.*?)["')\],;.!?]*$"""
 QUOTED_VALUE = rf"""{GIVES}(["'])(.+?)\1"""
@@ -39,10 +43,11 @@ FEATURES = ["length", "signs", *(f"from_{x[0]}_to_{x[1]}_{k}" for k, x in enumer
 
 
 def find_candidates(docs: DataFrame, origin: str = "source") -> DataFrame:
-    """``(doc_id, origin, at, word, value, before, after)`` for each word in ``docs(doc_id, text)`` that may hold a secret.
+    """``(doc_id, origin, at, word, value, before, after)`` for each value in ``docs(doc_id, text)`` that may be a secret.
 
     Those are long words with a digit, keys in an issuer's format, and values of
     any length and form that are given to a credential's name.
+    A word that gives values to several names, like compact JSON, is taken apart.
     ``at`` counts words from 0, and ``before`` holds the two words before.
     ``origin`` names the column with a text's path or source; without it, the
     origin is null.  A null or empty text has no candidates.
@@ -65,11 +70,12 @@ def find_candidates(docs: DataFrame, origin: str = "source") -> DataFrame:
         word(F.col("at")).alias("word"),
         two_before(F.col("at")).alias("before"),
         F.coalesce(word(F.col("at") + 1), F.lit("")).alias("after"),
-    )
+    ).withColumn("word", F.explode(F.split("word", NEXT_NAME)))
     quoted = F.regexp_extract("word", QUOTED_VALUE, 2)
     value = F.when(quoted != "", quoted).otherwise(F.regexp_extract("word", VALUE, 1))
     given = _holds_given(F.col("word")) | _follows_name(F.col("before"))
-    return found.withColumn("value", value).where((F.length("value") >= LEAST_LENGTH) | (given & (F.col("value") != "")))
+    long = (F.length("value") >= LEAST_LENGTH) & (F.col("value").rlike("[0-9]") | F.col("value").rlike(ISSUED_KEY))
+    return found.withColumn("value", value).where(long | (given & (F.col("value") != "")))
 
 
 def _holds_given(word: Column) -> Column:
@@ -102,9 +108,11 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).where("label IS NOT NULL")
 
 
-def _known_words(candidates: DataFrame) -> DataFrame:
-    runs = F.array_distinct(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{4,}"), F.lit(0)))
-    return candidates.select(F.explode(runs).alias("run")).groupBy("run").count().where(F.col("count") >= KNOWN_FROM).select("run")
+def _known_words(docs: DataFrame) -> DataFrame:
+    """``(run)``: the runs of letters that are common among documents, whatever their number."""
+    runs = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,}"), F.lit(0)))
+    least = max(2, KNOWN_SHARE * docs.count())
+    return docs.select(F.explode(runs).alias("run")).groupBy("run").count().where(F.col("count") >= least).select("run")
 
 
 def _with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
@@ -115,7 +123,9 @@ def _with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
     count = lambda column, piece: (F.length(column) - F.length(F.replace(F.col(column), F.lit(piece), F.lit("")))) / len(piece)
     own = rows.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{4,}"), F.lit(0))).alias("run")).distinct()
     covered = own.join(known, "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))
-    spread = lambda column: F.pmod(F.xxhash64(column), F.lit(32)).cast("double")
+    # The forest reads these numbers as names, not as an order.
+    named = {"ml_attr": {"type": "nominal", "num_vals": GROUPS}}
+    spread = lambda column, name: F.pmod(F.xxhash64(column), F.lit(GROUPS)).cast("double").alias(name, metadata=named)
     length = F.length("value")
     shares = [(count("pairs", pair) / length).alias(name) for name, pair in zip(FEATURES[2:], TRANSITIONS, strict=False)]
     return rows.join(covered, "value", "left").select(
@@ -124,11 +134,11 @@ def _with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
         (count("kinds", "-") / length).alias("signs"),
         *shares,
         (F.coalesce("covered", F.lit(0)) / length).alias("known"),
-        spread("origin").alias("origin_group"),
+        spread("origin", "origin_group"),
         _named().cast("double").alias("named"),
         _assigned().cast("double").alias("assigned"),
-        spread(F.substring_index("before", " ", -1)).alias("word_before"),
-        spread("after").alias("word_after"),
+        spread(F.substring_index("before", " ", -1), "word_before"),
+        spread("after", "word_after"),
     )
 
 
@@ -157,7 +167,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, origin: str
     findings it is 0.5.  Repeated rows give repeated findings.
     """
     candidates = cut_lineage(find_candidates(docs, origin))
-    known = cut_lineage(_known_words(candidates))
+    known = cut_lineage(_known_words(docs))
     labelled = findings if findings is not None else label_by_format(candidates)
     labelled, kinds = _sample(labelled.where("label IS NOT NULL"), most)
     names = [name if name != "origin" else "origin_group" for name in FEATURES]
@@ -179,15 +189,18 @@ def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") ->
 
     A short secret is replaced only where it isn't part of a longer word.
     """
-    secrets = found.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("__secrets"))
+    name = "secrets"
+    while name in docs.columns:
+        name += "_"
+    secrets = found.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias(name))
     literal = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     whole = lambda secret: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal(secret), F.lit(r"(?![\p{L}\p{N}])"))
     in_pattern = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
     hide = lambda text, secret: F.when(F.length(secret) >= LEAST_LENGTH, F.replace(text, secret, F.lit(mark))).otherwise(
         F.regexp_replace(text, whole(secret), in_pattern)
     )
-    text = F.aggregate("__secrets", F.col("text"), hide)
-    clean = F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(text)
+    text = F.aggregate(name, F.col("text"), hide)
+    clean = F.when(F.col(name).isNull(), F.col("text")).otherwise(text)
     return docs.join(secrets, "doc_id", "left").withColumn("text", clean).select(docs.columns)
 
 
