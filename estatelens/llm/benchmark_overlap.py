@@ -57,9 +57,11 @@ def _seeds(rows: DataFrame, keys: list[str], window: int, side: str) -> DataFram
     """One row per fingerprint and position, with the k-gram and the words that a window around it could reach."""
     k = _gram_words(window)
     reach = window - k
-    rows = _fingerprints(rows, window)
-    places = F.transform("hashes", lambda h, i: F.struct(h.alias("fingerprint"), i.alias("at")))
-    rows = with_once(rows, "places", F.filter(places, lambda place: F.array_contains("fingerprints", place["fingerprint"])))
+    rows = with_once(rows, "hashes", _gram_hashes("words", window))
+    rows = with_once(rows, "minima", _window_minima("hashes", window))
+    # A k-gram counts where it is the smallest of a window around it.
+    smallest = lambda h, i: F.coalesce(*(F.when(F.get("minima", i - back) == h, F.struct(h.alias("fingerprint"), i.alias("at"))) for back in range(reach + 1)))
+    rows = with_once(rows, "places", F.filter(F.transform("hashes", smallest), lambda place: place.isNotNull()))
     start = lambda place: F.greatest(place["at"] - reach, F.lit(0))
     around = F.transform(
         "places",
@@ -95,7 +97,9 @@ def _hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     suspects = with_once(suspects, "words", words_of("text")).drop("text")
 
     k = _gram_words(window)
-    seeds = _seeds(suspects, ["doc_id", "text_key"], window, "doc").join(_seeds(items, ["item_id"], window, "item"), "fingerprint")
+    # Where a passage stands in an item doesn't matter, so repeated ones count once.
+    known = _seeds(items, ["item_id"], window, "item").drop("item_at").distinct()
+    seeds = _seeds(suspects, ["doc_id", "text_key"], window, "doc").join(known, "fingerprint")
     seeds = seeds.withColumn("back", _equal_from_start("doc_before", "item_before", window - k))
     seeds = seeds.withColumn("ahead", _equal_from_start("doc_after", "item_after", window))
     return seeds.where((F.col("ahead") >= k) & (F.col("back") + F.col("ahead") >= window)).select(
