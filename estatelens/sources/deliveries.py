@@ -23,7 +23,7 @@ RANGE_KEYS = 1_000_000
 RANGES = "version bigint, part bigint, stored bigint, range_keys bigint"
 
 
-def _ranges(spark: SparkSession, path: str) -> list:
+def stored_ranges(spark: SparkSession, path: str) -> list:
     """The ranges of the newest finished version at ``path``; none if there is no table."""
     try:
         finished = spark.read.schema(RANGES).parquet(os.path.join(path, "finished"))
@@ -37,10 +37,11 @@ def _ranges(spark: SparkSession, path: str) -> list:
 
 def table_version(spark: SparkSession, path: str) -> int:
     """The number of the newest finished version at ``path``; 0 if there is none."""
-    return max((row.version for row in _ranges(spark, path)), default=0)
+    return max((row.version for row in stored_ranges(spark, path)), default=0)
 
 
-def _read(spark: SparkSession, path: str, ranges: list) -> DataFrame:
+def read_ranges(spark: SparkSession, path: str, ranges: list) -> DataFrame:
+    """The rows of at least one of the ``ranges`` of the table at ``path``."""
     schema = T.StructType.fromJson(_schema(spark, path, ranges[0].version))
     files = [os.path.join(path, f"version-{row.stored}", f"part={row.part}") for row in ranges if row.stored]
     return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
@@ -52,10 +53,10 @@ def _schema(spark: SparkSession, path: str, version: int) -> dict:
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path``, as last replaced or merged."""
-    ranges = _ranges(spark, path)
+    ranges = stored_ranges(spark, path)
     if not ranges:
         raise FileNotFoundError(f"no table has been written at {path}")
-    return _read(spark, path, ranges)
+    return read_ranges(spark, path, ranges)
 
 
 def _part(key: str | None, range_keys: int | None) -> Column:
@@ -63,7 +64,7 @@ def _part(key: str | None, range_keys: int | None) -> Column:
     return F.floor(F.col(key) / range_keys).cast("bigint") if key and range_keys else F.lit(0).cast("bigint")
 
 
-def _write(df: DataFrame, path: str, part: Column, kept: list, version: int, range_keys: int | None) -> None:
+def write_ranges(df: DataFrame, path: str, part: Column, kept: list, version: int, range_keys: int | None = None) -> None:
     """Store ``df`` as new ranges of ``version``, beside those ``kept`` from earlier ones, and record them all."""
     spark, files = df.sparkSession, os.path.join(path, f"version-{version}")
     spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(path, f"schema-{version}"))
@@ -82,7 +83,7 @@ def replace_table(df: DataFrame, path: str, key: str | None = None, range_keys:
     """
     ranges = range_keys if key else None
     ordered = df.repartitionByRange(key) if key else df
-    _write(ordered, path, _part(key, ranges), [], table_version(df.sparkSession, path) + 1, ranges)
+    write_ranges(ordered, path, _part(key, ranges), [], table_version(df.sparkSession, path) + 1, ranges)
 
 
 def newest_rows(delivery: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -92,7 +93,7 @@ def newest_rows(delivery: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def _met(spark: SparkSession, path: str, delivery: DataFrame, key: str) -> tuple[list, list, int | None]:
     """The ranges that ``delivery`` has rows for, the others, and the keys of a range."""
-    ranges = _ranges(spark, path)
+    ranges = stored_ranges(spark, path)
     if not ranges:
         raise FileNotFoundError(f"no table has been written at {path}")
     range_keys = ranges[0].range_keys
@@ -103,7 +104,7 @@ def _met(spark: SparkSession, path: str, delivery: DataFrame, key: str) -> tuple
 def replaced_rows(spark: SparkSession, path: str, delivery: DataFrame, key: str) -> DataFrame:
     """The rows of the table at ``path`` that ``delivery`` would replace, exact repeats once."""
     met, others, _ = _met(spark, path, delivery, key)
-    landed = _read(spark, path, met or others or _ranges(spark, path))
+    landed = read_ranges(spark, path, met or others or stored_ranges(spark, path))
     return landed.join(delivery.select(key).distinct(), key, "left_semi").select(landed.columns).distinct()
 
 
@@ -118,12 +119,12 @@ def merge_delivery(spark: SparkSession, path: str, delivery: DataFrame, key: str
     """
     met, others, range_keys = _met(spark, path, delivery, key)
     version = table_version(spark, path) + 1
-    landed = _read(spark, path, met) if met else _read(spark, path, _ranges(spark, path)).limit(0)
+    landed = read_ranges(spark, path, met) if met else read_ranges(spark, path, stored_ranges(spark, path)).limit(0)
     row = F.struct(*landed.columns)
     both = landed.select(key, F.struct(F.lit(0), row.alias("row")).alias("newest")).unionAll(
         delivery.select(key, F.struct(F.lit(1), row.alias("row")).alias("newest"))
     )
     # Rows are dealt out by key ranges, so the grouping needs no shuffle of its own and each task writes few ranges.
     merged = both.repartitionByRange(key).groupBy(key).agg(F.max("newest").alias("newest")).select("newest.row.*")
-    _write(merged, path, _part(key, range_keys), others, version, range_keys)
+    write_ranges(merged, path, _part(key, range_keys), others, version, range_keys)
     return current_table(spark, path)

@@ -155,11 +155,31 @@ def logs_in(source: str) -> str:
     return table_path(source, "site_activity_logs") + "*"
 
 
-def _folders(spark: SparkSession, job: str, source: str, out_path: str | None, checkpoint: str | None):
-    base = run_folder(spark, job, source) if out_path is None or checkpoint is None else None
-    out_path = out_path or os.path.join(base, "result")
-    checkpoint = checkpoint or os.path.join(base, "checkpoint")
-    return out_path, checkpoint
+def _same_files_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder for the state of ``job`` over the logs of folder ``source``.
+
+    It stays the same while log files are only added.  If one has changed or gone since the last run,
+    as after the table was written anew, the job starts over in a new folder.
+    """
+    base = run_folder(spark, job, source)
+    files = spark.read.format("binaryFile").load(logs_in(source)).select("path", "length", "modificationTime")
+    seen, number = os.path.join(base, "files"), 0
+    try:
+        number = spark.read.parquet(seen).agg(F.max("run")).first()[0]
+        before = spark.read.parquet(os.path.join(seen, f"run={number}"))
+        number += not before.join(files, files.columns, "left_anti").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    found = spark.createDataFrame(files.collect(), files.schema)  # before the record is replaced
+    found.write.mode("overwrite").parquet(os.path.join(seen, f"run={number}"))
+    return os.path.join(base, f"run-{number}")
+
+
+def stream_folders(spark: SparkSession, job: str, source: str, out_path: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Where ``job`` publishes its result and keeps its checkpoint, unless given."""
+    base = _same_files_folder(spark, job, source) if out_path is None or checkpoint is None else ""
+    return out_path or os.path.join(base, "result"), checkpoint or os.path.join(base, "checkpoint")
 
 
 def stream_activity_by_day(
@@ -167,10 +187,11 @@ def stream_activity_by_day(
 ) -> DataFrame:
     """Run the per-day count over the logs of folder ``source`` until caught up.
 
-    Reads ``source/site_activity_logs.parquet`` as a stream; rerunning with
-    the same ``checkpoint`` only processes files that arrived since.
+    Reads ``source/site_activity_logs.parquet`` as a stream; rerunning
+    only processes files that arrived since.  With a ``checkpoint`` of your own, log files may
+    only be added; otherwise the count starts over when one has changed or gone.
     """
-    out_path, checkpoint = _folders(spark, "stream_activity_by_day", source, out_path, checkpoint)
+    out_path, checkpoint = stream_folders(spark, "stream_activity_by_day", source, out_path, checkpoint)
     query = start_activity_by_day(
         spark, logs_in(source), out_path, checkpoint
     )
@@ -185,7 +206,7 @@ def stream_user_activity_summary(
     spark: SparkSession, source: str, out_path: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Run the activity rollup over the logs of folder ``source`` until caught up."""
-    out_path, checkpoint = _folders(spark, "stream_user_activity_summary", source, out_path, checkpoint)
+    out_path, checkpoint = stream_folders(spark, "stream_user_activity_summary", source, out_path, checkpoint)
     customers = Tables(spark, source).customers
     query = start_user_activity_summary(
         spark, logs_in(source), customers, out_path, checkpoint
