@@ -84,16 +84,16 @@ def raw_document_schema(name: str) -> T.StructType:
 def typed_documents(raw: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Flatten ``_id.$oid`` to ``mongo_id``, rename fields, type everything.
 
-    Text stays as stored; typed fields go through ``try_cast``.  Columns
-    named in ``keep`` are carried along at the end.
+    Empty text becomes NULL, and all other text stays as stored; typed fields go
+    through ``try_cast``.  Columns named in ``keep`` are carried along at the end.
     """
     renames = DOCUMENT_RENAMES.get(name, {})
     cols: list[Column] = []
     for field in TABLE_SCHEMAS[name].fields:
         if field.name == "mongo_id":
-            cols.append(F.col("_id").getField("$oid").alias("mongo_id"))
+            cols.append(F.nullif(F.col("_id").getField("$oid"), F.lit("")).alias("mongo_id"))
             continue
-        c = F.col(renames.get(field.name, field.name))
+        c = F.nullif(F.col(renames.get(field.name, field.name)), F.lit(""))
         if not isinstance(field.dataType, T.StringType):
             c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))

@@ -12,9 +12,11 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatelens.functions.predicates import valid_budget_text
 from estatelens.session import run_folder
-from estatelens.sources.files import read_csv, read_documents
+from estatelens.sources.files import json_rows, read_csv, read_documents
 from estatelens.sources.jdbc import read_jdbc
 from estatelens.sources.sinks import write_counted
 from estatelens.sources.schemas import (
@@ -35,6 +37,7 @@ def land_customer_store(
     spark: SparkSession,
     exports: "str | Mapping[str, str]",
     out_dir: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Land the customer, request and feedback CSV exports as typed tables.
 
@@ -42,10 +45,11 @@ def land_customer_store(
     ``request_feedback`` (each a CSV file or a folder of CSV parts), or a
     mapping from table name to path.  Empty text becomes NULL and exact
     repeated rows are written once; rows breaking constraints are kept.
+    If no field holds a line break, ``multi_line=False`` lets large files split across tasks.
     """
     paths = _paths(exports, CUSTOMER_STORE)
     out_dir = out_dir or run_folder(spark, "customer_store", exports)
-    frames = {name: read_csv(spark, name, paths[name]).distinct() for name in CUSTOMER_STORE}
+    frames = {name: read_csv(spark, name, paths[name], multi_line).distinct() for name in CUSTOMER_STORE}
     return _write_all(spark, frames, out_dir)
 
 
@@ -89,6 +93,26 @@ def land_listing_store(
     return _write_all(spark, frames, out_dir)
 
 
+def land_untyped_requests(bodies: DataFrame, out_dir: str, column: str = "body") -> DataFrame:
+    """Land requests that a gateway delivers as JSON arrays of text fields, and return the landed table.
+
+    Each row of ``bodies`` holds one array in ``column``.  Exact repeats are landed once, and
+    empty or mistyped fields become NULL.  A budget counts only if its text is an unsigned
+    number.  Any other becomes NULL, and its text is written with the ``request_id`` to
+    ``out_dir/rejected_budgets``.  Both tables replace earlier output.
+    """
+    schema = TABLE_SCHEMAS["property_requests"]
+    kinds = {field.name: None if field.name == "max_budget" else field.dataType for field in schema}
+    delivered = json_rows(bodies, column, {name: (f"$.{name}", kind) for name, kind in kinds.items()})
+    valid = valid_budget_text("max_budget")
+    rejected = delivered.where(F.col("max_budget").isNotNull() & ~valid).select("request_id", "max_budget").distinct()
+    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_budgets"))
+    budget = F.when(valid, F.col("max_budget").try_cast(schema["max_budget"].dataType))
+    path = os.path.join(out_dir, "property_requests")
+    delivered.withColumn("max_budget", budget).distinct().write.mode("overwrite").parquet(path)
+    return read_table(bodies.sparkSession, "property_requests", path)
+
+
 def landed_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables landed below ``folder``, with the customer store known distinct.
 

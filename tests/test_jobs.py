@@ -87,13 +87,13 @@ def test_document_landing_tolerates_bad_fields(spark, scratch_dir):
     docs = [
         {"_id": {"$oid": "a" * 24}, "property_id": "p", "oracle_id": 3, "review_date": "2024-02-01",
          "rating": 4, "reviewer": "r", "comment": "fine"},
-        {"property_id": "q", "review_date": "not a date", "rating": "five", "comment": ""},
+        {"property_id": "q", "review_date": "not a date", "rating": "five", "reviewer": " ", "comment": ""},
     ]
     with open(os.path.join(folder, "part-0.json"), "w") as fh:
         fh.write("\n".join(json.dumps(d) for d in docs))
     got = files.read_documents(spark, "property_reviews", folder).orderBy("property_id").collect()
     assert tuple(got[0])[:5] == ("a" * 24, "p", 3, dt.date(2024, 2, 1), 4)
-    assert tuple(got[1]) == (None, "q", None, None, None, None, "")
+    assert tuple(got[1]) == (None, "q", None, None, None, " ", None)  # only white space isn't empty
     assert files.read_documents(spark, "property_reviews", folder).schema == TABLE_SCHEMAS["property_reviews"]
 
 
@@ -305,3 +305,15 @@ def test_reports_over_landed_tables_skip_the_dedupe(spark, folder, scratch_dir):
 
     assert exchanges(cq.requests_per_type(spark, landed)) == 1
     assert exchanges(cq.requests_per_type(spark, raw)) == 2
+
+
+def test_budgets_that_are_no_numbers_are_set_aside(spark, scratch_dir):
+    # Made-up answers of a gateway.
+    budgets = ["12", "12.50", "12,50", "12 EUR", "-1", "1e3", "٣", ".5", "12\n", "", None]
+    documents = [{"request_id": str(i), "request_date": "2024-02-30" if i else "2024-02-01", "max_budget": b, "preferred_city": " "} for i, b in enumerate(budgets)]
+    bodies = spark.createDataFrame([(json.dumps(documents[:6]),), (json.dumps(documents[4:]),), ("no array",), (None,)], "body string")
+    landed = {r.request_id: r for r in landing.land_untyped_requests(bodies, scratch_dir).collect()}
+    assert [landed[i].max_budget for i in range(len(budgets))] == [D(12), D("12.5"), *[None] * 9]
+    assert (landed[0].request_date, landed[1].request_date, landed[1].preferred_city) == (dt.date(2024, 2, 1), None, " ")
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "rejected_budgets")).collect()
+    assert {r.request_id: r.max_budget for r in rejected} == dict(list(enumerate(budgets))[2:9])
