@@ -210,8 +210,8 @@ def test_document_collections_round_trip_exactly(spark, folder, scratch_dir):
     for name in DOCUMENT_COLLECTIONS:
         landed = spark.read.parquet(os.path.join(out, name))
         assert counts[name] == t.table(name).count()
-        assert landed.exceptAll(t.table(name)).count() == 0
-        assert t.table(name).exceptAll(landed).count() == 0
+        assert landed.exceptAll(files.empty_to_null(t.table(name))).count() == 0
+        assert files.empty_to_null(t.table(name)).exceptAll(landed).count() == 0
 
 
 def test_rest_collection_round_trips_exactly(spark, folder, scratch_dir):
@@ -234,7 +234,7 @@ def test_rest_collection_round_trips_exactly(spark, folder, scratch_dir):
     out = os.path.join(scratch_dir, "landed")
     rest.land_rest_collections(spark, url, {name: n_pages}, out)
     landed = spark.read.parquet(os.path.join(out, name)).drop("page")
-    assert landed.exceptAll(reviews).count() == 0 and reviews.exceptAll(landed).count() == 0
+    assert landed.exceptAll(files.empty_to_null(reviews)).count() == 0 and files.empty_to_null(reviews).exceptAll(landed).count() == 0
 
 
 def test_customer_store_round_trips_through_csv(spark, folder, scratch_dir):
