@@ -71,7 +71,7 @@ class Vocabulary:
 
     def encode(self, data: bytes) -> np.ndarray:
         text, done, parts = data.decode("utf-8", "replace"), 0, []
-        for run in LONG_SPACE.finditer(text):
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
             end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
             parts.append(self.encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
             parts.append(np.array(self.encoding._encode_single_piece(text[run.start() : end].encode()), np.uint32))
