@@ -20,6 +20,7 @@ from estatelens.plans import documents as docs
 from estatelens.plans import federation as fed
 from estatelens.plans import matching
 from estatelens.plans import olap
+from estatelens.plans import reviews
 from estatelens.plans import sessions
 from estatelens.plans import valuation
 from estatelens.sources.schemas import TABLE_SCHEMAS
@@ -63,6 +64,7 @@ def skewed(spark, tmp_path_factory):
 
 
 REPORTS = [
+    (reviews.reviews_with_price, reviews.REVIEWS_WITH_PRICE_SQL),
     (cq.budget_rank_by_city, cq.BUDGET_RANK_BY_CITY_SQL),
     (cq.city_rating_cube, cq.CITY_RATING_CUBE_SQL),
     (cq.rating_by_customer_city, cq.RATING_BY_CUSTOMER_CITY_SQL),
