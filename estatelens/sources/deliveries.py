@@ -128,3 +128,21 @@ def merge_delivery(spark: SparkSession, path: str, delivery: DataFrame, key: str
     merged = both.repartitionByRange(key).groupBy(key).agg(F.max("newest").alias("newest")).select("newest.row.*")
     write_ranges(merged, path, _part(key, range_keys), others, version, range_keys)
     return current_table(spark, path)
+
+
+def remove_keys(spark: SparkSession, path: str, removed: DataFrame, key: str) -> None:
+    """Take the rows whose ``key`` is in ``removed`` out of the table at ``path``; only ranges that hold such keys are rewritten."""
+    met, others, range_keys = _met(spark, path, removed, key)
+    if met:
+        left = read_ranges(spark, path, met).join(removed.select(key).distinct(), key, "left_anti")
+        version = table_version(spark, path) + 1
+        write_ranges(left.select(read_ranges(spark, path, met).columns).repartitionByRange(key), path, _part(key, range_keys), others, version, range_keys)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of ranges at ``path`` that the newest version no longer uses."""
+    used = {(row.stored, row.part) for row in stored_ranges(spark, path)}
+    if not used:
+        return []
+    known = spark.read.schema(RANGES).parquet(os.path.join(path, "finished")).where("stored > 0").select("stored", "part").distinct().collect()
+    return sorted(os.path.join(path, f"version-{row.stored}", f"part={row.part}") for row in known if (row.stored, row.part) not in used)

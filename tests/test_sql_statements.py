@@ -22,6 +22,8 @@ MODULES = [
     "estatelens.plans.documents",
     "estatelens.plans.market_trends",
     "estatelens.plans.matching",
+    "estatelens.plans.recommendations",
+    "estatelens.plans.retention",
     "estatelens.plans.valuation",
     "estatelens.plans.sessions",
     "estatelens.plans.reviews",
