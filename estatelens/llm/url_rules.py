@@ -94,6 +94,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "
         context.addFile(file)
     names = [os.path.basename(file) for file in files]
     lengths = sorted({len(path) for _, path, _ in rules}, reverse=True)
+    depths = sorted({len(host.split(".")) for host, _, _ in rules})  # other suffixes of a host, however many, fit no rule
     pages = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop("rule", "verdict")
     columns = pages.columns
 
@@ -103,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "
             keys, owners = [], []
             for row, (host, path) in enumerate(zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)):
                 labels = host.split(".")
-                own = [(".".join(labels[k:]), path[:n]) for k in range(len(labels)) for n in lengths if n <= len(path)]
+                own = [(".".join(labels[-k:]), path[:n]) for k in depths if k <= len(labels) for n in lengths if n <= len(path)]
                 own.sort(key=lambda key: (-len(key[0]) - len(key[1]), -len(key[0])))
                 keys += [h + p for h, p in own]
                 owners += [row] * len(own)

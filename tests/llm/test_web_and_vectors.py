@@ -34,6 +34,27 @@ def test_longest_rule_wins(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_hosts_of_many_labels(spark):
+    rules = [("a.b.c", "/", "block"), ("c", "/x", "block"), ("c", "/", "allow")]
+    urls = ["http://" + "a." * 200_000 + "b.c/", "http://" + "." * 200_000 + "c/x", "http://b.c/", "http://" + "a" * 300_000, "http://./" + "y" * 300_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert [r.rule for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["a.b.c/", "c/x", "c/", None, None]
+    assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_rules_equal_a_plain_search(spark):
+    rng = np.random.default_rng(8)
+    some = lambda parts, most: [str(p) for p in rng.choice(parts, rng.integers(1, most))]
+    rules = {(".".join(some(["a", "b", "ab"], 4)), "/" + "".join(some(["a", "/"], 4))): str(rng.choice(["allow", "block"])) for _ in range(25)}
+    parts = [(".".join(some(["a", "b", "ab"], 6)), "/" + "".join(some(["a", "/"], 7))) for _ in range(300)]
+    pages = spark.createDataFrame([(i, f"x://{host}{path}?a") for i, (host, path) in enumerate(parts)], "page_id int, url string")
+    for r in judge_urls(pages, [(*rule, verdict) for rule, verdict in rules.items()]).collect():
+        host, path = parts[r.page_id]
+        fits = [(len(h) + len(p), len(h), h, p) for h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        best = max(fits, default=None)
+        assert (r.rule, r.verdict) == ((best[2] + best[3], rules[best[2:]]) if best else (None, "allow"))
+
+
 def test_archives_round_trip(spark, scratch_dir):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", None, "", "x", "x", "x" * 100_000, "<p>é</p>\r\n\r\nWARC/1.1\r\n"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}", text) for i, text in enumerate(html)], "page_id long, url string, html string")
