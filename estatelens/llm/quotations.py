@@ -1,7 +1,8 @@
 """Conversations rebuilt from messages that quote one another.
 
 A reply repeats passages of earlier messages behind ``>`` signs, one more for
-each level.  Quoted passages are matched with the messages that wrote them.
+each level.  Quoted sentences are matched with the messages that wrote them, so
+a reply may quote only part of a message, and break its lines elsewhere.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 from estatelens.llm.lineage import cut_lineage
 
 MARKS = re.compile(r"(?:[ \t]*>)*")
+#: How mail programs end the line that introduces a quote, in English, German, French, Spanish and Italian.
+INTRODUCES = re.compile(r"\b(?:wrote|schrieb\b[^:]{0,100}|a écrit|escribió|ha scritto)\s*:$")
+#: The start of such a line's second half, if it was broken in two.
+CONTINUES = re.compile(r"[<a-z]")
+SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 #: Levels of the rows that stand for a whole message, and for all that a message quotes.
 WHOLE, QUOTED = -1, -2
 
@@ -24,7 +30,8 @@ WHOLE, QUOTED = -1, -2
 def parse_levels(text: str | None) -> list[tuple[int, str]]:
     """The passages of a message with their quote level, 0 for its own words.
 
-    A passage is a run of lines of one level without an empty line.
+    A passage is a run of lines of one level without an empty line.  A line such as
+    "Ann wrote:" above a deeper quote belongs to no passage.
     """
     passages: list[tuple[int, list[str]]] = []
     apart = True
@@ -33,25 +40,41 @@ def parse_levels(text: str | None) -> list[tuple[int, str]]:
         level, words = marks.count(">"), line[len(marks) :].strip()
         if words:
             if apart or passages[-1][0] != level:
+                if passages and passages[-1][0] < level:
+                    _drop_introduction(passages)
                 passages.append((level, []))
             passages[-1][1].append(words)
         apart = not words
     return [(level, "\n".join(lines)) for level, lines in passages]
 
 
-def passage_key(passage: str) -> bytes:
-    """A hash of a passage, whatever its case and white space."""
-    return hashlib.blake2b(" ".join(passage.lower().split()).encode(), digest_size=16).digest()
+def _drop_introduction(passages: list[tuple[int, list[str]]]) -> None:
+    lines = passages[-1][1]
+    if INTRODUCES.search(lines[-1]):
+        broken = CONTINUES.match(lines.pop())
+        if broken and lines:
+            lines.pop()
+        if not lines:
+            passages.pop()
+
+
+def sentences(passage: str) -> list[str]:
+    """The sentences of a passage, in lower case and with single spaces."""
+    return SENTENCE_END.split(" ".join(passage.lower().split()))
+
+
+def _key(content: str) -> bytes:
+    return hashlib.blake2b(content.encode(), digest_size=16).digest()
 
 
 def _message_rows(number: int, text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
-    """Each distinct passage, the whole message, and what it quotes as its writer had it."""
-    found = [(level, len(passage), passage_key(passage)) for level, passage in parse_levels(text)]
-    yield from {(level, key): (number, level, length, key) for level, length, key in found}.values()
-    together = lambda up: b"".join(b"%d %s" % (level - up, key) for level, _, key in found if level >= up)
-    for level, content in ((WHOLE, together(0)), (QUOTED, together(1))):
+    """Each distinct sentence, the whole message, and what it quotes as its writer had it."""
+    found = [(level, sentence) for level, passage in parse_levels(text) for sentence in sentences(passage)]
+    yield from ((number, level, len(sentence), _key(sentence)) for level, sentence in dict.fromkeys(found))
+    for kind, up in ((WHOLE, 0), (QUOTED, 1)):
+        content = [f"{level - up} {sentence}" for level, sentence in found if level >= up]
         if content:
-            yield number, level, 0, hashlib.blake2b(content, digest_size=16).digest()
+            yield number, kind, 0, _key("\n".join(content))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +95,8 @@ def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _latest_holders(passages: DataFrame) -> DataFrame:
     """``(message_id, holder)``: for each thing a message quotes, the latest message before it that holds the same.
 
-    Looked up are the writers of each quoted passage, messages that quote it one
-    level less deeply, and messages quoted as a whole.  A passage may be held and
+    Looked up are the writers of each quoted sentence, messages that quote it one
+    level less deeply, and messages quoted as a whole.  A sentence may be held and
     quoted by any number of messages, so its rows are sorted over several ranges,
     and each range starts from the latest holder in those before.
     """
@@ -95,7 +118,7 @@ def _parents(passages: DataFrame) -> DataFrame:
     said = passages.where("level >= 0")
     theirs = said.select(F.col("message_id").alias("holder"), "key", F.col("level").alias("held"))
     shared = _latest_holders(passages).join(theirs, "holder").join(said.where("level > 0"), ["message_id", "key"]).where("level > held")
-    # A message quoted at some depth has all its passages that much deeper in the reply.
+    # A message quoted at some depth has all its sentences that much deeper in the reply.
     scored = shared.groupBy("message_id", "holder", (F.col("level") - F.col("held")).alias("depth")).agg(
         F.sum("length").alias("length"), F.min("held").alias("own")
     )
@@ -111,7 +134,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     message it answers, or null) and ``text`` without quotes.  Sorted by the
     first three, a conversation reads in reply order.
 
-    A message answers the one that wrote its least deeply quoted passage.  Of
+    A message answers the one that wrote its least deeply quoted sentence.  Of
     several, it is the one that shares most of the quoted text, deeper levels
     included, and then the latest before the reply.  Quotes of later or unknown messages link nothing.  A
     null or empty text stays as an empty message.  Rows without an id are left

@@ -141,3 +141,33 @@ def test_replies_find_their_own_copy(spark):
     ]
     found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: None, 4: 3, 5: None, 6: None, 7: 5, 8: None, 9: 8, 10: 4}
+
+
+def test_replies_may_quote_a_part(spark):
+    # Made-up mail: single sentences are quoted, with other line breaks, below lines that name their writer.
+    rows = [
+        (1, "The roof leaks. Could you send\nsomebody on Monday? The garage is fine."),
+        (2, "The heating is broken. Please call me."),
+        (3, "Hello,\nOn Friday, Ann wrote:\n> Could you send somebody\n> on Monday?\n\nYes, at ten. Is the key there?"),
+        (4, "On Saturday, Bob Example\n<bob@mail.example> wrote:\n\n> Is the key there?\n\nIt is."),
+        (5, "Am Montag schrieb Bob:\n> On Friday, Ann wrote:\n> > Could you send somebody on Monday?\n>\n> Yes, at ten.\n\nGood."),
+        (6, "I doubt this:\n> The heating is broken.\n"),
+        (7, "> wrote:\nwrote:"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    found = {r.message_id: (r.parent_id, r.text) for r in link_quotations(messages).collect()}
+    assert found[3] == (1, "Hello,\n\nYes, at ten. Is the key there?")
+    assert found[4] == (3, "It is.")
+    assert found[5][0] == 3 and found[5][1] == "Good."
+    assert found[6] == (2, "I doubt this:") and found[7] == (None, "wrote:")
+    assert link_quotations(messages.limit(0)).count() == 0
+    twice = link_quotations(messages.unionByName(messages)).collect()
+    assert {r.message_id: (r.parent_id, r.text) for r in twice} == found and len(twice) == len(rows)
+
+
+def test_long_mail_is_linked(spark):
+    # Made-up mail of 200,000 sentences, quoted whole and in part.
+    long = " ".join(f"Sentence {i} is here." for i in range(200_000))
+    rows = [(1, long), (2, f"> {long}\n\nRead."), (3, "> Sentence 777 is here.\n\nWhy?"), (4, "> Read.\n\nThanks.")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: 1, 4: 2}
