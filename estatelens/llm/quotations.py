@@ -1,15 +1,15 @@
 """Conversations rebuilt from messages that quote one another.
 
 A reply repeats passages of earlier messages behind ``>`` signs, one more for
-each level.  Quoted sentences are matched with the messages that wrote them, so
-a reply may quote only part of a message, and break its lines elsewhere.
+each level.  Quoted passages are matched with the messages that wrote them, and
+where a reply quotes only parts of passages, their sentences are.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -58,32 +58,41 @@ def _drop_introduction(passages: list[tuple[int, list[str]]]) -> None:
             passages.pop()
 
 
+def whole(passage: str) -> list[str]:
+    """The passage in lower case and with single spaces."""
+    return [" ".join(passage.lower().split())]
+
+
 def sentences(passage: str) -> list[str]:
-    """The sentences of a passage, in lower case and with single spaces."""
-    return SENTENCE_END.split(" ".join(passage.lower().split()))
+    """The sentences of a passage, likewise."""
+    return SENTENCE_END.split(*whole(passage))
 
 
 def _key(content: str) -> bytes:
     return hashlib.blake2b(content.encode(), digest_size=16).digest()
 
 
-def _message_rows(number: int, text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
-    """Each distinct sentence, the whole message, and what it quotes as its writer had it."""
-    found = [(level, sentence) for level, passage in parse_levels(text) for sentence in sentences(passage)]
-    yield from ((number, level, len(sentence), _key(sentence)) for level, sentence in dict.fromkeys(found))
+def _message_rows(number: int, text: str | None, pieces: Callable[[str], list[str]]) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each distinct piece, the whole message, and what it quotes as its writer had it."""
+    found = [(level, piece) for level, passage in parse_levels(text) for piece in pieces(passage)]
+    yield from ((number, level, len(piece), _key(piece)) for level, piece in dict.fromkeys(found))
     for kind, up in ((WHOLE, 0), (QUOTED, 1)):
-        content = [f"{level - up} {sentence}" for level, sentence in found if level >= up]
+        content = [f"{level - up} {piece}" for level, piece in found if level >= up]
         if content:
             yield number, kind, 0, _key("\n".join(content))
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        messages = zip(batch["message_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-        rows = [row for number, text in messages for row in _message_rows(number, text)]
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["message_id", "level", "length", "key"])
+def _cut(messages: DataFrame, pieces: Callable[[str], list[str]]) -> DataFrame:
+    """``(message_id, level, length, key)`` of the ``pieces`` of each passage."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["message_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            rows = [row for number, text in texts for row in _message_rows(number, text, pieces)]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["message_id", "level", "length", "key"])
+
+    return messages.mapInArrow(cut, "message_id long, level int, length int, key binary")
 
 
 def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +104,8 @@ def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _latest_holders(passages: DataFrame) -> DataFrame:
     """``(message_id, holder)``: for each thing a message quotes, the latest message before it that holds the same.
 
-    Looked up are the writers of each quoted sentence, messages that quote it one
-    level less deeply, and messages quoted as a whole.  A sentence may be held and
+    Looked up are the writers of each quoted passage, messages that quote it one
+    level less deeply, and messages quoted as a whole.  A passage may be held and
     quoted by any number of messages, so its rows are sorted over several ranges,
     and each range starts from the latest holder in those before.
     """
@@ -118,7 +127,7 @@ def _parents(passages: DataFrame) -> DataFrame:
     said = passages.where("level >= 0")
     theirs = said.select(F.col("message_id").alias("holder"), "key", F.col("level").alias("held"))
     shared = _latest_holders(passages).join(theirs, "holder").join(said.where("level > 0"), ["message_id", "key"]).where("level > held")
-    # A message quoted at some depth has all its sentences that much deeper in the reply.
+    # A message quoted at some depth has all its passages that much deeper in the reply.
     scored = shared.groupBy("message_id", "holder", (F.col("level") - F.col("held")).alias("depth")).agg(
         F.sum("length").alias("length"), F.min("held").alias("own")
     )
@@ -126,6 +135,13 @@ def _parents(passages: DataFrame) -> DataFrame:
     return scored.where("own = 0").groupBy("message_id").agg(best.alias("parent_id"))
 
 
+def _parents_by_sentence(messages: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Like :func:`_parents`, for the messages in ``quoting``, which quote no whole passage of an earlier one."""
+    asked = cut_lineage(_cut(messages.join(quoting, "message_id", "left_semi"), sentences).where("level > 0"))
+    written = _cut(messages, sentences).where("level = 0").join(asked.select("key").distinct(), "key", "left_semi")
+    return _parents(cut_lineage(asked.unionByName(written)))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations in ``messages(message_id, text)``, whose ids grow with time.
 
@@ -134,15 +150,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     message it answers, or null) and ``text`` without quotes.  Sorted by the
     first three, a conversation reads in reply order.
 
-    A message answers the one that wrote its least deeply quoted sentence.  Of
+    A message answers the one that wrote its least deeply quoted passage.  Of
     several, it is the one that shares most of the quoted text, deeper levels
-    included, and then the latest before the reply.  Quotes of later or unknown messages link nothing.  A
+    included, and then the latest before the reply.  If it quotes no whole passage of an
+    earlier message, its quoted sentences decide in the same way.  Quotes of later or unknown messages link nothing.  A
     null or empty text stays as an empty message.  Rows without an id are left
     out, and of rows that repeat one, any counts.
     """
     messages = messages.select("message_id", "text").where("message_id IS NOT NULL").dropDuplicates(["message_id"])
-    passages = cut_lineage(messages.mapInArrow(_passages, "message_id long, level int, length int, key binary"))
-    parents = _parents(passages)
+    passages = cut_lineage(_cut(messages, whole))
+    parents = cut_lineage(_parents(passages))
+    quoting = passages.where("level > 0").select("message_id").distinct().join(parents, "message_id", "left_anti")
+    if not quoting.isEmpty():
+        parents = parents.unionByName(_parents_by_sentence(messages, quoting))
 
     links = cut_lineage(messages.select("message_id").join(parents, "message_id", "left"))
     above = links.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"))
