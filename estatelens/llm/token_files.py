@@ -35,9 +35,10 @@ MARK = b"TOK1"
 BLOCK_IDS = 1 << 20
 FILE_BLOCKS = 32
 #: Memory for the pieces of text that a worker remembers.  A forgotten piece is encoded again.
-REMEMBERED_BYTES = 96 << 20
-#: Text that is taken apart at a time, and documents at most.
-TEXT_BYTES = 4 << 20
+#: Each look-up needs more than that again for its index.
+REMEMBERED_BYTES = 24 << 20
+#: Text that is taken apart at a time, and documents at most.  Taking it apart needs many times as much.
+TEXT_BYTES = 2 << 20
 TEXT_ROWS = 1024
 
 WHITE_SPACE = np.zeros(256, bool)
@@ -122,6 +123,7 @@ class WordEncoder:
 @lru_cache(1)
 def _encoder(definition: str) -> WordEncoder:
     """Kept by a worker from task to task, with the pieces it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already, and each thread holds memory
     return WordEncoder(definition)
 
 

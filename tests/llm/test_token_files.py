@@ -79,3 +79,16 @@ def test_forgotten_pieces_are_encoded_again(definition):
         (block,) = bt.blocks(pa.array([f"one two{k} three{k} four", f"{k} {k}", None]))
         assert [x.tolist() for x in small.encode(block)] == [x.tolist() for x in large.encode(block)]
     assert len(small.pieces) < len(large.pieces)
+
+
+def test_remembered_pieces_leave_memory_to_the_task(definition):
+    import pyarrow as pa
+
+    from estatelens.llm import byte_text as bt
+
+    encoder, most = token_files.WordEncoder(definition), 0
+    for k in range(0, 60_000, 2000):
+        (block,) = bt.blocks(pa.array([" ".join(f"{i}{'é' * 250}" for i in range(k, k + 2000))]), 1 << 21)
+        encoder.encode(block)
+        most = max(most, encoder.pieces.nbytes + encoder.ids.nbytes + encoder.ends.nbytes)
+    assert 8 << 20 < most <= 32 << 20
