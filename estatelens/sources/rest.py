@@ -3,12 +3,12 @@
 A gateway serves each collection as numbered pages, each a JSON array of
 documents.  :class:`RestPagesSource` is a Spark Python data source that
 spreads the pages over tasks (``pages_per_task`` per input partition), so
-executors fetch in parallel; each row is one page body.  The body is then
-shredded with ``from_json`` + ``inline`` and typed like any other document
-file.  :func:`land_rest_collections` writes every page as its own partition
-(``page=N``) with dynamic partition overwrite and skips pages already
-landed, so a stopped run resumes where it left off and no page is stored
-twice.
+executors fetch in parallel; each row is one page body, or a part of a long
+one.  The body is then shredded with ``from_json`` + ``inline`` and typed like
+any other document file.  :func:`land_rest_collections` writes every page as
+its own partition (``page=N``) with dynamic partition overwrite and skips
+pages already landed, so a stopped run resumes where it left off and no page
+is stored twice.
 
 Credentials for basic authentication are passed as options by the caller.
 """
@@ -18,11 +18,13 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ from estatelens.sources.schemas import TABLE_SCHEMAS
 
 PAGE_SCHEMA = "collection string, page int, body string"
 
+#: Characters of a page that go into one row, but for the end of the last document.
+PART_LENGTH = 1 << 20
+
 #: Folder beside a collection's pages that lists the landed ones; readers skip it.
 LANDED = "_landed"
 
@@ -100,15 +105,36 @@ def fetch_page(
     raise RuntimeError("unreachable")
 
 
-def complete_page(body: str, url: str) -> str:
-    """``body`` if it is a whole JSON array; an error text or a cut-off page fails."""
-    try:
-        whole = isinstance(json.loads(body), list)
-    except ValueError:
-        whole = False
-    if not whole:
-        raise ValueError(f"{url} did not return a complete JSON array")
-    return body
+def page_parts(body: str, url: str) -> Iterator[str]:
+    """The documents of a page as JSON arrays of about ``PART_LENGTH`` characters, in order.
+
+    Only one document at a time is parsed, so a large page takes little more
+    memory than its text.  An error text or a cut-off page fails, at the latest
+    after its last part.
+    """
+    skip_space, decode = re.compile(r"[ \t\n\r]*").match, json.JSONDecoder().raw_decode
+    incomplete = ValueError(f"{url} did not return a complete JSON array")
+    at = skip_space(body).end()
+    if body[at : at + 1] != "[":
+        raise incomplete
+    first = at = skip_space(body, at + 1).end()
+    ended = body[at : at + 1] == "]"
+    while not ended:
+        try:
+            _, at = decode(body, skip_space(body, at).end())
+        except ValueError:
+            raise incomplete from None
+        at = skip_space(body, at).end()
+        ended = body[at : at + 1] == "]"
+        if not ended and body[at : at + 1] != ",":
+            raise incomplete
+        if not ended and at - first >= PART_LENGTH:
+            yield f"[{body[first:at]}]"
+            first = at + 1
+        at += not ended
+    if skip_space(body, at + 1).end() != len(body):
+        raise incomplete
+    yield f"[{body[first:at]}]"
 
 
 class RestPagesReader(DataSourceReader):
@@ -124,14 +150,17 @@ class RestPagesReader(DataSourceReader):
         step = max(self.per_task, 1)
         return [PageRange(self.pages[i : i + step]) for i in range(0, len(self.pages), step)]
 
-    def read(self, partition: PageRange) -> Iterable[tuple]:
+    def read(self, partition: PageRange) -> Iterator[pa.RecordBatch]:
         for page in partition.pages:
             url = self.url.format(collection=self.collection, page=page)
-            yield (self.collection, page, complete_page(fetch_page(url, self.user, self.password), url))
+            for part in page_parts(fetch_page(url, self.user, self.password), url):
+                # Spark would gather plain rows from all pages of the task before it passes them on.
+                columns = [pa.array([self.collection]), pa.array([page], pa.int32()), pa.array([part])]
+                yield pa.RecordBatch.from_arrays(columns, ["collection", "page", "body"])
 
 
 class RestPagesSource(DataSource):
-    """``spark.read.format("rest_pages")``: one row per fetched page.
+    """``spark.read.format("rest_pages")``: one row per fetched page, more for a long one.
 
     Options: ``url`` (template with ``{collection}`` and ``{page}``),
     ``collection``, ``pages`` (comma-separated page numbers),
@@ -158,7 +187,10 @@ def read_rest_pages(
     password: str | None = None,
     pages_per_task: int = 4,
 ) -> DataFrame:
-    """Fetch the given pages of a collection in parallel: (collection, page, body)."""
+    """Fetch the given pages of a collection in parallel: (collection, page, body).
+
+    A long page comes in several rows, each a JSON array of successive documents.
+    """
     spark.dataSource.register(RestPagesSource)
     reader = spark.read.format(RestPagesSource.name()).options(
         url=url,

@@ -115,3 +115,39 @@ def test_rest_pages_retry_server_errors(monkeypatch):
         assert error.code == 404
     else:
         raise AssertionError("a 404 must not be retried into success")
+
+
+def read_page(folder, body):
+    with open(f"{folder}/page-1.json", "w", encoding="utf-8") as file:
+        file.write(body)
+    reader = rest.RestPagesReader({"url": f"file://{folder}/page-{{page}}.json", "collection": "c", "pages": "1"})
+    return reader.read(reader.partitions()[0])
+
+
+def test_long_pages_come_in_parts_that_take_little_memory(scratch_dir):
+    import json
+    import tracemalloc
+
+    docs = [{"n": i, "t": '],[{"'} for i in range(150_000)]
+    body, found = json.dumps(docs), 0
+    tracemalloc.start()
+    for batch in read_page(scratch_dir, body):
+        found += batch.num_rows
+        assert len(batch["body"][0].as_buffer()) < 2 * rest.PART_LENGTH
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 3 and peak < 4 * len(body)
+    parts = [json.loads(row["body"]) for batch in read_page(scratch_dir, body) for row in batch.to_pylist()]
+    assert [doc for part in parts for doc in part] == docs
+
+
+def test_only_complete_arrays_are_pages(scratch_dir):
+    import json
+
+    import pytest
+
+    for body in ("[]", " [ ] \n", '[{"a": "é"} , 2]', "[[1], [2]]\n"):
+        assert [json.loads(batch["body"][0].as_py()) for batch in read_page(scratch_dir, body)] == [json.loads(body)]
+    for body in ("", "busy", "{}", "[", "[1", "[1,", "[1,]", "[,1]", "[1 2]", "[1]]", '[{"a": 1}, {"a"'):
+        with pytest.raises(ValueError, match="complete JSON array"):
+            list(read_page(scratch_dir, body))
